@@ -19,9 +19,18 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("||", *parts))
 
 
+# Marker standing for NULL inside hashed text.
+NULL_MARK = "\u2400"
+
+
 def content_hash(columns: Sequence[str]) -> Column:
-    """MD5 of a whole row, NULL-aware and unambiguous (JSON of the struct)."""
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in columns])))
+    """MD5 of a whole row: each column as text (NULL as a marker), joined by U+001F.
+
+    Uses only casts that SQL engines render alike for strings, integers,
+    decimals, booleans and dates, so the value can be reproduced outside Spark.
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARK)) for c in columns]
+    return F.md5(F.concat_ws(_UNIT_SEP, *parts))
 
 
 def stable_key(*parts: str | Column) -> Column:
@@ -30,7 +39,7 @@ def stable_key(*parts: str | Column) -> Column:
     Each part is rendered as text with a NULL marker before hashing, so
     (NULL, 'x') and ('x', NULL) hash differently.
     """
-    rendered = [F.coalesce(col(p).cast("string"), F.lit("␀")) for p in parts]
+    rendered = [F.coalesce(col(p).cast("string"), F.lit(NULL_MARK)) for p in parts]
     return F.xxhash64(F.concat_ws(_UNIT_SEP, *rendered))
 
 

@@ -83,8 +83,9 @@ def merge_scd2(history: DataFrame, batch: DataFrame, key: str, changed_at: str,
     keys. Rows already present (same identity and repeat ordinal) are skipped,
     so applying a batch twice changes nothing. Only touched keys are shuffled.
     """
-    batch = with_identity(batch.select(*[c for c in history.columns
-                                         if c in batch.columns]), key, changed_at)
+    # Identity covers the whole incoming row, exactly as in a full build.
+    batch = with_identity(batch, key, changed_at)
+    batch = batch.select(*[c for c in history.columns if c in batch.columns])
     rep = Window.partitionBy(key, IDENTITY).orderBy(F.col(IDENTITY))
     batch = batch.withColumn(REPEAT, (F.row_number().over(rep) - 1).cast("int"))
     fresh = batch.join(history.select(key, IDENTITY, REPEAT), [key, IDENTITY, REPEAT], "left_anti")

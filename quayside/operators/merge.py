@@ -56,15 +56,38 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def merge_latest(store: TableStore, layer: str, name: str, batch: DataFrame, key: str,
-                 order: Sequence[str | Column], buckets: int = 64) -> int:
+                 order: Sequence[str | Column], buckets: int = 64, earliest: bool = False) -> int:
     """Merge ``batch`` into the stored table keyed by ``key``; the latest image wins.
 
+    With ``earliest`` the image with the smallest ``order`` wins instead.
     Returns the number of rows written. Re-merging rows already merged
     changes nothing, and batch boundaries do not change the result, because
     the winner per key depends only on the set of images seen.
     """
+    pick = earliest_per_key if earliest else latest_per_key
+    keys = [key] if isinstance(key, str) else list(key)
+
+    def reduce(df: DataFrame, by: list[str]) -> DataFrame:
+        return pick(df, by, order)
+
+    return merge_reduce(store, layer, name, batch, keys, reduce, buckets)
+
+
+def merge_reduce(store: TableStore, layer: str, name: str, batch: DataFrame, keys: Sequence[str],
+                 reduce, buckets: int = 64) -> int:
+    """Merge ``batch`` into a keyed stored table with an idempotent per-key reduction.
+
+    ``reduce(df, keys)`` must return one row per key and satisfy
+    reduce(reduce(a) + reduce(b)) = reduce(a + b) and reduce(x + x) = reduce(x)
+    (latest image, minimum, maximum, logical or), which is what makes
+    replays and any batching give the same table. Only the hash buckets the
+    batch touches are read and rewritten.
+    """
     spark = batch.sparkSession
-    incoming = with_bucket(latest_per_key(batch, key, order), key, buckets)
+    keys = list(keys)
+    incoming = reduce(batch, keys)
+    incoming = incoming.withColumn(
+        BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
     if not store.exists(spark, layer, name):
         return store.overwrite(incoming, layer, name, partition_by=[BUCKET])
     incoming = materialize(incoming)
@@ -72,9 +95,8 @@ def merge_latest(store: TableStore, layer: str, name: str, batch: DataFrame, key
     if not touched:
         return 0
     stored = store.read(spark, layer, name).where(F.col(BUCKET).isin(touched))
-    merged = latest_per_key(stored.select(*incoming.columns).unionByName(incoming),
-                            [key, BUCKET], order)
-    merged = materialize(merged)
+    merged = reduce(stored.select(*incoming.columns).unionByName(incoming), keys + [BUCKET])
+    merged = materialize(merged.select(*incoming.columns))
     return store.replace_partitions(merged, layer, name, [BUCKET])
 
 
@@ -88,8 +110,17 @@ def replace_partitions_with(store: TableStore, layer: str, name: str, rows: Data
     """
     spark = rows.sparkSession
     rows = materialize(rows)
-    parts = rows.select(*partition_by).distinct()
-    stored = store.read(spark, layer, name).join(F.broadcast(parts), list(partition_by), "left_semi")
+    if rows.isEmpty():
+        return 0
+    parts = rows.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by]).distinct()
+    # Partition values may be NULL (a NULL partition folder), so match NULL to NULL.
+    cond = None
+    for c in partition_by:
+        e = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+        cond = e if cond is None else cond & e
+    if not store.exists(spark, layer, name):
+        return store.overwrite(rows, layer, name, partition_by)
+    stored = store.read(spark, layer, name, rows.schema).join(F.broadcast(parts), cond, "left_semi")
     if replaces is not None:
         stored = stored.where(~F.coalesce(replaces, F.lit(False)))
     merged = materialize(stored.select(*rows.columns).unionByName(rows))

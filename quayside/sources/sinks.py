@@ -32,9 +32,11 @@ class TableStore:
         reader = spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        if self.fmt == "parquet":
+        if self.fmt == "parquet" and schema is None:
             reader = reader.option("mergeSchema", "true")
-        return reader.load(self.path(layer, name))
+        df = reader.load(self.path(layer, name))
+        # Partition columns come back last; restore the declared column order.
+        return df.select(*schema.fieldNames()) if schema is not None else df
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
         try:
@@ -59,14 +61,14 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
-        return int(obs.get["rows"])
+        return _rows(obs, lambda: self.count(df.sparkSession, layer, name))
 
     def append(self, df: DataFrame, layer: str, name: str) -> int:
         """Append rows to a history table, allowing new columns."""
         obs = Observation(f"{layer}.{name}.append")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         observed.coalesce(1).write.mode("append").format(self.fmt).save(self.path(layer, name))
-        return int(obs.get["rows"])
+        return _rows(obs, df.count)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_by: Sequence[str]) -> int:
@@ -80,7 +82,15 @@ class TableStore:
         (observed.repartition(*[F.col(c) for c in partition_by])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .format(self.fmt).partitionBy(*partition_by).save(self.path(layer, name)))
-        return int(obs.get["rows"])
+        return _rows(obs, df.count)
 
     def count(self, spark: SparkSession, layer: str, name: str) -> int:
         return self.read(spark, layer, name).count()
+
+
+def _rows(obs: Observation, fallback) -> int:
+    """Rows counted during a write; a write of no rows reports no metrics, so count instead."""
+    try:
+        return int(obs.get["rows"])
+    except Exception:  # no metrics were reported for an empty write
+        return int(fallback())

@@ -1,0 +1,27 @@
+"""Revenue by tier held at booking time: the Spark job against an independent SQL version."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+import pytest
+
+from quayside.plans import reports
+from tests.oracle import assert_same_rows
+
+
+def _sql(name: str) -> str:
+    return resources.files("quayside.plans").joinpath(f"sql/{name}.sql").read_text()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_revenue_by_tier_month_matches_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    df = reports.revenue_by_tier_month(spark, root)
+    assert_same_rows(df, root, _sql("revenue_by_tier_month"), ["account_tier", "year", "month"])
+
+
+def test_revenue_by_tier_month_on_odd_rows(spark, data_dir):
+    root = f"{data_dir}/odd"
+    df = reports.revenue_by_tier_month(spark, root)
+    assert_same_rows(df, root, _sql("revenue_by_tier_month"), ["account_tier", "year", "month"])
