@@ -33,29 +33,30 @@ def with_identity(df: DataFrame, key: str, changed_at: str) -> DataFrame:
 
 
 def order_versions(df: DataFrame, key: str, changed_at: str, sk: str, tracked: Sequence[str],
-                   keep_sk: bool = False) -> DataFrame:
+                   keep_sk: bool = False, keep_lineage: bool = True) -> DataFrame:
     """Number, date and flag the versions of each key (input carries ``IDENTITY``).
 
-    Rows with an existing ``sk`` keep it when ``keep_sk`` is set; others get the
-    identity-derived key.
+    All outputs come from one window specification in one projection, so
+    Spark sorts each key's versions once. Rows with an existing ``sk`` keep it
+    when ``keep_sk`` is set; others get the identity-derived key.
     """
     w = Window.partitionBy(key).orderBy(F.col(changed_at).asc_nulls_first(), F.col(IDENTITY))
     rn = F.row_number().over(w)
-    nxt = F.lead(F.col(changed_at)).over(w)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    out = df.withColumns({
-        "version_number": rn,
-        "_first_of_ties": F.rank().over(w),
-        "valid_from": F.col(changed_at),
-        "valid_to": F.date_sub(nxt, 1),
-        "is_current": is_last,
-        "row_hash": row_hash(tracked),
-    })
-    out = out.withColumn(REPEAT, F.col("version_number") - F.col("_first_of_ties")).drop("_first_of_ties")
-    new_sk = stable_key(F.col(key), F.col(changed_at), F.col(IDENTITY), F.col(REPEAT))
-    if keep_sk and sk in df.columns:
-        return out.withColumn(sk, F.coalesce(F.col(sk), new_sk))
-    return out.withColumn(sk, new_sk)
+    repeat = (rn - F.rank().over(w)).cast("int")
+    new_sk = stable_key(F.col(key), F.col(changed_at), F.col(IDENTITY), repeat)
+    sk_col = F.coalesce(F.col(sk), new_sk) if keep_sk and sk in df.columns else new_sk
+    base = [c for c in df.columns if c not in (sk, IDENTITY, REPEAT)]
+    lineage = [F.col(IDENTITY), repeat.alias(REPEAT)] if keep_lineage else []
+    return df.select(
+        *base,
+        rn.alias("version_number"),
+        F.col(changed_at).alias("valid_from"),
+        F.date_sub(F.lead(F.col(changed_at)).over(w), 1).alias("valid_to"),
+        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        row_hash(tracked).alias("row_hash"),
+        sk_col.alias(sk),
+        *lineage,
+    )
 
 
 def scd2(df: DataFrame, key: str, changed_at: str, tracked: Sequence[str], sk: str,
@@ -68,10 +69,8 @@ def scd2(df: DataFrame, key: str, changed_at: str, tracked: Sequence[str], sk: s
     ``version_number``. With ``keep_lineage`` the identity columns used by
     ``merge_scd2`` are kept.
     """
-    out = order_versions(with_identity(df, key, changed_at), key, changed_at, sk, tracked)
-    if not keep_lineage:
-        out = out.drop(IDENTITY, REPEAT)
-    return out
+    return order_versions(with_identity(df, key, changed_at), key, changed_at, sk, tracked,
+                          keep_lineage=keep_lineage)
 
 
 def merge_scd2(history: DataFrame, batch: DataFrame, key: str, changed_at: str,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +30,32 @@ FAR_FUTURE = "9999-12-31"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    The plan is cached while the checkpoint is written, so it runs once; the
+    result is then read from the checkpoint files, which survive the loss of
+    any executor.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (counting stops just past the limit).
+
+    Meant for cheap inputs such as a table scan, whose row count Parquet
+    answers from file footers; a derived side is bounded by its source.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def measured(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Checkpoint ``df`` and tell whether it is small enough to broadcast."""
+    """Materialise a derived side and tell whether it is small enough to broadcast."""
     df = materialize(df)
-    return df, df.limit(max_rows + 1).count() <= max_rows
+    return df, within_rows(df, max_rows)
 
 
 def key_ranges(dim: DataFrame, key: str, sk: str, payload: Sequence[str] = (),
@@ -72,10 +90,10 @@ def point_in_time_join(fact: DataFrame, ranges: DataFrame, fact_key: str | Colum
     k, f, t, s = (f"{prefix}_key", f"{prefix}_from", f"{prefix}_to", f"{prefix}_sk")
     fk, at_c = col(fact_key), col(at)
     renames = {s: out, **{f"{prefix}_{p}": p for p in payload}}
+    keep = [F.col(c) for c in fact.columns] + [F.col(a).alias(b) for a, b in renames.items()]
     if small:
         cond = (fk == F.col(k)) & (at_c >= F.col(f)) & (at_c <= F.col(t))
-        joined = fact.join(F.broadcast(ranges), cond, "left")
-        return joined.drop(k, f, t).withColumnsRenamed(renames)
+        return fact.join(F.broadcast(ranges), cond, "left").select(*keep)
     # Shuffle path with salting of hot fact keys.
     salt = f"{prefix}_salt"
     hot = (fact.where(fk.isNotNull()).groupBy(fk.alias(k)).count()
@@ -93,22 +111,22 @@ def point_in_time_join(fact: DataFrame, ranges: DataFrame, fact_key: str | Colum
                 .withColumnRenamed(salt, f"{salt}_r"))
     cond = ((fk == F.col(k)) & (F.col(salt) == F.col(f"{salt}_r"))
             & (at_c >= F.col(f)) & (at_c <= F.col(t)))
-    joined = fact_s.join(ranges_s, cond, "left")
-    return joined.drop(k, f, t, salt, f"{salt}_r").withColumnsRenamed(renames)
+    return fact_s.join(ranges_s, cond, "left").select(*keep)
 
 
 def star_join(fact: DataFrame, dim: DataFrame, on: str, columns: Sequence[str],
-              max_rows: int = BROADCAST_MAX_ROWS, known_small: bool = False) -> DataFrame:
+              max_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None) -> DataFrame:
     """Left equi-join of selected dimension columns onto a fact; unmatched facts stay.
 
     The dimension side (``on`` plus ``columns``) is measured and broadcast when
     it is within ``max_rows``; otherwise Spark shuffles both sides.
-    ``known_small`` skips the measurement for sides bounded by construction,
-    such as a calendar of a fixed number of years.
+    ``known_small`` skips the measurement when the caller has a bound: True
+    for sides bounded by construction (a calendar of a fixed number of
+    years) or by their source table's row count, False to force a shuffle.
     """
     side = dim.select(on, *columns).where(F.col(on).isNotNull())
-    if known_small:
-        return fact.join(F.broadcast(side), on, "left")
+    if known_small is not None:
+        return fact.join(F.broadcast(side) if known_small else side, on, "left")
     side, small = measured(side, max_rows)
     return fact.join(F.broadcast(side) if small else side, on, "left")
 

@@ -173,10 +173,11 @@ def fact_bookings_partition_refresh(spark: SparkSession, root: str) -> DataFrame
     clean = m.silver("bookings")
     hist = [m.history(e) for e in ("accounts", "vessels", "ports")]
     cols = [*FACT_BOOKINGS_COLUMNS, "_source_file"]
-    full = fact_bookings(clean.where(F.col("_source_file") == FULL_FILE["bookings"]), *hist).select(*cols)
+    full = fact_bookings(clean.where(F.col("_source_file") == FULL_FILE["bookings"]), *hist,
+                         m.bounds()).select(*cols)
     store_booking_fact(store, full)
     later = fact_bookings(clean.where(~F.col("_source_file").eqNullSafe(FULL_FILE["bookings"])),
-                          *hist).select(*cols)
+                          *hist, m.bounds()).select(*cols)
     refresh_booking_fact(store, later)
     return store.read(spark, "gold", "fact_bookings").select(*REFRESH_COLUMNS)
 

@@ -25,7 +25,7 @@ from quayside.functions.derive import band, code_lookup, join_non_null
 from quayside.functions.keys import date_key, stable_key
 from quayside.operators.calendar import dim_date
 from quayside.operators.history import scd2
-from quayside.operators.joins import key_ranges, measured, point_in_time_join
+from quayside.operators.joins import BROADCAST_MAX_ROWS, key_ranges, point_in_time_join
 from quayside.plans import cleaners
 from quayside.sources.landing import Landing
 
@@ -134,6 +134,26 @@ class Shipping:
             self._memo[name] = build()
         return self._memo[name]
 
+    def small(self, entity: str) -> bool:
+        """Whether the history of ``entity`` may be broadcast.
+
+        A history has exactly one version per source row, so the source row
+        count bounds it. The three history sources are counted in one job,
+        which Parquet answers from file footers without reading columns.
+        """
+        return self.bounds()[entity]
+
+    def bounds(self, max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+        if "bounds" not in self._memo:
+            sources = ("accounts", "vessels", "ports")
+            counted = None
+            for e in sources:
+                part = self.raw(e).select(F.lit(e).alias("entity"))
+                counted = part if counted is None else counted.unionByName(part)
+            rows = dict(counted.groupBy("entity").count().collect())  # three numbers
+            self._memo["bounds"] = {e: rows.get(e, 0) <= max_rows for e in sources}
+        return self._memo["bounds"]
+
     # Raw and Bronze -------------------------------------------------------
     def raw(self, entity: str) -> DataFrame:
         return self._cached(f"raw:{entity}", lambda: self.landing.read(self.spark, entity))
@@ -187,15 +207,17 @@ class Shipping:
     def fact_bookings(self, bookings: DataFrame | None = None) -> DataFrame:
         b = bookings if bookings is not None else self.silver("bookings")
         return self._cached(f"fact_bookings:{id(bookings)}", lambda: fact_bookings(
-            b, self.history("accounts"), self.history("vessels"), self.history("ports")))
+            b, self.history("accounts"), self.history("vessels"), self.history("ports"),
+            self.bounds()))
 
     def fact_cargo_events(self) -> DataFrame:
         return self._cached("fact_cargo_events", lambda: fact_cargo_events(
-            self.silver("cargo_events"), self.history("vessels"), self.history("ports")))
+            self.silver("cargo_events"), self.history("vessels"), self.history("ports"),
+            self.bounds()))
 
     def fact_cases(self) -> DataFrame:
         return self._cached("fact_cases", lambda: fact_cases(
-            self.silver("cases"), self.history("accounts")))
+            self.silver("cases"), self.history("accounts"), self.bounds()))
 
 
 # Dimension builders --------------------------------------------------------
@@ -242,17 +264,24 @@ def dim_user(users: DataFrame) -> DataFrame:
 # Fact builders -------------------------------------------------------------
 
 def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
-                  ports: DataFrame) -> DataFrame:
-    """One row per cleaned booking row with point-in-time keys and transit measures."""
+                  ports: DataFrame, bounds: dict[str, bool] | None = None) -> DataFrame:
+    """One row per cleaned booking row with point-in-time keys and transit measures.
+
+    ``bounds`` tells, per history, whether it is proven small enough to
+    broadcast; unknown histories are measured.
+    """
+    b = bounds or {}
     d = "_booking_day"
     f = transit_measures(bookings).withColumn(d, utc_date("booking_date"))
     f = point_in_time_join(f, key_ranges(accounts, "account_id", "account_sk"), "account_id", d,
-                           "account_sk")
+                           "account_sk", small=b.get("accounts"))
     f = point_in_time_join(f, key_ranges(vessels, "vessel_id", "vessel_sk"), "vessel_id", d,
-                           "vessel_sk")
-    port_ranges, small = measured(key_ranges(ports, "port_id", "port_sk"))
-    f = point_in_time_join(f, port_ranges, "origin_port_id", d, "origin_port_sk", small=small)
-    f = point_in_time_join(f, port_ranges, "destination_port_id", d, "dest_port_sk", small=small)
+                           "vessel_sk", small=b.get("vessels"))
+    port_ranges = key_ranges(ports, "port_id", "port_sk")
+    f = point_in_time_join(f, port_ranges, "origin_port_id", d, "origin_port_sk",
+                           small=b.get("ports"))
+    f = point_in_time_join(f, port_ranges, "destination_port_id", d, "dest_port_sk",
+                           small=b.get("ports"))
     f = f.withColumns({
         "booking_fact_sk": stable_key("booking_id"),
         "date_sk": date_key(d),
@@ -263,12 +292,14 @@ def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
                     *[c for c in cleaners.LINEAGE if c in f.columns])
 
 
-def fact_cargo_events(events: DataFrame, vessels: DataFrame, ports: DataFrame) -> DataFrame:
+def fact_cargo_events(events: DataFrame, vessels: DataFrame, ports: DataFrame,
+                      bounds: dict[str, bool] | None = None) -> DataFrame:
     """One row per cleaned event row with point-in-time vessel and port keys."""
+    b = bounds or {}
     f = point_in_time_join(events, key_ranges(vessels, "vessel_id", "vessel_sk"), "vessel_id",
-                           "event_date", "vessel_sk")
+                           "event_date", "vessel_sk", small=b.get("vessels"))
     f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk"), "port_id", "event_date",
-                           "port_sk")
+                           "port_sk", small=b.get("ports"))
     f = f.withColumns({
         "event_fact_sk": stable_key("event_id"),
         "date_sk": date_key("event_date"),
@@ -277,10 +308,12 @@ def fact_cargo_events(events: DataFrame, vessels: DataFrame, ports: DataFrame) -
     return f.select(*FACT_EVENTS_COLUMNS, *[c for c in cleaners.LINEAGE if c in f.columns])
 
 
-def fact_cases(cases: DataFrame, accounts: DataFrame) -> DataFrame:
+def fact_cases(cases: DataFrame, accounts: DataFrame,
+               bounds: dict[str, bool] | None = None) -> DataFrame:
     """One row per cleaned case row with the account key at creation and SLA measures."""
+    b = bounds or {}
     f = point_in_time_join(cases, key_ranges(accounts, "account_id", "account_sk"), "account_id",
-                           "created_date", "account_sk")
+                           "created_date", "account_sk", small=b.get("accounts"))
     target = code_lookup("priority", SLA_DAYS, 7)
     f = f.withColumns({
         "case_fact_sk": stable_key("case_id"),

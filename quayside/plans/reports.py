@@ -125,11 +125,12 @@ def fact_cases(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Star queries over the facts ---------------------------------------------------------
 
-def revenue_by_tier_of(fact: DataFrame, dim_account: DataFrame, dim_date: DataFrame) -> DataFrame:
+def revenue_by_tier_of(fact: DataFrame, dim_account: DataFrame, dim_date: DataFrame,
+                       accounts_small: bool | None = None) -> DataFrame:
     """Revenue, TEU, bookings and mean delay per tier held at booking time and month."""
     f = fact.where(not_cancelled()).select("account_sk", "date_sk", "booking_id",
                                          "total_revenue_usd", "teu_count", "arrival_delay_days")
-    f = star_join(f, dim_account, "account_sk", ["account_tier"])
+    f = star_join(f, dim_account, "account_sk", ["account_tier"], known_small=accounts_small)
     f = star_join(f, dim_date, "date_sk", ["year", "month", "month_year_label"], known_small=True)
     return (f.groupBy("account_tier", "month_year_label", "year", "month")
             .agg(F.sum("total_revenue_usd").alias("total_revenue"),
@@ -143,7 +144,7 @@ def revenue_by_tier_of(fact: DataFrame, dim_account: DataFrame, dim_date: DataFr
 def revenue_by_tier_month(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: non-cancelled revenue per historical account tier and booking month."""
     m = _model(spark, root)
-    return revenue_by_tier_of(m.fact_bookings(), m.dim_account(), m.dim_date())
+    return revenue_by_tier_of(m.fact_bookings(), m.dim_account(), m.dim_date(), m.small("accounts"))
 
 
 def account_key_resolution_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +211,8 @@ def revenue_by_vessel_size_month(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     f = m.fact_bookings().where(not_cancelled()).select(
         "vessel_sk", "booking_year", "booking_month", "booking_id", "total_revenue_usd", "teu_count")
-    f = star_join(f, m.dim_vessel(), "vessel_sk", ["vessel_size_category"])
+    f = star_join(f, m.dim_vessel(), "vessel_sk", ["vessel_size_category"],
+                  known_small=m.small("vessels"))
     return f.groupBy("vessel_size_category", "booking_year", "booking_month").agg(
         F.sum("total_revenue_usd").alias("revenue"),
         F.sum("teu_count").cast("long").alias("teu"),
@@ -224,7 +226,7 @@ def cargo_mix_by_region_quarter(spark: SparkSession, root: str) -> DataFrame:
          .withColumn("booking_quarter", ((F.col("booking_month") - 1) / 3 + 1).cast("int")))
     ports = m.dim_port().select(F.col("port_sk").alias("origin_port_sk"),
                                 F.col("region").alias("origin_region"))
-    f = star_join(f, ports, "origin_port_sk", ["origin_region"])
+    f = star_join(f, ports, "origin_port_sk", ["origin_region"], known_small=m.small("ports"))
     keys = ["origin_region", "cargo_type", "booking_year", "booking_quarter"]
     out = f.groupBy(*keys).agg(F.sum("teu_count").cast("long").alias("teu"),
                                F.count_distinct("booking_id").alias("bookings"))
@@ -236,7 +238,8 @@ def cargo_mix_by_region_quarter(spark: SparkSession, root: str) -> DataFrame:
 def customer_rating_by_tier(spark: SparkSession, root: str) -> DataFrame:
     """Ratings and SLA breaches of cases per account tier held when the case was opened."""
     m = _model(spark, root)
-    f = star_join(m.fact_cases(), m.dim_account(), "account_sk", ["account_tier"])
+    f = star_join(m.fact_cases(), m.dim_account(), "account_sk", ["account_tier"],
+                  known_small=m.small("accounts"))
     agg = f.groupBy("account_tier").agg(
         F.count(F.lit(1)).alias("cases"), F.count("customer_rating").alias("rated"),
         F.avg("customer_rating").alias("avg_rating"), F.count("resolution_days").alias("resolved"),
@@ -304,7 +307,7 @@ def vessel_monthly_teu(spark: SparkSession, root: str) -> DataFrame:
         F.sum("teu_count").cast("long").alias("booked_teu"))
     current = (m.history("vessels").where(F.col("is_current"))
                .select("vessel_id", "capacity_teu"))
-    out = star_join(agg, current, "vessel_id", ["capacity_teu"])
+    out = star_join(agg, current, "vessel_id", ["capacity_teu"], known_small=m.small("vessels"))
     return out.withColumn("teu_to_capacity",
                           F.try_divide(F.col("booked_teu").cast("double"), F.col("capacity_teu")))
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators import quality as q
 from quayside.operators.history import history_summary
+from quayside.operators.joins import within_rows
 from quayside.plans import cleaners
 from quayside.plans.model import (
     FACT_BOOKINGS_COLUMNS,
@@ -127,6 +128,13 @@ class Warehouse:
     def dim_date(self) -> DataFrame:
         return self.gold("dim_date")
 
+    def small(self, entity: str) -> bool:
+        """Whether a stored history may be broadcast (row count from Parquet footers)."""
+        return within_rows(self.history(entity))
+
+    def bounds(self) -> dict[str, bool]:
+        return {e: self.small(e) for e in HISTORY_TABLES}
+
     def _report(self, rows: list[tuple], schema: str) -> DataFrame:
         # Reports hold one row per table or step: a handful of rows built on the driver.
         return self.spark.createDataFrame(rows, schema)
@@ -193,14 +201,16 @@ class Warehouse:
     def gold_facts_build(self) -> DataFrame:
         """Build and store the three facts, partitioned for pruning by month, day and status."""
         ts = F.lit(self.settings.run_ts).cast("timestamp")
+        bounds = self.bounds()
         facts = {
             "fact_bookings": fact_bookings(self.silver("bookings"), self.history("accounts"),
-                                           self.history("vessels"), self.history("ports"))
+                                           self.history("vessels"), self.history("ports"), bounds)
             .select(*FACT_BOOKINGS_COLUMNS, "_source_file"),
             "fact_cargo_events": fact_cargo_events(self.silver("cargo_events"),
-                                                   self.history("vessels"), self.history("ports"))
+                                                   self.history("vessels"), self.history("ports"),
+                                                   bounds)
             .select(*FACT_EVENTS_COLUMNS, "_source_file"),
-            "fact_cases": fact_cases(self.silver("cases"), self.history("accounts"))
+            "fact_cases": fact_cases(self.silver("cases"), self.history("accounts"), bounds)
             .select(*FACT_CASES_COLUMNS, "_source_file"),
         }
         rows = []

@@ -54,9 +54,9 @@ class TableStore:
         a small file into every folder.
         """
         obs = Observation(f"{layer}.{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if partition_by:
-            observed = observed.repartition(*[F.col(c) for c in partition_by])
+        # Observe after clustering: the range sampling pass must not count rows.
+        clustered = cluster_for_write(df, partition_by) if partition_by else df
+        observed = clustered.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -78,9 +78,8 @@ class TableStore:
         checkpoint it first (see ``quayside.operators.merge``).
         """
         obs = Observation(f"{layer}.{name}.refresh")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (observed.repartition(*[F.col(c) for c in partition_by])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        observed = cluster_for_write(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .format(self.fmt).partitionBy(*partition_by).save(self.path(layer, name)))
         return _rows(obs, df.count)
 
@@ -88,6 +87,19 @@ class TableStore:
         return self.read(spark, layer, name).count()
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows on the partition columns before a partitioned write.
+
+    Each task then writes a contiguous run of partition values (few files per
+    folder), while a row hash as the last range key lets one very large
+    partition value spread over several tasks. The task count is explicit,
+    so adaptive execution does not fold the write into a single task.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread)
+
+
 def _rows(obs: Observation, fallback) -> int:
     """Rows counted during a write; a write of no rows reports no metrics, so count instead."""
     try:
