@@ -97,7 +97,8 @@ def merge_reduce(store: TableStore, layer: str, name: str, batch: DataFrame, key
     stored = store.read(spark, layer, name).where(F.col(BUCKET).isin(touched))
     merged = reduce(stored.select(*incoming.columns).unionByName(incoming), keys + [BUCKET])
     merged = materialize(merged.select(*incoming.columns))
-    return store.replace_partitions(merged, layer, name, [BUCKET])
+    store.replace_partitions(merged, layer, name, [BUCKET])
+    return merged.count()
 
 
 def replace_partitions_with(store: TableStore, layer: str, name: str, rows: DataFrame,
@@ -124,4 +125,5 @@ def replace_partitions_with(store: TableStore, layer: str, name: str, rows: Data
     if replaces is not None:
         stored = stored.where(~F.coalesce(replaces, F.lit(False)))
     merged = materialize(stored.select(*rows.columns).unionByName(rows))
-    return store.replace_partitions(merged, layer, name, partition_by)
+    store.replace_partitions(merged, layer, name, partition_by)
+    return merged.count()

@@ -130,7 +130,8 @@ def merge_account_history(store: TableStore, batch: DataFrame, buckets: int = 64
     untouched = (history.where(F.col(BUCKET).isin(buckets_hit))
                  .join(materialize(touched), "account_id", "left_anti"))
     merged = materialize(untouched.select(*affected.columns).unionByName(affected))
-    return store.replace_partitions(merged, "silver", "dim_accounts", [BUCKET])
+    store.replace_partitions(merged, "silver", "dim_accounts", [BUCKET])
+    return merged.count()
 
 
 def scd2_accounts_incremental(spark: SparkSession, root: str) -> DataFrame:

@@ -145,9 +145,9 @@ class Warehouse:
         rows = []
         for entity in ENTITIES:
             try:
-                read = self.store.overwrite(self.model.bronze(entity), "bronze", entity,
-                                            BRONZE_PARTITIONS.get(entity, ()))
-                written = self.bronze(entity).count()
+                read = self.model.raw(entity).count()
+                written = self.store.overwrite(self.model.bronze(entity), "bronze", entity,
+                                               BRONZE_PARTITIONS.get(entity, ()))
                 rows.append((entity, read, written, "SUCCESS" if read == written else "MISMATCH"))
             except Exception:  # every entity is attempted before failing
                 rows.append((entity, None, None, "ERROR"))

@@ -2,8 +2,8 @@
 
 Tables live under a warehouse root as ``<root>/<layer>/<name>`` in a
 configurable format (Parquet by default). Writes replace data and schema so a
-rerun never duplicates rows; only logs append. Row counts are observed during
-the write itself, so reconciling a write costs no second pass over its input.
+rerun never duplicates rows; only logs append. Row counts of written tables
+are read back from the stored files, which Parquet answers from file footers.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -47,41 +47,33 @@ class TableStore:
 
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   partition_by: Sequence[str] = ()) -> int:
-        """Replace a table (data and schema); returns the rows written.
+        """Replace a table (data and schema); returns the rows found after the write.
 
         Partitioned tables are first clustered on their partition columns, so
         each task writes few partition folders instead of every task writing
         a small file into every folder.
         """
-        obs = Observation(f"{layer}.{name}")
-        # Observe after clustering: the range sampling pass must not count rows.
         clustered = cluster_for_write(df, partition_by) if partition_by else df
-        observed = clustered.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("overwrite").format(self.fmt)
+        writer = clustered.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
-        return _rows(obs, lambda: self.count(df.sparkSession, layer, name))
+        return self.count(df.sparkSession, layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> int:
+    def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows to a history table, allowing new columns."""
-        obs = Observation(f"{layer}.{name}.append")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.coalesce(1).write.mode("append").format(self.fmt).save(self.path(layer, name))
-        return _rows(obs, df.count)
+        df.coalesce(1).write.mode("append").format(self.fmt).save(self.path(layer, name))
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
-                           partition_by: Sequence[str]) -> int:
+                           partition_by: Sequence[str]) -> None:
         """Rewrite only the partitions present in ``df``; other partitions stay untouched.
 
         ``df`` must not be lazily derived from the folders it replaces; callers
         checkpoint it first (see ``quayside.operators.merge``).
         """
-        obs = Observation(f"{layer}.{name}.refresh")
-        observed = cluster_for_write(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (cluster_for_write(df, partition_by)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .format(self.fmt).partitionBy(*partition_by).save(self.path(layer, name)))
-        return _rows(obs, df.count)
 
     def count(self, spark: SparkSession, layer: str, name: str) -> int:
         return self.read(spark, layer, name).count()
@@ -98,11 +90,3 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread)
-
-
-def _rows(obs: Observation, fallback) -> int:
-    """Rows counted during a write; a write of no rows reports no metrics, so count instead."""
-    try:
-        return int(obs.get["rows"])
-    except Exception:  # no metrics were reported for an empty write
-        return int(fallback())
