@@ -11,13 +11,14 @@ from quayside.functions.cleaning import col
 
 
 def band(c: str | Column, thresholds: Sequence[tuple[object, str]], default: str,
-         op: str = ">=") -> Column:
-    """First matching threshold wins; NULL and anything unmatched get ``default``.
+         op: str = ">=", null_label: str | None = None) -> Column:
+    """First matching threshold wins; anything unmatched gets ``default``.
 
     ``op`` is '>=' (value at least the threshold) or '<=' (value at most it).
+    NULL falls to ``default`` unless ``null_label`` names its own label.
     """
     c = col(c)
-    expr = None
+    expr = F.when(c.isNull(), null_label) if null_label is not None else None
     for limit, label in thresholds:
         cond = c >= limit if op == ">=" else c <= limit
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from quayside.functions.keys import date_key
 
 
-def dim_date(spark: SparkSession, start_year: int = 2020, end_year: int = 2030) -> DataFrame:
+def dim_date(spark: SparkSession, start_year: int = 2020, end_year: int = 2030,
+             iso_year: bool = False) -> DataFrame:
     """Every day from 1 January ``start_year`` to 31 December ``end_year``.
 
     ``week_label`` pairs the calendar year with the ISO week number, so
-    2021-01-01 is labelled '2021-W53'. ``day_of_week`` runs Monday 1 to Sunday 7.
+    2021-01-01 is labelled '2021-W53'; with ``iso_year`` it uses the ISO
+    week-numbering year instead ('2020-W53'). ``day_of_week`` runs Monday 1 to
+    Sunday 7.
     """
     start = F.make_date(F.lit(start_year), F.lit(1), F.lit(1))
     end = F.make_date(F.lit(end_year), F.lit(12), F.lit(31))
     days = spark.range(1).select(F.explode(F.sequence(start, end)).alias("full_date"))
     d = F.col("full_date")
     dow = F.weekday(d) + 1
+    # The ISO week-numbering year is the calendar year of the week's Thursday.
+    label_year = F.year(F.date_add(d, 3 - F.weekday(d))) if iso_year else F.year(d)
     return days.select(
         date_key(d).alias("date_sk"),
         d,
@@ -37,5 +42,5 @@ def dim_date(spark: SparkSession, start_year: int = 2020, end_year: int = 2030)
         F.lit(False).alias("is_holiday"),
         F.concat(F.lit("Q"), F.quarter(d), F.lit(" "), F.year(d)).alias("quarter_label"),
         F.date_format(d, "MMM yyyy").alias("month_year_label"),
-        F.concat(F.year(d), F.lit("-W"), F.lpad(F.weekofyear(d).cast("string"), 2, "0")).alias("week_label"),
+        F.concat(label_year, F.lit("-W"), F.lpad(F.weekofyear(d).cast("string"), 2, "0")).alias("week_label"),
     )

@@ -60,7 +60,8 @@ def order_versions(df: DataFrame, key: str, changed_at: str, sk: str, tracked: S
 
 
 def scd2(df: DataFrame, key: str, changed_at: str, tracked: Sequence[str], sk: str,
-         keep_lineage: bool = False) -> DataFrame:
+         keep_lineage: bool = False, collapse_unchanged: bool = False,
+         type1: Sequence[str] = ()) -> DataFrame:
     """Build a type-2 history: one row per input row, each a version of ``key``.
 
     Adds ``sk``, ``valid_from`` (the change date), ``valid_to`` (the next
@@ -68,9 +69,27 @@ def scd2(df: DataFrame, key: str, changed_at: str, tracked: Sequence[str], sk: s
     (last version only), ``row_hash`` (MD5 of ``tracked``) and
     ``version_number``. With ``keep_lineage`` the identity columns used by
     ``merge_scd2`` are kept.
+
+    By default every row is a version, even one that repeats its
+    predecessor. ``collapse_unchanged`` drops rows whose tracked columns equal
+    the previous version's (compared NULL-safely, not by hash), and ``type1``
+    columns take the current version's value in every version.
     """
-    return order_versions(with_identity(df, key, changed_at), key, changed_at, sk, tracked,
-                          keep_lineage=keep_lineage)
+    base = with_identity(df, key, changed_at)
+    if collapse_unchanged:
+        w = Window.partitionBy(key).orderBy(F.col(changed_at).asc_nulls_first(), F.col(IDENTITY))
+        same = None
+        for c in tracked:
+            eq = F.col(c).eqNullSafe(F.lag(F.col(c)).over(w))
+            same = eq if same is None else same & eq
+        first = F.lag(F.lit(1)).over(w).isNull()
+        base = base.withColumn("_same", same & ~first).where(~F.col("_same")).drop("_same")
+    out = order_versions(base, key, changed_at, sk, tracked, keep_lineage=keep_lineage)
+    if type1:
+        whole = Window.partitionBy(key).orderBy("version_number").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)
+        out = out.withColumns({c: F.last(F.col(c)).over(whole) for c in type1})
+    return out
 
 
 def merge_scd2(history: DataFrame, batch: DataFrame, key: str, changed_at: str,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.cleaning import col
@@ -58,17 +58,27 @@ def measured(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFra
     return df, within_rows(df, max_rows)
 
 
+FAR_PAST = "0001-01-01"
+
+
 def key_ranges(dim: DataFrame, key: str, sk: str, payload: Sequence[str] = (),
-               prefix: str = "_d") -> DataFrame:
+               prefix: str = "_d", open_start: bool = False) -> DataFrame:
     """Narrow a history to (key, valid_from, valid_to, sk, payload...) for lookups.
 
     Undated versions and empty intervals can never match and are dropped; an
-    open end becomes 9999-12-31.
+    open end becomes 9999-12-31. With ``open_start`` each key's earliest
+    version also covers every earlier date, so facts older than the first
+    recorded change still find a version.
     """
-    return (dim.where(F.col("valid_from").isNotNull()
-                      & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from"))))
+    live = dim.where(F.col("valid_from").isNotNull()
+                     & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from"))))
+    start = F.col("valid_from")
+    if open_start:
+        first = F.min("valid_from").over(Window.partitionBy(key))
+        start = F.when(F.col("valid_from") == first, F.lit(FAR_PAST).cast("date")).otherwise(start)
+    return (live
             .select(F.col(key).alias(f"{prefix}_key"),
-                    F.col("valid_from").alias(f"{prefix}_from"),
+                    start.alias(f"{prefix}_from"),
                     F.coalesce(F.col("valid_to"), F.lit(FAR_FUTURE).cast("date")).alias(f"{prefix}_to"),
                     F.col(sk).alias(f"{prefix}_sk"),
                     *[F.col(p).alias(f"{prefix}_{p}") for p in payload]))

@@ -208,7 +208,7 @@ class Shipping:
         b = bookings if bookings is not None else self.silver("bookings")
         return self._cached(f"fact_bookings:{id(bookings)}", lambda: fact_bookings(
             b, self.history("accounts"), self.history("vessels"), self.history("ports"),
-            self.bounds()))
+            self.bounds(), with_payload=True))
 
     def fact_cargo_events(self) -> DataFrame:
         return self._cached("fact_cargo_events", lambda: fact_cargo_events(
@@ -263,32 +263,45 @@ def dim_user(users: DataFrame) -> DataFrame:
 
 # Fact builders -------------------------------------------------------------
 
+# Version attributes the in-memory model carries through its as-of lookups.
+BOOKING_PAYLOAD = ["account_tier", "capacity_teu", "origin_region"]
+
+
 def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
-                  ports: DataFrame, bounds: dict[str, bool] | None = None) -> DataFrame:
+                  ports: DataFrame, bounds: dict[str, bool] | None = None,
+                  with_payload: bool = False) -> DataFrame:
     """One row per cleaned booking row with point-in-time keys and transit measures.
 
     ``bounds`` tells, per history, whether it is proven small enough to
-    broadcast; unknown histories are measured.
+    broadcast; unknown histories are measured. With ``with_payload`` the
+    account tier, vessel capacity and origin region of the matched versions
+    ride along (``BOOKING_PAYLOAD``), so reports by those attributes need no
+    second join of the fact with a dimension.
     """
     b = bounds or {}
     d = "_booking_day"
+    pay = (lambda cols: cols if with_payload else [])
     f = transit_measures(bookings).withColumn(d, utc_date("booking_date"))
-    f = point_in_time_join(f, key_ranges(accounts, "account_id", "account_sk"), "account_id", d,
-                           "account_sk", small=b.get("accounts"))
-    f = point_in_time_join(f, key_ranges(vessels, "vessel_id", "vessel_sk"), "vessel_id", d,
-                           "vessel_sk", small=b.get("vessels"))
-    port_ranges = key_ranges(ports, "port_id", "port_sk")
-    f = point_in_time_join(f, port_ranges, "origin_port_id", d, "origin_port_sk",
-                           small=b.get("ports"))
-    f = point_in_time_join(f, port_ranges, "destination_port_id", d, "dest_port_sk",
-                           small=b.get("ports"))
+    f = point_in_time_join(f, key_ranges(accounts, "account_id", "account_sk", pay(["account_tier"])),
+                           "account_id", d, "account_sk", small=b.get("accounts"),
+                           payload=pay(["account_tier"]))
+    f = point_in_time_join(f, key_ranges(vessels, "vessel_id", "vessel_sk", pay(["capacity_teu"])),
+                           "vessel_id", d, "vessel_sk", small=b.get("vessels"),
+                           payload=pay(["capacity_teu"]))
+    f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk", pay(["region"])),
+                           "origin_port_id", d, "origin_port_sk", small=b.get("ports"),
+                           payload=pay(["region"]))
+    if with_payload:
+        f = f.withColumnRenamed("region", "origin_region")
+    f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk"), "destination_port_id", d,
+                           "dest_port_sk", small=b.get("ports"))
     f = f.withColumns({
         "booking_fact_sk": stable_key("booking_id"),
         "date_sk": date_key(d),
         "booking_month_label": F.date_format(d, "MMM yyyy"),
     })
     # The natural account key rides along for reports on key resolution.
-    return f.select(*FACT_BOOKINGS_COLUMNS, "account_id",
+    return f.select(*FACT_BOOKINGS_COLUMNS, "account_id", *pay(BOOKING_PAYLOAD),
                     *[c for c in cleaners.LINEAGE if c in f.columns])
 
 

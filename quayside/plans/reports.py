@@ -38,6 +38,7 @@ from quayside.plans.model import (
     not_cancelled,
     REVENUE_BANDS,
     SLA_DAYS,
+    VESSEL_SIZES,
     VERSION_COLUMNS,
     Settings,
     Shipping,
@@ -125,12 +126,14 @@ def fact_cases(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Star queries over the facts ---------------------------------------------------------
 
-def revenue_by_tier_of(fact: DataFrame, dim_account: DataFrame, dim_date: DataFrame,
-                       accounts_small: bool | None = None) -> DataFrame:
-    """Revenue, TEU, bookings and mean delay per tier held at booking time and month."""
-    f = fact.where(not_cancelled()).select("account_sk", "date_sk", "booking_id",
+def revenue_by_tier_of(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Revenue, TEU, bookings and mean delay per tier held at booking time and month.
+
+    ``fact`` carries ``account_tier`` of the account version valid at booking
+    time (from the as-of lookup, or from ``tier_at_booking`` over a stored fact).
+    """
+    f = fact.where(not_cancelled()).select("account_tier", "date_sk", "booking_id",
                                          "total_revenue_usd", "teu_count", "arrival_delay_days")
-    f = star_join(f, dim_account, "account_sk", ["account_tier"], known_small=accounts_small)
     f = star_join(f, dim_date, "date_sk", ["year", "month", "month_year_label"], known_small=True)
     return (f.groupBy("account_tier", "month_year_label", "year", "month")
             .agg(F.sum("total_revenue_usd").alias("total_revenue"),
@@ -141,10 +144,15 @@ def revenue_by_tier_of(fact: DataFrame, dim_account: DataFrame, dim_date: DataFr
                      F.col("account_tier").asc_nulls_first()))
 
 
+def tier_at_booking(fact: DataFrame, dim_account: DataFrame, small: bool | None = None) -> DataFrame:
+    """Star join of a stored booking fact with the account dimension on ``account_sk``."""
+    return star_join(fact, dim_account, "account_sk", ["account_tier"], known_small=small)
+
+
 def revenue_by_tier_month(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: non-cancelled revenue per historical account tier and booking month."""
     m = _model(spark, root)
-    return revenue_by_tier_of(m.fact_bookings(), m.dim_account(), m.dim_date(), m.small("accounts"))
+    return revenue_by_tier_of(m.fact_bookings(), m.dim_date())
 
 
 def account_key_resolution_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -207,13 +215,15 @@ def sla_breach_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_vessel_size_month(spark: SparkSession, root: str) -> DataFrame:
-    """Non-cancelled revenue, TEU and bookings per vessel size held at booking time and month."""
+    """Non-cancelled revenue, TEU and bookings per vessel size held at booking time and month.
+
+    The size category is banded from the capacity of the vessel version the
+    as-of lookup matched, exactly as the vessel dimension bands it.
+    """
     m = _model(spark, root)
-    f = m.fact_bookings().where(not_cancelled()).select(
-        "vessel_sk", "booking_year", "booking_month", "booking_id", "total_revenue_usd", "teu_count")
-    f = star_join(f, m.dim_vessel(), "vessel_sk", ["vessel_size_category"],
-                  known_small=m.small("vessels"))
-    return f.groupBy("vessel_size_category", "booking_year", "booking_month").agg(
+    f = m.fact_bookings().where(not_cancelled())
+    size = F.when(F.col("vessel_sk").isNotNull(), band("capacity_teu", VESSEL_SIZES, "Small / Feeder"))
+    return f.groupBy(size.alias("vessel_size_category"), "booking_year", "booking_month").agg(
         F.sum("total_revenue_usd").alias("revenue"),
         F.sum("teu_count").cast("long").alias("teu"),
         F.count_distinct("booking_id").alias("bookings"))
@@ -224,9 +234,6 @@ def cargo_mix_by_region_quarter(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     f = (m.fact_bookings().where(not_cancelled())
          .withColumn("booking_quarter", ((F.col("booking_month") - 1) / 3 + 1).cast("int")))
-    ports = m.dim_port().select(F.col("port_sk").alias("origin_port_sk"),
-                                F.col("region").alias("origin_region"))
-    f = star_join(f, ports, "origin_port_sk", ["origin_region"], known_small=m.small("ports"))
     keys = ["origin_region", "cargo_type", "booking_year", "booking_quarter"]
     out = f.groupBy(*keys).agg(F.sum("teu_count").cast("long").alias("teu"),
                                F.count_distinct("booking_id").alias("bookings"))

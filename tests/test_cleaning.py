@@ -107,3 +107,18 @@ def test_date_parse_failures_counts_what_cleaning_nulls(spark, data_dir):
     expected = raw.where(F.col("etd").isNotNull() & c.parse_date("etd").isNull()).count()
     got = report.get(("bookings", "etd"))
     assert (got.failed_rows if got else 0) == expected
+
+
+def test_band_null_label_and_calendar(spark):
+    from quayside.operators.calendar import dim_date
+    df = spark.createDataFrame([(None,), (3,)], "v int")
+    got = [r[0] for r in df.select(band("v", [(5, "small")], "big", op="<=", null_label="unknown")).collect()]
+    assert got == ["unknown", "small"]
+    cal = dim_date(spark, 2020, 2030)
+    assert cal.count() == 4018
+    assert cal.where("is_weekend").count() == 1148
+    day = cal.where(F.col("full_date") == "2021-01-01").first()
+    assert (day.week_of_year, day.day_of_week, day.week_label) == (53, 5, "2021-W53")
+    assert day.date_sk == 20210101 and day.quarter_label == "Q1 2021" and day.month_year_label == "Jan 2021"
+    iso = dim_date(spark, 2021, 2021, iso_year=True).where(F.col("full_date") == "2021-01-01").first()
+    assert iso.week_label == "2020-W53"

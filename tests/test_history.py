@@ -113,3 +113,21 @@ def test_merge_scd2_without_new_rows_touches_nothing(spark):
     h = scd2(base, "k", "changed", ["tier"], "sk", keep_lineage=True)
     affected, touched = merge_scd2(h, base, "k", "changed", ["tier"], "sk")
     assert affected.count() == 0 and touched.count() == 0
+
+
+def test_history_options(spark):
+    df = spark.createDataFrame(
+        [("a", D(2022, 1, 1), "Gold", "n1"), ("a", D(2022, 6, 1), "Gold", "n2"),
+         ("a", D(2023, 1, 1), "Platinum", "n3")], "k string, changed date, tier string, name string")
+    collapsed = scd2(df, "k", "changed", ["tier"], "sk", collapse_unchanged=True)
+    got = sorted((r.valid_from, r.valid_to, r.tier) for r in collapsed.collect())
+    assert got == [(D(2022, 1, 1), D(2022, 12, 31), "Gold"), (D(2023, 1, 1), None, "Platinum")]
+    typed = scd2(df, "k", "changed", ["tier"], "sk", type1=["name"])
+    assert {r.name for r in typed.collect()} == {"n3"}
+    h = scd2(df, "k", "changed", ["tier"], "sk")
+    facts = spark.createDataFrame([(1, "a", D(2020, 5, 5))], "id int, k string, d date")
+    closed = point_in_time_join(facts, key_ranges(h, "k", "sk"), "k", "d", "sk", small=True)
+    opened = point_in_time_join(facts, key_ranges(h, "k", "sk", open_start=True), "k", "d", "sk",
+                                small=True)
+    first = [r.sk for r in h.collect() if r.version_number == 1][0]
+    assert closed.first().sk is None and opened.first().sk == first
