@@ -28,3 +28,20 @@ def test_flagship_joins_are_hash_joins_with_pushed_filter(spark, small):
     plan = plan_of(df)
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    root = f"{data_dir}/odd"
+    jobs = ["revenue_by_tier_month", "clean_cargo_events", "vessel_voyage_sessions"]
+
+    def snapshot():
+        return {n: sorted(map(str, map(tuple, getattr(reports, n)(spark, root).collect()))) for n in jobs}
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
