@@ -5,15 +5,18 @@ A new session starts at an entity's first event and at every event more than
 entity would sort every event of a hot entity in one task, so the work is
 split by (entity, day):
 
-1. Within each (entity, day) the previous event comes from a window on that
-   small partition; for the first event of a day it is the latest event of
-   the entity's previous active day, taken from a per-(entity, day) summary.
-2. Session numbers are a prefix sum of session starts: per-day start counts
-   are summed over the (small) per-day summary, then offset by the running
-   count inside the day.
-
-Every step is a window on (entity, day) or on the per-(entity, day) summary,
-which has at most one row per active day.
+1. One window over (entity, day), ordered by time, finds the gaps inside each
+   day and keeps a running count of the sessions that start inside the day
+   (every event but the day's first).
+2. A per-(entity, day) summary (first and last time, starts inside the day)
+   has at most one row per active day. A window over it per entity decides
+   whether the day's first event opens a session (gap from the previous
+   active day's last event) and sums the starts of all earlier days.
+3. Session number = starts before the day + (1 if the day's first event
+   starts a session) + starts inside the day up to the event.
+
+Only step 1 touches every event; the summary is aggregated on the same
+(entity, day) partitioning, so it adds no shuffle of the events.
 """
 
 from __future__ import annotations
@@ -26,28 +29,26 @@ def sessionize(events: DataFrame, entity: str, ts: str, gap_seconds: int,
                order_tiebreak: str | None = None) -> DataFrame:
     """Add ``session_number`` (1, 2, ... per entity in time order) to each event row."""
     day = "_day"
-    ev = events.withColumn(day, F.to_date(F.col(ts)))
     secs = F.unix_seconds(F.col(ts))
     order = [F.col(ts)] + ([F.col(order_tiebreak)] if order_tiebreak else [])
     wd = Window.partitionBy(entity, day).orderBy(*order)
-    ev = ev.withColumn("_prev", F.lag(secs).over(wd))
-
-    days = ev.groupBy(entity, day).agg(F.max(secs).alias("_day_max"))
+    prev = F.lag(secs).over(wd)
+    inner_start = F.coalesce((secs - prev) > gap_seconds, F.lit(False)).cast("int")
+    ev = (events.withColumn(day, F.to_date(F.col(ts)))
+          .withColumn("_inner_start", inner_start)
+          .withColumn("_inner_run", F.sum("_inner_start").over(
+              wd.rowsBetween(Window.unboundedPreceding, 0))))
+
+    days = ev.groupBy(entity, day).agg(F.min(secs).alias("_first"), F.max(secs).alias("_last"),
+                                       F.sum("_inner_start").alias("_inner"))
     wdays = Window.partitionBy(entity).orderBy(day)
-    days = days.withColumn("_prev_day_max", F.lag("_day_max").over(wdays))
-
-    ev = ev.join(days.select(entity, day, "_prev_day_max"), [entity, day], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_max"))
-    ev = ev.withColumn("_start", (prev.isNull() | ((secs - prev) > gap_seconds)).cast("int"))
-    ev = ev.withColumn("_starts_before_in_day",
-                       F.sum("_start").over(wd.rowsBetween(Window.unboundedPreceding, 0)))
-
-    starts = ev.groupBy(entity, day).agg(F.sum("_start").alias("_day_starts"))
-    starts = starts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_day_starts").over(wdays.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    ev = ev.join(starts.select(entity, day, "_offset"), [entity, day], "left")
-    return (ev.withColumn("session_number",
-                          (F.col("_offset") + F.col("_starts_before_in_day")).cast("int"))
-            .drop(day, "_prev", "_prev_day_max", "_start", "_starts_before_in_day", "_offset"))
+    prev_last = F.lag("_last").over(wdays)
+    opens = (prev_last.isNull() | ((F.col("_first") - prev_last) > gap_seconds)).cast("int")
+    days = days.withColumn("_opens", opens).withColumn(
+        "_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
+            wdays.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+
+    ev = ev.join(days.select(entity, day, "_before", "_opens"), [entity, day], "left")
+    number = F.col("_before") + F.col("_opens") + F.col("_inner_run")
+    return (ev.withColumn("session_number", number.cast("int"))
+            .drop(day, "_inner_start", "_inner_run", "_before", "_opens"))
