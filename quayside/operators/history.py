@@ -1,8 +1,9 @@
 """Type-2 slowly changing dimensions (SCD2) and queries over them.
 
-``scd2`` turns every input row into a version of its natural key. One window,
-partitioned by the natural key and ordered by the change date, yields the
-version number, validity interval and current flag in a single shuffle.
+``scd2`` turns every input row into a version of its natural key, ordered by
+change date. The ordering runs per (natural key, month of change) with a
+small per-month summary stitching months together, so even a key holding a
+large share of all rows is spread over many tasks.
 
 Ties among versions dated the same day are broken by a hash of the whole row,
 so the order (and therefore each surrogate key) is the same on every run and
@@ -36,23 +37,50 @@ def order_versions(df: DataFrame, key: str, changed_at: str, sk: str, tracked: S
                    keep_sk: bool = False, keep_lineage: bool = True) -> DataFrame:
     """Number, date and flag the versions of each key (input carries ``IDENTITY``).
 
-    All outputs come from one window specification in one projection, so
-    Spark sorts each key's versions once. Rows with an existing ``sk`` keep it
+    Versions are ordered by change date (undated first), then by row identity.
+    The ordering is split so that a key with very many versions is not
+    sorted in one task: one window over (key, month of change) numbers the
+    versions inside each month and finds the next change inside it; a
+    per-(key, month) summary, at most one row per month, supplies the
+    versions of earlier months, the first change of the next month and
+    whether a month is the key's last. Rows with an existing ``sk`` keep it
     when ``keep_sk`` is set; others get the identity-derived key.
     """
-    w = Window.partitionBy(key).orderBy(F.col(changed_at).asc_nulls_first(), F.col(IDENTITY))
-    rn = F.row_number().over(w)
-    repeat = (rn - F.rank().over(w)).cast("int")
-    new_sk = stable_key(F.col(key), F.col(changed_at), F.col(IDENTITY), repeat)
+    bucket = "_change_month"
+    d = F.col(changed_at)
+    base = df.withColumn(bucket, F.date_trunc("month", d.cast("timestamp")))
+    wb = Window.partitionBy(key, bucket).orderBy(d.asc_nulls_first(), F.col(IDENTITY))
+    base = base.withColumns({
+        "_rn": F.row_number().over(wb),
+        "_rank": F.rank().over(wb),
+        "_next": F.lead(d).over(wb),
+        "_last_in_month": F.lead(F.lit(1)).over(wb).isNull(),
+    })
+    months = base.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_n"),
+                                           F.min(d).alias("_first_change"))
+    wm = Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first())
+    months = months.select(
+        key, bucket,
+        F.coalesce(F.sum("_n").over(wm.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.lead("_first_change").over(wm).alias("_next_month_change"),
+        F.lead(F.lit(1)).over(wm).isNull().alias("_last_month"))
+    # Months are compared NULL-safely: undated versions form one month of their own.
+    m = months.select(*[F.col(c).alias(f"_m{c}") for c in months.columns])
+    joined = base.join(m, F.col(key).eqNullSafe(F.col(f"_m{key}"))
+                       & F.col(bucket).eqNullSafe(F.col(f"_m{bucket}")), "left")
+    repeat = (F.col("_rn") - F.col("_rank")).cast("int")
+    new_sk = stable_key(F.col(key), d, F.col(IDENTITY), repeat)
     sk_col = F.coalesce(F.col(sk), new_sk) if keep_sk and sk in df.columns else new_sk
-    base = [c for c in df.columns if c not in (sk, IDENTITY, REPEAT)]
+    nxt = F.when(F.col("_last_in_month"), F.col("_m_next_month_change")).otherwise(F.col("_next"))
+    cols = [c for c in df.columns if c not in (sk, IDENTITY, REPEAT)]
     lineage = [F.col(IDENTITY), repeat.alias(REPEAT)] if keep_lineage else []
-    return df.select(
-        *base,
-        rn.alias("version_number"),
-        F.col(changed_at).alias("valid_from"),
-        F.date_sub(F.lead(F.col(changed_at)).over(w), 1).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+    return joined.select(
+        *cols,
+        (F.col("_m_before") + F.col("_rn")).cast("int").alias("version_number"),
+        d.alias("valid_from"),
+        F.date_sub(nxt, 1).alias("valid_to"),
+        (F.col("_last_in_month") & F.col("_m_last_month")).alias("is_current"),
         row_hash(tracked).alias("row_hash"),
         sk_col.alias(sk),
         *lineage,
