@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.operators.history import integrity, merge_scd2, scd2, snapshot_as_of
@@ -131,3 +132,21 @@ def test_history_options(spark):
                                 small=True)
     first = [r.sk for r in h.collect() if r.version_number == 1][0]
     assert closed.first().sk is None and opened.first().sk == first
+
+
+def test_hot_key_history_equals_single_window_order(spark):
+    # One key holds most rows, spread over many months, with same-day ties and undated rows.
+    rows = [("hot", D(2020, 1, 1) + dt.timedelta(days=i // 3), f"t{i % 4}") for i in range(900)]
+    rows += [("hot", None, "t0"), ("hot", None, "t1"), ("cold", D(2021, 5, 5), "t2"),
+             ("cold", D(2021, 5, 5), "t2"), (None, D(2022, 1, 1), "t3")]
+    df = spark.createDataFrame(rows, "k string, changed date, tier string")
+    got = scd2(df, "k", "changed", ["tier"], "sk", keep_lineage=True)
+    w = Window.partitionBy("k").orderBy(F.col("changed").asc_nulls_first(), F.col("_row_identity"))
+    plain = got.select(
+        "k", "changed", "tier", "_row_identity",
+        F.row_number().over(w).alias("version_number"),
+        F.date_sub(F.lead("changed").over(w), 1).alias("valid_to"),
+        F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
+    cols = ["k", "changed", "tier", "_row_identity", "version_number", "valid_to", "is_current"]
+    assert ordered(got.select(*cols).collect()) == ordered(plain.collect())
+    assert got.select("sk").distinct().count() == len(rows)
