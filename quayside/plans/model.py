@@ -71,6 +71,9 @@ HISTORIES: dict[str, dict] = {
 }
 VERSION_COLUMNS = ["valid_from", "valid_to", "is_current", "row_hash", "version_number"]
 
+# The four point-in-time lookups of the booking fact.
+BOOKING_LOOKUPS = ("account", "vessel", "origin_port", "dest_port")
+
 # Bands and codes of the Gold dimensions and facts.
 REVENUE_BANDS = [(100_000_000, "Enterprise"), (10_000_000, "Large"), (1_000_000, "Mid-Market")]
 VESSEL_SIZES = [(18000, "Ultra Large (ULCV)"), (10000, "Very Large"), (5000, "Large"), (2000, "Medium")]
@@ -204,11 +207,13 @@ class Shipping:
         return dim_date(self.spark, s.calendar_start_year, s.calendar_end_year)
 
     # Gold facts -----------------------------------------------------------
-    def fact_bookings(self, bookings: DataFrame | None = None) -> DataFrame:
+    def fact_bookings(self, bookings: DataFrame | None = None,
+                      lookups: tuple[str, ...] = BOOKING_LOOKUPS) -> DataFrame:
+        """The booking fact; ``lookups`` limits the keys resolved to those a report reads."""
         b = bookings if bookings is not None else self.silver("bookings")
-        return self._cached(f"fact_bookings:{id(bookings)}", lambda: fact_bookings(
+        return self._cached(f"fact_bookings:{id(bookings)}:{lookups}", lambda: fact_bookings(
             b, self.history("accounts"), self.history("vessels"), self.history("ports"),
-            self.bounds(), with_payload=True))
+            self.bounds(), with_payload=True, lookups=lookups))
 
     def fact_cargo_events(self) -> DataFrame:
         return self._cached("fact_cargo_events", lambda: fact_cargo_events(
@@ -269,7 +274,8 @@ BOOKING_PAYLOAD = ["account_tier", "capacity_teu", "origin_region"]
 
 def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
                   ports: DataFrame, bounds: dict[str, bool] | None = None,
-                  with_payload: bool = False) -> DataFrame:
+                  with_payload: bool = False,
+                  lookups: tuple[str, ...] = BOOKING_LOOKUPS) -> DataFrame:
     """One row per cleaned booking row with point-in-time keys and transit measures.
 
     ``bounds`` tells, per history, whether it is proven small enough to
@@ -277,24 +283,46 @@ def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
     account tier, vessel capacity and origin region of the matched versions
     ride along (``BOOKING_PAYLOAD``), so reports by those attributes need no
     second join of the fact with a dimension.
+
+    ``lookups`` names the keys to resolve; the others are left NULL. A
+    history's intervals never overlap, so every lookup keeps the fact's rows
+    as they are, and a report can resolve only the keys it reads.
     """
     b = bounds or {}
     d = "_booking_day"
     pay = (lambda cols: cols if with_payload else [])
+    null_long = F.lit(None).cast("long")
     f = transit_measures(bookings).withColumn(d, utc_date("booking_date"))
-    f = point_in_time_join(f, key_ranges(accounts, "account_id", "account_sk", pay(["account_tier"])),
-                           "account_id", d, "account_sk", small=b.get("accounts"),
-                           payload=pay(["account_tier"]))
-    f = point_in_time_join(f, key_ranges(vessels, "vessel_id", "vessel_sk", pay(["capacity_teu"])),
-                           "vessel_id", d, "vessel_sk", small=b.get("vessels"),
-                           payload=pay(["capacity_teu"]))
-    f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk", pay(["region"])),
-                           "origin_port_id", d, "origin_port_sk", small=b.get("ports"),
-                           payload=pay(["region"]))
+    if "account" in lookups:
+        f = point_in_time_join(f, key_ranges(accounts, "account_id", "account_sk",
+                                             pay(["account_tier"])),
+                               "account_id", d, "account_sk", small=b.get("accounts"),
+                               payload=pay(["account_tier"]))
+    else:
+        f = f.withColumns({"account_sk": null_long, **{c: F.lit(None).cast("string")
+                                                       for c in pay(["account_tier"])}})
+    if "vessel" in lookups:
+        f = point_in_time_join(f, key_ranges(vessels, "vessel_id", "vessel_sk",
+                                             pay(["capacity_teu"])),
+                               "vessel_id", d, "vessel_sk", small=b.get("vessels"),
+                               payload=pay(["capacity_teu"]))
+    else:
+        f = f.withColumns({"vessel_sk": null_long, **{c: F.lit(None).cast("int")
+                                                      for c in pay(["capacity_teu"])}})
+    if "origin_port" in lookups:
+        f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk", pay(["region"])),
+                               "origin_port_id", d, "origin_port_sk", small=b.get("ports"),
+                               payload=pay(["region"]))
+    else:
+        f = f.withColumns({"origin_port_sk": null_long, **{c: F.lit(None).cast("string")
+                                                           for c in pay(["region"])}})
     if with_payload:
         f = f.withColumnRenamed("region", "origin_region")
-    f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk"), "destination_port_id", d,
-                           "dest_port_sk", small=b.get("ports"))
+    if "dest_port" in lookups:
+        f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk"), "destination_port_id",
+                               d, "dest_port_sk", small=b.get("ports"))
+    else:
+        f = f.withColumn("dest_port_sk", null_long)
     f = f.withColumns({
         "booking_fact_sk": stable_key("booking_id"),
         "date_sk": date_key(d),

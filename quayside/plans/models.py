@@ -196,7 +196,7 @@ def revenue_forecast_monthly(spark: SparkSession, root: str, horizon: int = 3) -
     computed from five sums per tier; forecasts are floored at zero.
     """
     m = Shipping(spark, root)
-    monthly = (revenue_by_tier_of(m.fact_bookings(), m.dim_date())
+    monthly = (revenue_by_tier_of(m.fact_bookings(lookups=("account",)), m.dim_date())
                .where(F.col("year").isNotNull())
                .select("account_tier", (F.col("year") * 12 + F.col("month") - 1).alias("t"),
                        F.coalesce(F.col("total_revenue"), F.lit(0)).cast("double").alias("y")))

@@ -152,13 +152,13 @@ def tier_at_booking(fact: DataFrame, dim_account: DataFrame, small: bool | None
 def revenue_by_tier_month(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: non-cancelled revenue per historical account tier and booking month."""
     m = _model(spark, root)
-    return revenue_by_tier_of(m.fact_bookings(), m.dim_date())
+    return revenue_by_tier_of(m.fact_bookings(lookups=("account",)), m.dim_date())
 
 
 def account_key_resolution_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Share of booking rows whose account resolved at booking time, per booking month."""
     m = _model(spark, root)
-    f = m.fact_bookings()
+    f = m.fact_bookings(lookups=("account",))
     per = (f.groupBy("booking_year", "booking_month", "account_id")
            .agg(F.count(F.lit(1)).alias("rows"), F.count("account_sk").alias("resolved")))
     known = m.raw("accounts").select("account_id").where(F.col("account_id").isNotNull()) \
@@ -175,7 +175,7 @@ def account_key_resolution_by_month(spark: SparkSession, root: str) -> DataFrame
 
 def booking_fact_profile(spark: SparkSession, root: str) -> DataFrame:
     """One-row profile of the booking fact: key resolution, delays and unknown cargo."""
-    f = _model(spark, root).fact_bookings()
+    f = _model(spark, root).fact_bookings(lookups=("account", "vessel"))
     agg = f.agg(F.count(F.lit(1)).alias("total_rows"),
                 F.count("account_sk").alias("with_account_sk"),
                 F.count("vessel_sk").alias("with_vessel_sk"),
@@ -221,7 +221,7 @@ def revenue_by_vessel_size_month(spark: SparkSession, root: str) -> DataFrame:
     as-of lookup matched, exactly as the vessel dimension bands it.
     """
     m = _model(spark, root)
-    f = m.fact_bookings().where(not_cancelled())
+    f = m.fact_bookings(lookups=("vessel",)).where(not_cancelled())
     size = F.when(F.col("vessel_sk").isNotNull(), band("capacity_teu", VESSEL_SIZES, "Small / Feeder"))
     return f.groupBy(size.alias("vessel_size_category"), "booking_year", "booking_month").agg(
         F.sum("total_revenue_usd").alias("revenue"),
@@ -232,7 +232,7 @@ def revenue_by_vessel_size_month(spark: SparkSession, root: str) -> DataFrame:
 def cargo_mix_by_region_quarter(spark: SparkSession, root: str) -> DataFrame:
     """TEU by cargo type per origin region and booking quarter, with each type's share."""
     m = _model(spark, root)
-    f = (m.fact_bookings().where(not_cancelled())
+    f = (m.fact_bookings(lookups=("origin_port",)).where(not_cancelled())
          .withColumn("booking_quarter", ((F.col("booking_month") - 1) / 3 + 1).cast("int")))
     keys = ["origin_region", "cargo_type", "booking_year", "booking_quarter"]
     out = f.groupBy(*keys).agg(F.sum("teu_count").cast("long").alias("teu"),
