@@ -150,3 +150,21 @@ def test_hot_key_history_equals_single_window_order(spark):
     cols = ["k", "changed", "tier", "_row_identity", "version_number", "valid_to", "is_current"]
     assert ordered(got.select(*cols).collect()) == ordered(plain.collect())
     assert got.select("sk").distinct().count() == len(rows)
+
+
+def test_salted_lookup_equals_broadcast_lookup_under_skew(spark):
+    # A third of the fact rows share one key; the salted shuffle path must match the broadcast path.
+    hist_rows = [("hot", D(2022, 1, 1), "Gold"), ("hot", D(2023, 1, 1), "Platinum")]
+    hist_rows += [(f"k{i}", D(2022, 1, 1) + dt.timedelta(days=i), "Bronze") for i in range(50)]
+    h = hist(spark, hist_rows)
+    facts = spark.range(3000).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+         .otherwise(F.concat(F.lit("k"), (F.col("id") % 60).cast("string"))).alias("k"),
+        F.date_add(F.lit("2021-12-01").cast("date"), (F.col("id") % 500).cast("int")).alias("d"))
+    ranges = key_ranges(h, "k", "sk")
+    fast = point_in_time_join(facts, ranges, "k", "d", "sk", small=True)
+    salted = point_in_time_join(facts, ranges, "k", "d", "sk", small=False, hot_key_rows=100,
+                                salt_buckets=8)
+    assert salted.count() == facts.count()
+    assert ordered(salted.select("id", "sk").collect()) == ordered(fast.select("id", "sk").collect())
