@@ -122,3 +122,32 @@ def test_band_null_label_and_calendar(spark):
     assert day.date_sk == 20210101 and day.quarter_label == "Q1 2021" and day.month_year_label == "Jan 2021"
     iso = dim_date(spark, 2021, 2021, iso_year=True).where(F.col("full_date") == "2021-01-01").first()
     assert iso.week_label == "2020-W53"
+
+
+def _python_date(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d").date()
+    except ValueError:
+        return None
+
+
+def test_parse_date_agrees_with_a_python_reference(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=300, database=None, derandomize=True)
+    @given(st.one_of(
+        st.builds(lambda y, m, d: f"{y:04d}-{m:02d}-{d:02d}", st.integers(1000, 9999),
+                  st.integers(0, 13), st.integers(0, 32)),
+        st.text(alphabet="0123456789-/ T", max_size=12)))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    got = one(spark, c.parse_date("v"), texts)
+    assert got == [_python_date(t) for t in texts]
