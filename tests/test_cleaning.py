@@ -151,3 +151,22 @@ def test_parse_date_agrees_with_a_python_reference(spark):
     collect()
     got = one(spark, c.parse_date("v"), texts)
     assert got == [_python_date(t) for t in texts]
+
+
+def test_title_agrees_with_a_python_reference(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=300, database=None, derandomize=True)
+    @given(st.text(alphabet="abcXYZéÉüÜ &-'\t", max_size=16))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+
+    def python_title(t):
+        return " ".join(w[:1].upper() + w[1:].lower() for w in t.strip(" ").split(" "))
+
+    assert one(spark, c.title("v"), texts) == [python_title(t) for t in texts]
