@@ -168,3 +168,21 @@ def test_salted_lookup_equals_broadcast_lookup_under_skew(spark):
                                 salt_buckets=8)
     assert salted.count() == facts.count()
     assert ordered(salted.select("id", "sk").collect()) == ordered(fast.select("id", "sk").collect())
+
+
+def test_overlap_count_equals_brute_force_pairs(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for i in range(200):
+        start = D(2022, 1, 1) + dt.timedelta(days=rnd.randint(0, 60))
+        end = None if rnd.random() < 0.2 else start + dt.timedelta(days=rnd.randint(-3, 20))
+        rows.append((f"k{rnd.randint(0, 5)}", start, end, end is None))
+    h = spark.createDataFrame(rows, "k string, valid_from date, valid_to date, is_current boolean")
+    far = D(9999, 12, 31)
+    live = [(k, s, e or far) for k, s, e, _ in rows if e is None or e >= s]
+    pairs = sum(1 for i in range(len(live)) for j in range(i + 1, len(live))
+                if live[i][0] == live[j][0] and live[i][1] <= live[j][2] and live[j][1] <= live[i][2])
+    got = integrity(h, "k", "t").first()
+    assert got.overlapping_pairs == pairs
+    assert got.empty_intervals == sum(1 for _, s, e, _ in rows if e is not None and e < s)
