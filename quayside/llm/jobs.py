@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.llm import near_duplicates, packing, token_files
+from quayside.llm import decontamination, near_duplicates, packing, quality, token_files
 from quayside.session import new_run_dir
 
 
@@ -38,3 +39,16 @@ def token_files_round_trip(spark: SparkSession, folder: str, tokenizer: str | No
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share four fifths of their runs of four words."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), size=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; a third of the doc_ids is held out of the training."""
+    docs, held_out = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score(docs, quality.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

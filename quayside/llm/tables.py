@@ -37,4 +37,5 @@ def summed(df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], list[np.
     def add(a, b):
         return [x + y for x, y in zip(a, b, strict=True)]
 
-    return df.mapInArrow(run, "data binary, type string").rdd.mapPartitions(arrays).treeReduce(add, depth=3)
+    parts = df.mapInArrow(run, "data binary, type string").rdd.mapPartitions(arrays)
+    return parts.treeReduce(add, depth=3) if parts.getNumPartitions() else partial(iter(()))
