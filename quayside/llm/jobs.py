@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, near_duplicates, packing, quality, token_files
+from quayside.llm import decontamination, embeddings, language_model, near_duplicates, packing, quality, token_files
 from quayside.session import new_run_dir
 
 
@@ -52,3 +52,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def text_likelihood(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Score every document with a language model that learns from four fifths of the doc_ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = _table(spark, folder, "documents").withColumn("training", ~held_out)
+    scored = language_model.score(docs, _tokenizer(tokenizer, "word_bpe_49k.json"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of the same label whose cosine is 0.93 or more."""
+    return embeddings.near_equal(_table(spark, folder, "embeddings"))

@@ -29,7 +29,8 @@ class Subwords:
             self._tokenizer = Tokenizer.from_str(file.read())
         self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._type = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.type = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.bytes_per_id = self.type.itemsize
         self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
@@ -43,7 +44,7 @@ class Subwords:
         elif parts := _LETTERS.fullmatch(piece):
             found = self._piece(parts[1]) + self._piece(parts[2])
         else:
-            found = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, self._type).tobytes()
+            found = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, self.type).tobytes()
         if len(piece) <= 64:
             self._known[piece] = found
         return found
@@ -55,12 +56,14 @@ class Subwords:
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of a text, as unsigned integers; none for null or an empty text."""
+        return np.frombuffer(b"".join(self.encode_words(self.pieces(text or ""))), self.type)
+
+    def encode_words(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each of several words or pieces, as the bytes of unsigned integers."""
         if len(self._known) > self._remembered:
             self._known.clear()
-        found = list(map(self._known.get, pieces := self.pieces(text or "")))
-        if None in found:
-            found = [self._piece(p) if f is None else f for p, f in zip(pieces, found, strict=True)]
-        return np.frombuffer(b"".join(found), self._type)
+        found = list(map(self._known.get, pieces))
+        return [self._piece(p) if f is None else f for p, f in zip(pieces, found, strict=True)] if None in found else found
 
 
 @lru_cache(maxsize=2)
