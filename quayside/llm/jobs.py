@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, embeddings, language_model, near_duplicates, packing, quality, token_files
+from quayside.llm import decontamination, embeddings, language_model, near_duplicates, packing, quality, token_files, wrappers
 from quayside.session import new_run_dir
 
 
@@ -65,3 +65,8 @@ def text_likelihood(spark: SparkSession, folder: str, tokenizer: str | None = No
 def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings of the same label whose cosine is 0.93 or more."""
     return embeddings.near_equal(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.main_texts(_table(spark, folder, "pages"))
