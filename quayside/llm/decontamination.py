@@ -22,13 +22,13 @@ from quayside.llm.tables import summed
 from quayside.llm.words import Words, slices, words
 
 #: Words in a step of the search window, steps in a window, and the longest benchmark passage, which a window always holds.
-STEP, STEPS, PASSAGE = 16, 5, 64
+STEP, STEPS, PASSAGE = 32, 3, 64
 #: Benchmark passages searched for together, and dimensions of the latent space beyond one for each of them.
 TOGETHER, EXTRA = 200, 48
 #: Shorter benchmark texts are too common to tell a leak.
 SHORTEST = 8
 #: Words in a larger share of passages carry no weight.
-COMMON = 0.2
+COMMON = 0.05
 #: Candidates: least cosine, and least share of the benchmark passage's weight that the window has.
 NEAR, COVERED = 0.3, 0.6
 
@@ -68,24 +68,25 @@ def _units(w: Words, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]
     return first[text] + (at - w.first[text]) // size, first
 
 
-def _sums(rows: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
-    """Sum of the rows of each group; groups must be in order."""
-    out = np.zeros((n, rows.shape[1]), np.float32)
-    if len(group):
-        start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        out[group[start]] = np.add.reduceat(rows, start)
+def _sums(table: np.ndarray, rows: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
+    """Sum, for each group, the rows of the table that it names; groups must be in order."""
+    out = np.zeros((n, table.shape[1]), np.float32)
+    for at in range(0, len(group), 1024):  # so many rows fit the processor's cache
+        own = group[at:at + 1024]
+        start = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        out[own[start]] += np.add.reduceat(table[rows[at:at + 1024]], start)
     return out
 
 
-def _spread(terms: _Terms, weight: np.ndarray, w: Words, mixed: np.ndarray) -> np.ndarray:
-    """The product of the passages' transposed weights, the weights themselves and ``mixed``."""
+def _spread(terms: _Terms, weighted: np.ndarray, w: Words) -> np.ndarray:
+    """The product of the passages' transposed word counts, the counts themselves and ``weighted``."""
     at, term = terms.find(w)
-    own = weight[term] > 0
-    at, term = at[own], term[own]
+    own = weighted[:, 0] != 0
+    at, term = at[own[term]], term[own[term]]
     unit, first = _units(w, at, PASSAGE)
-    passages = _sums(mixed[term] * weight[term, None], unit, first[-1])
+    passages = _sums(weighted, term, unit, first[-1])
     order = np.argsort(term, kind="stable")
-    return _sums(passages[unit[order]], term[order], len(weight)) * weight[:, None]
+    return _sums(passages, unit[order], term[order], len(weighted))
 
 
 def _latent(docs: DataFrame, items: Words, dimensions: int) -> tuple[_Terms, np.ndarray]:
@@ -110,17 +111,19 @@ def _latent(docs: DataFrame, items: Words, dimensions: int) -> tuple[_Terms, np.
     weight = np.log((total + 1) / (counts + 0.5)).astype(np.float32)
     weight[counts > COMMON * total] = 0
     mixed = np.random.default_rng(0).standard_normal((len(vocabulary), dimensions)).astype(np.float32)
+    weighted = mixed * weight[:, None]
 
     def part_of_product(batches):
         out = np.zeros((len(vocabulary), dimensions), np.float32)
         for batch in batches:
             for part in slices(batch, "text"):
-                out += _spread(terms, weight, words(part["text"]), mixed)
+                out += _spread(terms, weighted, words(part["text"]))
         return [out.ravel()]
 
     product = summed(docs.select("text"), part_of_product)[0].reshape(-1, dimensions).astype(float)
     # The benchmark's own passages weigh as much as the corpus, so that the space can tell them apart.
-    product += total * _spread(terms, weight, items, mixed)
+    product += total * _spread(terms, weighted, items)
+    product *= weight[:, None]
     # A low-rank form of the passages' products with one another, from their product with the random matrix.
     small = mixed.T.astype(float) @ product
     values, vectors = np.linalg.eigh((small + small.T) / 2)
@@ -146,7 +149,7 @@ def _search(docs: DataFrame, items: list, alike: float, item_type: str) -> DataF
     own = words(pa.array([text for _, _, text in items]))
     terms, places = _latent(docs, own, len(items) + EXTRA)
     at, term = terms.find(own)
-    queries = _sums(places[term], np.searchsorted(own.first, at, "right") - 1, len(items))
+    queries = _sums(places, term, np.searchsorted(own.first, at, "right") - 1, len(items))
     norms = np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
     weighty = places.any(1)
 
@@ -155,7 +158,7 @@ def _search(docs: DataFrame, items: list, alike: float, item_type: str) -> DataF
         heavy = weighty[term]
         unit, first = _units(w, at[heavy], STEP)
         steps = np.zeros((first[-1] + STEPS - 1, places.shape[1]), np.float32)
-        steps[:first[-1]] = _sums(places[term[heavy]], unit, first[-1])
+        steps[:first[-1]] = _sums(places, term[heavy], unit, first[-1])
         # A window may run on into the next text of the batch; its words are cut at the text's end below.
         window = reduce(np.add, (steps[j:j + first[-1]] for j in range(STEPS)))
         length = np.linalg.norm(window, axis=1)
@@ -176,7 +179,7 @@ def _search(docs: DataFrame, items: list, alike: float, item_type: str) -> DataF
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 found = leaks(words(part["text"]))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array([t for t, _ in found], pa.int64())),
