@@ -9,8 +9,10 @@ overlap is estimated, pairs for which the wanted overlap is out of question
 go, and the others are confirmed on their full sets.
 
 Groups of copies don't make pairs of all their members. Equal sets count as one
-from the start. In a bucket of candidates all members are first compared with a
-few leaders, and only those that are still apart are compared with each other.
+from the start. How many of a candidate's shingles any other candidate has is
+the most that two can share, which rules out most pairs before they are made. In
+a bucket of candidates all members are then compared with a few leaders, and
+only those that are still apart are compared with each other.
 """
 
 from __future__ import annotations
@@ -24,14 +26,16 @@ from quayside.llm.components import components
 from quayside.llm.tables import stored
 from quayside.llm.words import mix, shingles, slices, words
 
-#: Registers, and how many make a band. At an overlap of 0.8 all 21 bands miss with a chance of 3e-7.
-REGISTERS, BAND = 63, 3
+#: Registers, and how many make a band. At an overlap of 0.8 all 30 bands miss with a chance of 7e-6.
+REGISTERS, BAND = 150, 5
 #: Base of the register scale, and the rate of the exponential variables.
 SCALE, RATE = 1.02, 20.0
 #: How often bucket members are compared with one leader before those still apart are compared with each other.
 LEADERS = 3
-#: A pair goes unconfirmed only if its sketch is e**UNLIKELY times less likely at the wanted overlap than at the best one.
+#: A pair goes unconfirmed only if its sketch is e**UNLIKELY times less likely at any wanted overlap than at the best one.
 UNLIKELY = 16.0
+#: Shingles that are counted in one task, about.
+COUNTED = 4_000_000
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +75,9 @@ def worth_confirming(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndar
     up, down = chance(u - v * grid), chance(v - u * grid)
     same = np.clip(1 - up - down, 1e-9, 1)
     likely = more * np.log(up) + less * np.log(down) + (a.shape[1] - more - less) * np.log(same)
-    best = np.where(possible, likely, -np.inf).max(1)
-    return possible[:, -1] & (likely[:, -1] >= best - UNLIKELY)
+    likely = np.where(possible, likely, -np.inf)
+    wanted = np.where(grid >= overlap, likely, -np.inf).max(1)
+    return (wanted > -np.inf) & (wanted >= likely.max(1) - UNLIKELY)
 
 
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
@@ -120,17 +125,60 @@ def _likely(pairs: DataFrame, sketches: DataFrame, overlap: float) -> DataFrame:
             .mapInArrow(run, f"a {kind}, b {kind}"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, overlap: float) -> DataFrame:
-    """Of pairs (a, b), those whose full shingle sets overlap by the wanted share."""
-    percent = round(overlap * 100)
-
-    def sets(batches):
+def _full_sets(docs: DataFrame, size: int) -> DataFrame:
+    """The distinct shingles of each document, as the bytes of their sorted hashes."""
+    def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 found, first = _sets(part["text"], size)
                 data = [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(data, pa.binary())], ["doc_id", "shingles"])
 
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles binary")
+
+
+def _shared(sets: DataFrame) -> DataFrame:
+    """(doc_id, shared): how many shingles of each set are in another one, too."""
+    total = sets.agg(F.coalesce(F.sum(F.octet_length("shingles")), F.lit(0))).first()[0] // 8
+    n = total // COUNTED + 1
+
+    def deal(batches):
+        for batch in batches:
+            data = batch["shingles"].to_pylist()
+            hashes = np.frombuffer(b"".join(data), np.uint64)
+            text = np.repeat(np.arange(len(data), dtype=np.uint32), [len(x) // 8 for x in data])
+            bucket = (hashes >> np.uint64(40)).astype(np.int64) * n >> 24
+            order = np.argsort(bucket, kind="stable")
+            own, start = np.unique(bucket[order], return_index=True)
+            parts = [order[a:b] for a, b in zip(start, np.append(start[1:], len(order)), strict=True)]
+            for b, at in zip(own, parts, strict=True):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b], pa.int64()), pa.array([batch["doc_id"].to_pylist()], pa.list_(batch["doc_id"].type)),
+                     pa.array([hashes[at].tobytes()]), pa.array([text[at].tobytes()])], ["bucket", "ids", "hashes", "texts"])
+
+    def count(table: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["hashes"]]
+        order = np.concatenate(hashes)
+        order.sort()
+        twice = order[1:][order[1:] == order[:-1]]
+        ids, shared = [], []
+        for own, text, names in zip(hashes, table["texts"], table["ids"], strict=True):
+            found = twice[np.minimum(np.searchsorted(twice, own), len(twice) - 1)] == own if len(twice) else np.zeros(len(own), bool)
+            shared.append(np.bincount(np.frombuffer(text.as_buffer(), np.uint32)[found], minlength=len(names.values)))
+            ids.append(names.values)
+        shared = np.concatenate(shared)
+        out = pa.table({"doc_id": pa.chunked_array(ids), "shared": pa.array(shared, pa.int64())})
+        return out.filter(pa.array(shared > 0))
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return (sets.mapInArrow(deal, f"bucket long, ids array<{kind}>, hashes binary, texts binary").groupBy("bucket")
+            .applyInArrow(count, f"doc_id {kind}, shared long").groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, overlap: float) -> DataFrame:
+    """Of pairs (a, b), those whose full shingle sets overlap by the wanted share."""
+    percent = round(overlap * 100)
+
     def compare(batches):
         for batch in batches:
             keep = []
@@ -141,21 +189,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, overlap: float) ->
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(docs.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(sets, f"doc_id {kind}, shingles binary"), "shingles")
-    return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return (pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def _apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
     """Bucket members with their present group, in buckets where more than one group meets."""
     groups = components(links).withColumnRenamed("node", "doc_id")
-    named = buckets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    named = buckets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component")
     mixed = named.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
-    return named.join(mixed.select("band"), "band", "left_semi").select("band", "doc_id", "group")
+    return named.join(mixed.select("band"), "band", "left_semi")
+
+
+def _met(buckets: DataFrame) -> DataFrame:
+    """Members of buckets that have more than one."""
+    return buckets.join(buckets.groupBy("band").count().where("count > 1").select("band"), "band", "left_semi")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, overlap: float = 0.8) -> DataFrame:
@@ -173,27 +222,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, overlap: float = 0.8) -> Dat
     same = ["n_shingles", "sum_a", "sum_b"]
     first = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first"))
     distinct = stored(sketches.join(first, [*same], "inner").where("doc_id = first").drop("first"), "distinct_sets")
-    buckets = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").count().where("count > 1").select("band")
-    buckets = stored(buckets.join(shared, "band", "left_semi"), "buckets")
+    buckets = _met(distinct.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
+    candidates = stored(buckets.select("doc_id").distinct(), "candidates")
+    sets = stored(_full_sets(docs.join(candidates, "doc_id", "left_semi"), size), "shingles")
+    # Sets that overlap enough share at least this part of both their sizes together.
+    part = overlap / (1 + overlap) - 1e-9
+    possible = _shared(sets).join(distinct.select("doc_id", F.col("n_shingles").alias("n")), "doc_id")
+    possible = stored(possible.where(F.col("shared") >= F.col("n") * (overlap - 1e-9)), "possible")
+    buckets = stored(_met(buckets.drop("n").join(possible, "doc_id")), "buckets")
     kind = docs.schema["doc_id"].dataType.simpleString()
     links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     tested = links
     apart = buckets.withColumn("group", F.col("doc_id"))
     for turn in range(LEADERS + 1):
+        member = F.struct("doc_id", "group", "n", "shared")
         if turn < LEADERS:
-            # Each bucket has another leader every time: the member that comes first by a new hash.
-            by = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("h"), "doc_id", "group")
-            leaders = apart.groupBy("band").agg(F.min(by).alias("leader"))
-            pairs = (apart.join(leaders, "band").where("group != leader.group")
-                     .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")))
+            # The first leader has the most in common with others, as an original has with its edited copies.
+            by = -F.col("shared") / F.col("n") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+            others = apart.groupBy("band").agg(F.min_by(member, F.struct(by, "doc_id")).alias("x"))
+            differ = F.col("group") != F.col("x.group")
         else:
-            other = apart.select("band", F.col("doc_id").alias("b"), F.col("group").alias("other"))
-            pairs = (apart.join(other, "band").where("group < other").select(F.col("doc_id").alias("a"), "b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            others, differ = apart.select("band", member.alias("x")), F.col("group") < F.col("x.group")
+        enough = F.least("shared", "x.shared") >= (F.col("n") + F.col("x.n")) * part
+        pairs = (apart.alias("own").join(others.alias("other"), (F.col("own.band") == F.col("other.band")) & differ & enough)
+                 .select(F.least("doc_id", "x.doc_id").alias("a"), F.greatest("doc_id", "x.doc_id").alias("b")).distinct())
         pairs = stored(_likely(pairs.join(tested, ["a", "b"], "left_anti"), distinct, overlap), "pairs")
         if not pairs.isEmpty():
-            links = stored(links.union(_confirmed(pairs, docs, size, overlap)), "links")
+            links = stored(links.union(_confirmed(pairs, sets, overlap)), "links")
             tested = tested.union(pairs)
         if turn < LEADERS:
             apart = stored(_apart(buckets, links), "apart")

@@ -84,4 +84,5 @@ def test_sketches_merge_and_tell_overlaps_apart():
     assert np.array_equal(np.maximum(s[0], s[1]), s[2])
     n = np.diff(first).astype(float)
     assert worth_confirming(s[[0]], s[[3]], n[[0]], n[[3]], 0.8).all()
+    assert worth_confirming(s[[0]], s[[0]], n[[0]], n[[0]], 0.8).all()
     assert not worth_confirming(s[[0]], s[[1]], n[[0]], n[[1]], 0.8).any()
