@@ -11,8 +11,9 @@ go, and the others are confirmed on their full sets.
 Groups of copies don't make pairs of all their members. Equal sets count as one
 from the start. How many of a candidate's shingles any other candidate has is
 the most that two can share, which rules out most pairs before they are made. In
-a bucket of candidates all members are then compared with a few leaders, and
-only those that are still apart are compared with each other.
+a bucket of candidates all members are then compared with a few leaders. Those
+still apart are compared with all they may be linked to, block by block, and a
+block gives one link for each two groups that it joins.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SCALE, RATE = 1.02, 20.0
 LEADERS = 3
 #: A pair goes unconfirmed only if its sketch is e**UNLIKELY times less likely at any wanted overlap than at the best one.
 UNLIKELY = 16.0
+#: Documents in a block.
+BLOCK = 128
 #: Shingles that are counted in one task, about.
 COUNTED = 4_000_000
 
@@ -194,6 +197,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, overlap: float) -> DataFrame:
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each of ``b``."""
+    both = [np.concatenate(x) for x in (a, b)]
+    owner = [np.repeat(np.arange(len(x)), [len(y) for y in x]) for x in (a, b)]
+    known = np.intersect1d(*both)
+    out = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(known), 4096):
+        part, sides = known[at:at + 4096], []
+        for hashes, own, n in zip(both, owner, out.shape, strict=True):
+            place = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+            here = part[place] == hashes
+            sides.append(np.zeros((n, len(part)), np.float32))
+            sides[-1][own[here], place[here]] = 1
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _block_links(apart: DataFrame, sets: DataFrame, overlap: float) -> DataFrame:
+    """Links (a, b) between groups that share buckets, one at least for any two groups that have some.
+
+    Documents that buckets connect form a field. The largest group of a field is
+    compared with the others, but not within itself.
+    """
+    percent = round(overlap * 100)
+    heads = apart.groupBy("band").agg(F.min("doc_id").alias("b"))
+    fields = components(apart.join(heads, "band").select(F.col("doc_id").alias("a"), "b"))
+    members = stored(apart.select("doc_id", "group").distinct()
+                     .join(fields.select(F.col("node").alias("doc_id"), F.col("component").alias("field")), "doc_id"), "fields")
+    largest = (members.groupBy("field", "group").count().groupBy("field")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.sum("count").alias("size")))
+    placed = (members.join(largest, "field").withColumn("inner", F.col("group") == F.col("largest"))
+              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)))
+              .join(sets, "doc_id"))
+    blocks = placed.groupBy("field", "inner", "block").agg(F.collect_list(F.struct("doc_id", "group", "shingles")).alias("own"))
+    blocks = stored(blocks, "blocks")
+    other = blocks.toDF("field", "inner_b", "block_b", "other")
+    pairs = blocks.join(other, "field").where("not inner and (inner_b or block <= block_b)").select("own", "other")
+
+    def compare(batches):
+        for own, other in ((b["own"][i].values, b["other"][i].values) for b in batches for i in range(len(b))):
+            hashes = [[np.frombuffer(x.as_buffer(), np.uint64) for x in side.field("shingles")] for side in (own, other)]
+            size = [np.array([len(x) for x in side]) for side in hashes]
+            both = _common(*hashes).astype(np.int64)
+            a, b = np.nonzero(100 * both >= percent * (size[0][:, None] + size[1][None, :] - both))
+            found: dict = {}
+            groups, names = ([x.field(c).to_pylist() for x in (own, other)] for c in ("group", "doc_id"))
+            for i, j in zip(a, b, strict=True):
+                if groups[0][i] != groups[1][j]:
+                    found.setdefault((groups[0][i], groups[1][j]), (names[0][i], names[1][j]))
+            kind = own.field("doc_id").type
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found.values()], kind) for k in (0, 1)], ["a", "b"])
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return pairs.mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def _apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
     """Bucket members with their present group, in buckets where more than one group meets."""
     groups = components(links).withColumnRenamed("node", "doc_id")
@@ -234,26 +293,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, overlap: float = 0.8) -> Dat
     links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     tested = links
     apart = buckets.withColumn("group", F.col("doc_id"))
-    for turn in range(LEADERS + 1):
-        member = F.struct("doc_id", "group", "n", "shared")
-        if turn < LEADERS:
-            # The first leader has the most in common with others, as an original has with its edited copies.
-            by = -F.col("shared") / F.col("n") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-            others = apart.groupBy("band").agg(F.min_by(member, F.struct(by, "doc_id")).alias("x"))
-            differ = F.col("group") != F.col("x.group")
-        else:
-            others, differ = apart.select("band", member.alias("x")), F.col("group") < F.col("x.group")
+    for turn in range(LEADERS):
+        # The first leader has the most in common with others, as an original has with its edited copies.
+        by = -F.col("shared") / F.col("n") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+        leader = F.min_by(F.struct("doc_id", "group", "n", "shared"), F.struct(by, "doc_id")).alias("x")
         enough = F.least("shared", "x.shared") >= (F.col("n") + F.col("x.n")) * part
-        pairs = (apart.alias("own").join(others.alias("other"), (F.col("own.band") == F.col("other.band")) & differ & enough)
+        pairs = (apart.join(apart.groupBy("band").agg(leader), "band").where((F.col("group") != F.col("x.group")) & enough)
                  .select(F.least("doc_id", "x.doc_id").alias("a"), F.greatest("doc_id", "x.doc_id").alias("b")).distinct())
         pairs = stored(_likely(pairs.join(tested, ["a", "b"], "left_anti"), distinct, overlap), "pairs")
-        if not pairs.isEmpty():
-            links = stored(links.union(_confirmed(pairs, sets, overlap)), "links")
-            tested = tested.union(pairs)
-        if turn < LEADERS:
-            apart = stored(_apart(buckets, links), "apart")
-            if apart.isEmpty():
-                break
+        links = stored(links.union(_confirmed(pairs, sets, overlap)), "links")
+        tested = tested.union(pairs)
+        apart = stored(_apart(buckets, links), "apart")
+    links = stored(links.union(_block_links(apart, sets, overlap)), "links")
     groups = components(links).select(F.col("node").alias("first"), "component")
     return (sketches.join(first, same, "left").join(groups, "first", "left")
             .select("doc_id", "n_shingles",
