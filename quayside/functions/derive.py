@@ -41,5 +41,7 @@ def join_non_null(sep: str, *cols: str | Column) -> Column:
 
 def pct(part: str | Column, whole: str | Column) -> Column:
     """100 * part / whole rounded half up to 2 decimals; NULL when whole is 0 or NULL."""
-    ratio = F.try_divide(col(part).cast("decimal(38,10)") * 100, col(whole).cast("decimal(38,10)"))
-    return F.round(ratio, 2).cast("double")
+    # In whole hundredths, since a decimal quotient would be rounded before it is rounded to 2 places.
+    p, w = col(part).cast("decimal(28,4)"), F.nullif(col(whole).cast("decimal(28,4)"), F.lit(0))
+    hundredths = F.call_function("div", F.abs(p) * 20000 + F.abs(w), F.abs(w) * 2)
+    return F.signum(p) * F.signum(w) * hundredths / F.lit(100.0)

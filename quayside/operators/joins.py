@@ -88,12 +88,15 @@ def point_in_time_join(fact: DataFrame, ranges: DataFrame, fact_key: str | Colum
                        at: str | Column, out: str, payload: Sequence[str] = (),
                        prefix: str = "_d", small: bool | None = None,
                        hot_key_rows: int = HOT_KEY_ROWS,
-                       salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                       salt_buckets: int = SALT_BUCKETS,
+                       keys_from: DataFrame | None = None) -> DataFrame:
     """Left as-of join: add ``out`` = the sk of the version valid at date ``at``.
 
     ``ranges`` comes from ``key_ranges``. The fact keeps its grain: NULL key,
     NULL date or no matching version give NULL. ``payload`` columns of the
-    matching version are added under their own names.
+    matching version are added under their own names. Hot keys are counted in
+    ``keys_from``, the fact before any earlier lookup, so that a chain of
+    lookups does not repeat the joins before it.
     """
     if small is None:
         ranges, small = measured(ranges)
@@ -106,12 +109,13 @@ def point_in_time_join(fact: DataFrame, ranges: DataFrame, fact_key: str | Colum
         return fact.join(F.broadcast(ranges), cond, "left").select(*keep)
     # Shuffle path with salting of hot fact keys.
     salt = f"{prefix}_salt"
-    hot = (fact.where(fk.isNotNull()).groupBy(fk.alias(k)).count()
+    hot = ((fact if keys_from is None else keys_from).where(fk.isNotNull()).groupBy(fk.alias(k)).count()
            .where(F.col("count") > hot_key_rows).select(k, F.lit(True).alias(f"{prefix}_hot")))
     # Hot keys are bounded by rows / hot_key_rows, so this side is small by construction.
     fact_s = (fact.join(F.broadcast(hot), fk == F.col(k), "left")
-              .withColumn(salt, F.when(F.col(f"{prefix}_hot"),
-                                       (F.rand(17) * salt_buckets).cast("int")).otherwise(F.lit(0)))
+              .withColumn(salt, F.when(F.col(f"{prefix}_hot") | fk.isNull(), F.pmod(
+                  F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)).cast("int"))
+                          .otherwise(F.lit(0)))
               .drop(k, f"{prefix}_hot"))
     ranges_s = (ranges.join(F.broadcast(hot), k, "left")
                 .withColumn(salt, F.explode(F.when(F.col(f"{prefix}_hot"),

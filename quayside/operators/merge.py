@@ -51,10 +51,6 @@ def earliest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[st
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
 def merge_latest(store: TableStore, layer: str, name: str, batch: DataFrame, key: str,
                  order: Sequence[str | Column], buckets: int = 64, earliest: bool = False) -> int:
     """Merge ``batch`` into the stored table keyed by ``key``; the latest image wins.

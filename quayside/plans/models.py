@@ -158,7 +158,8 @@ SLA_CATEGORICAL = ["category", "priority", "account_tier", "created_month", "cre
 def sla_rows(model: Shipping) -> DataFrame:
     f = star_join(model.fact_cases(), model.dim_account(), "account_sk", ["account_tier"],
                   known_small=model.small("accounts"))
-    return f.select(
+    # Repeated case rows are copies; one of each counts.
+    return f.dropDuplicates(["case_id"]).select(
         "case_id", "status", "sla_days_target", "is_sla_breached", "resolution_days",
         *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in ("category", "priority", "account_tier")],
         F.coalesce(F.month("created_date").cast("string"), F.lit("?")).alias("created_month"),
@@ -247,7 +248,7 @@ def case_category_classifier(spark: SparkSession, root: str, flag_confidence: fl
     ``holdout_accuracy`` reports accuracy on the remaining fifth.
     """
     cases = Shipping(spark, root).silver("cases").select(
-        "case_id", F.coalesce(F.col("subject"), F.lit("")).alias("subject"), "category")
+        "case_id", F.coalesce(F.col("subject"), F.lit("")).alias("subject"), "category").dropDuplicates(["case_id"])
     fold = F.pmod(F.xxhash64("case_id"), F.lit(5))
     labelled = cases.where(F.col("category").isNotNull())
     fitted = _text_pipeline().fit(labelled.where(fold != 0))

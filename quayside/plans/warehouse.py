@@ -15,6 +15,7 @@ Layout under the warehouse root::
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,8 @@ QUALITY_LOG = ("quality", "dq_results_log")
 STEPS = ["bronze_ingest", "silver_cleaning", "scd2_history_build", "gold_dimensions_build",
          "gold_facts_build", "quality_suite"]
 
+LOG = logging.getLogger(__name__)
+
 
 class IngestError(RuntimeError):
     """Raised after all entities were attempted when any of them did not load cleanly."""
@@ -150,6 +153,7 @@ class Warehouse:
                                                BRONZE_PARTITIONS.get(entity, ()))
                 rows.append((entity, read, written, "SUCCESS" if read == written else "MISMATCH"))
             except Exception:  # every entity is attempted before failing
+                LOG.exception("Loading %s failed", entity)
                 rows.append((entity, None, None, "ERROR"))
         report = self._report(rows, "entity string, rows_read bigint, rows_written bigint, status string")
         if fail_on_error and any(r[3] != "SUCCESS" for r in rows):
@@ -253,9 +257,10 @@ class Warehouse:
                 getattr(self, step)()
                 status[step] = "SUCCESS"
             except Exception:  # a failed step is reported, later steps are skipped
+                LOG.exception("Step %s failed", step)
                 status[step] = "FAILED"
                 failed = True
-        rows = [(step, i, status.get(step, "NOT_RUN" if i >= start_at else "SKIPPED"))
+        rows = [(step, i, status.get(step, "NOT_RUN"))
                 for i, step in enumerate(STEPS, start=1)]
         return self._report(rows, "step string, step_order int, status string")
 

@@ -170,3 +170,20 @@ def test_title_agrees_with_a_python_reference(spark):
         return " ".join(w[:1].upper() + w[1:].lower() for w in t.strip(" ").split(" "))
 
     assert one(spark, c.title("v"), texts) == [python_title(t) for t in texts]
+
+
+def test_percentages_round_half_up_exactly(spark):
+    from fractions import Fraction
+    from math import floor
+
+    from quayside.functions.derive import pct
+
+    pairs = [(15, 23_077), (1, 8), (1, 800), (0, 5), (5, 0), (None, 3), (3, None), (-1, 800), (999_999_999, 10**9),
+             *((i * 7919, 10**9 - i) for i in range(1, 60)), *((i, 20_000) for i in range(40))]
+    got = spark.createDataFrame(pairs, "a long, b long").select("a", "b", pct("a", "b").alias("p")).collect()
+    for r in got:
+        if r.a is None or not r.b:
+            assert r.p is None
+        else:
+            exact = floor(Fraction(abs(r.a) * 10_000, r.b) + Fraction(1, 2)) / 100
+            assert r.p == (exact if r.a >= 0 else -exact)
