@@ -98,12 +98,13 @@ def merge_reduce(store: TableStore, layer: str, name: str, batch: DataFrame, key
 
 
 def replace_partitions_with(store: TableStore, layer: str, name: str, rows: DataFrame,
-                            partition_by: Sequence[str], replaces: Column | None = None) -> int:
+                            partition_by: Sequence[str], source: str) -> int:
     """Add ``rows`` to a partitioned table, rewriting only the partitions they touch.
 
-    Stored rows of the touched partitions are kept unless ``replaces`` (a
-    predicate over stored rows) marks them as superseded by this write, which
-    is what makes re-applying the same rows a no-op.
+    Stored rows of the touched partitions are kept unless ``rows`` has some of
+    the same ``source`` (say, a file), which is what makes re-applying the same
+    rows a no-op. The values of the partition columns are broadcast, so these
+    must be of a kind that has few values in a batch, such as months.
     """
     spark = rows.sparkSession
     rows = materialize(rows)
@@ -118,8 +119,8 @@ def replace_partitions_with(store: TableStore, layer: str, name: str, rows: Data
     if not store.exists(spark, layer, name):
         return store.overwrite(rows, layer, name, partition_by)
     stored = store.read(spark, layer, name, rows.schema).join(F.broadcast(parts), cond, "left_semi")
-    if replaces is not None:
-        stored = stored.where(~F.coalesce(replaces, F.lit(False)))
+    sources = rows.select(F.col(source).alias("_replaced")).distinct()
+    stored = stored.join(sources, F.col(source).eqNullSafe(F.col("_replaced")), "left_anti")
     merged = materialize(stored.select(*rows.columns).unionByName(rows))
     store.replace_partitions(merged, layer, name, partition_by)
     return merged.count()

@@ -40,37 +40,30 @@ REFRESH_COLUMNS = ["booking_fact_sk", "booking_id", "date_sk", "account_sk", "bo
 FULL_FILE = {"bookings": "bookings/bookings_full.csv", "accounts": "accounts/accounts_full.csv"}
 
 
-def landing_files(df: DataFrame) -> list[str]:
-    """Landing files of an extract table, oldest extract first (a handful of names)."""
-    rows = (df.groupBy("_source_file").agg(F.min("_extracted_at").alias("first"))
-            .orderBy(F.col("first").asc_nulls_first(), F.col("_source_file").asc_nulls_first())
-            .collect())
-    return [r[0] for r in rows]
-
-
 # --- Bookings: current state ------------------------------------------------------------
 
 def upsert_bookings(store: TableStore, extract: DataFrame) -> int:
-    """Merge one cleaned bookings extract into the current-state table.
+    """Merge cleaned bookings, of one landing file or of many, into the current-state table.
 
-    Rows without a booking id go to the quarantine table, replacing that
-    extract's earlier quarantine rows so a replay does not duplicate them.
+    Rows without a booking id go to the quarantine table, replacing the earlier
+    quarantine rows of their landing files so a replay does not duplicate them.
     """
     quarantine = (extract.where(F.col("booking_id").isNull())
                   .withColumn("reason", F.lit("missing booking_id")))
-    replace_partitions_with(store, "quarantine", "bookings", quarantine, ["_source_file"],
-                            replaces=F.lit(True))
+    store.replace_partitions(quarantine, "quarantine", "bookings", ["_source_file"])
     valid = extract.where(F.col("booking_id").isNotNull()).select(*BOOKINGS_CURRENT_COLUMNS)
     return merge_latest(store, "silver", "bookings_current", valid, "booking_id", BOOKING_IMAGE_ORDER)
 
 
 def bookings_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Apply each bookings landing file in turn to a current-state table; return the table."""
+    """Merge all bookings landing files into a current-state table; return the table.
+
+    The latest image of a booking wins whatever file it came in, so the waiting
+    files are merged together.
+    """
     m = Shipping(spark, root)
     store = TableStore(new_run_dir(spark, "bookings-upsert"))
-    raw = m.raw("bookings")
-    for f in landing_files(raw):
-        upsert_bookings(store, m.clean("bookings", raw.where(F.col("_source_file").eqNullSafe(f))))
+    upsert_bookings(store, m.silver("bookings"))
     return store.read(spark, "silver", "bookings_current").select(*BOOKINGS_CURRENT_COLUMNS)
 
 
@@ -159,12 +152,8 @@ def refresh_booking_fact(store: TableStore, batch_fact: DataFrame) -> int:
     Stored rows that came from the batch's own landing files are replaced, so
     re-running a batch leaves the table unchanged.
     """
-    files = [r[0] for r in batch_fact.select("_source_file").distinct().collect()]  # a few names
-    replaced = F.col("_source_file").isin(*[f for f in files if f is not None])
-    if None in files:
-        replaced = replaced | F.col("_source_file").isNull()
     return replace_partitions_with(store, "gold", "fact_bookings", batch_fact,
-                                   ["booking_year", "booking_month"], replaces=replaced)
+                                   ["booking_year", "booking_month"], source="_source_file")
 
 
 def fact_bookings_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +172,7 @@ def fact_bookings_partition_refresh(spark: SparkSession, root: str) -> DataFrame
     return store.read(spark, "gold", "fact_bookings").select(*REFRESH_COLUMNS)
 
 
-__all__ = ["bookings_upsert", "cargo_events_dedup_merge", "current_bookings", "landing_files",
+__all__ = ["bookings_upsert", "cargo_events_dedup_merge", "current_bookings",
            "merge_account_history", "merge_cargo_events", "refresh_booking_fact",
            "scd2_accounts_incremental", "store_account_history", "store_booking_fact",
            "upsert_bookings", "fact_bookings_partition_refresh", "cleaners", "Settings"]

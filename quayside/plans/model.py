@@ -172,6 +172,9 @@ class Shipping:
             "_bronze_month": F.lit(ts.month),
         })
 
+    def bronze_columns(self, entity: str) -> list[str]:
+        return self.bronze(entity).columns
+
     # Silver ---------------------------------------------------------------
     def clean(self, entity: str, source: DataFrame | None = None) -> DataFrame:
         df = source if source is not None else self.raw(entity)

@@ -17,10 +17,10 @@ keeps the mean fitted probability equal to the observed rate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -87,26 +87,37 @@ def delay_rows(model: Shipping) -> DataFrame:
     return b
 
 
-# Candidate L2 strengths; the largest shrinks the model to the observed delay rate.
-DELAY_REGULARISATION = [0.01, 0.1, 1.0, 10.0, 1000.0]
+# Candidate L2 strengths.
+DELAY_REGULARISATION = [0.01, 0.1, 1.0]
 
 
 def fit_delay_model(train: DataFrame, seed: int = 7) -> tuple[PipelineModel, list[str]]:
     """Fit the delay model, choosing the regularisation by validation log loss.
 
-    A fifth of the training rows validates each candidate strength; the chosen
-    one is refitted on all training rows. When the features carry no signal
-    the strongest candidate wins and the model predicts the delayed share.
+    A fifth of the bookings, by a hash of their id, validates each candidate
+    strength; the chosen one is refitted on all training rows. A candidate
+    counts only if it beats the delayed share by two standard errors. If none
+    does, the features carry no signal and the model predicts that share.
     """
     train, numeric = _with_numeric(train, DELAY_NUMERIC)
-    pipe = _categorical_pipeline(DELAY_CATEGORICAL, numeric, "label", DELAY_REGULARISATION[0])
-    lr = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, DELAY_REGULARISATION).build()
-    search = TrainValidationSplit(
-        estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
-        evaluator=MulticlassClassificationEvaluator(metricName="logLoss", labelCol="label"))
-    fitted = search.fit(train.withColumn("label", F.col("is_delayed").cast("double")))
-    return fitted.bestModel, numeric
+    train = train.withColumn("label", F.col("is_delayed").cast("double"))
+    *encoders, regression = _categorical_pipeline(DELAY_CATEGORICAL, numeric, "label", 0.0).getStages()
+    encoding = Pipeline(stages=encoders).fit(train)
+    validates = F.pmod(F.xxhash64("booking_id", F.lit(seed)), F.lit(5)) == 0
+    rows = encoding.transform(train).select("label", "features", validates.alias("validates")).persist()
+    learning, held_out = rows.where("not validates"), rows.where("validates")
+    share = learning.agg(F.avg("label")).first()[0]
+    gain = row_loss(F.lit(share), F.col("label")) - row_loss(_probability(), F.col("label"))
+    chosen, best = {regression.regParam: 1000.0, regression.elasticNetParam: 1.0}, 0.0  # all weights zero
+    for strength in DELAY_REGULARISATION:
+        candidate = {regression.regParam: strength}
+        scored = regression.copy(candidate).fit(learning).transform(held_out)
+        mean, spread, n = scored.agg(F.avg(gain), F.stddev(gain), F.count(gain)).first()
+        if n > 1 and mean > max(best, 2 * spread / math.sqrt(n)):
+            chosen, best = candidate, mean
+    fitted = PipelineModel([*encoding.stages, regression.copy(chosen).fit(rows)])
+    rows.unpersist()
+    return fitted, numeric
 
 
 def score_delay(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -123,10 +134,11 @@ def delay_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return score_delay(fitted, scored).select("booking_id", "delay_probability")
 
 
-def log_loss(scored: DataFrame, prob: str, label: str) -> F.Column:
-    p = F.least(F.greatest(F.col(prob), F.lit(1e-15)), F.lit(1 - 1e-15))
-    y = F.col(label).cast("double")
-    return F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))
+def row_loss(probability: F.Column, label: F.Column) -> F.Column:
+    """Log loss of one prediction."""
+    p = F.least(F.greatest(probability, F.lit(1e-15)), F.lit(1 - 1e-15))
+    y = label.cast("double")
+    return -(y * F.log(p) + (1 - y) * F.log(1 - p))
 
 
 def delay_model_holdout(spark: SparkSession, root: str, seed_bucket: int = 0) -> DataFrame:
@@ -143,8 +155,8 @@ def delay_model_holdout(spark: SparkSession, root: str, seed_bucket: int = 0) ->
     fitted_train = score_delay(fitted, train)
     fit_mean = fitted_train.agg(F.avg("delay_probability")).first()[0]
     return scored.agg(
-        log_loss(scored, "delay_probability", "is_delayed").alias("model_log_loss"),
-        log_loss(scored, "base", "is_delayed").alias("base_log_loss"),
+        F.avg(row_loss(F.col("delay_probability"), F.col("is_delayed"))).alias("model_log_loss"),
+        F.avg(row_loss(F.col("base"), F.col("is_delayed"))).alias("base_log_loss"),
         F.count(F.lit(1)).alias("held_out_rows"),
     ).withColumns({"train_delayed_share": F.lit(share), "train_mean_probability": F.lit(fit_mean)})
 

@@ -44,8 +44,9 @@ def bronze_checks(layers) -> list[tuple[DataFrame, list[Check]]]:
                   metric=count_rows(), passes=above(0)),
         ]
         if entity == "bookings":
+            stored = layers.bronze_columns(entity)
             for col in BRONZE_LINEAGE:
-                found = "present" if col in df.columns else "MISSING"
+                found = "present" if col in stored else "MISSING"
                 checks.append(Check("bronze", entity, f"metadata_col_{col}",
                                     f"lineage column {col} exists", "FATAL", "present", "",
                                     metric=F.max(F.lit(found)),

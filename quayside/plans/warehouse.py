@@ -110,6 +110,9 @@ class Warehouse:
     def bronze(self, entity: str) -> DataFrame:
         return self.store.read(self.spark, "bronze", entity, self.bronze_schema(entity))
 
+    def bronze_columns(self, entity: str) -> list[str]:
+        return self.store.columns(self.spark, "bronze", entity)
+
     def silver(self, entity: str) -> DataFrame:
         return self.store.read(self.spark, "silver", SILVER_TABLES[entity], self.silver_schema(entity))
 
@@ -230,8 +233,9 @@ class Warehouse:
         results = run_checks(self, "all", s.run_id, s.run_timestamp_text,
                              s.calendar_start_year, s.calendar_end_year)
         # One evaluation feeds both the log and the gate: the log is written
-        # first and the gate reads the logged rows of this run back.
-        self.store.append(results, *QUALITY_LOG)
+        # first and the gate reads the logged rows of this run back. A run that
+        # is repeated, as after a restart, replaces its rows. There is one row per check.
+        self.store.append(results.coalesce(1), *QUALITY_LOG, batch=s.run_id)
         logged = self.quality_log().where(F.col("run_id") == s.run_id)
         fatal = q.gate(logged).collect()  # at most one row per configured check
         if fatal and raise_on_fatal:
@@ -241,7 +245,7 @@ class Warehouse:
         return logged
 
     def quality_log(self) -> DataFrame:
-        return self.store.read(self.spark, *QUALITY_LOG).select(*q.RESULT_COLUMNS)
+        return self.store.read(self.spark, *QUALITY_LOG, new_columns=True).select(*q.RESULT_COLUMNS)
 
     def refresh(self, start_at: int = 1) -> DataFrame:
         """Run the six steps in order from ``start_at``, stopping at the first failure."""

@@ -2,8 +2,9 @@
 
 Tables live under a warehouse root as ``<root>/<layer>/<name>`` in a
 configurable format (Parquet by default). Writes replace data and schema so a
-rerun never duplicates rows; only logs append. Row counts of written tables
-are read back from the stored files, which Parquet answers from file footers.
+rerun never duplicates rows. Logs and stream state append batch by batch, and a
+batch that is written again replaces only its own rows. Row counts of written
+tables are read back from the stored files, which Parquet answers from footers.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+#: Names the batch that a row of an appended table came in.
+BATCH = "_batch"
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -28,16 +32,21 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def read(self, spark: SparkSession, layer: str, name: str,
-             schema: StructType | None = None) -> DataFrame:
+             schema: StructType | None = None, new_columns: bool = False) -> DataFrame:
+        """A stored table; with ``new_columns`` later files may have columns that earlier ones lack."""
         reader = spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        if self.fmt == "parquet" and schema is None:
+        if self.fmt == "parquet" and new_columns:
             reader = reader.option("mergeSchema", "true")
         df = reader.load(self.path(layer, name))
         # Partition columns come back last; restore the declared column order.
         return df.select(*schema.fieldNames()) if schema is not None else df
 
+    def columns(self, spark: SparkSession, layer: str, name: str) -> list[str]:
+        """The columns that a table has in storage, whatever its readers expect."""
+        return spark.read.format(self.fmt).load(self.path(layer, name)).columns
+
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
         try:
             spark.read.format(self.fmt).load(self.path(layer, name)).schema
@@ -60,9 +69,13 @@ class TableStore:
         writer.save(self.path(layer, name))
         return self.count(df.sparkSession, layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Append rows to a history table, allowing new columns."""
-        df.coalesce(1).write.mode("append").format(self.fmt).save(self.path(layer, name))
+    def append(self, df: DataFrame, layer: str, name: str, batch: int | str) -> None:
+        """Add a batch of rows to a table, allowing new columns; the same batch again replaces its rows.
+
+        A stop while writing can only affect the batch itself, so repeating it is always safe.
+        """
+        (df.withColumn(BATCH, F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .format(self.fmt).partitionBy(BATCH).save(self.path(layer, name)))
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_by: Sequence[str]) -> None:

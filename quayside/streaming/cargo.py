@@ -8,10 +8,11 @@ from its last committed micro-batch.
 * ``ingest_bronze_stream``: append-only Bronze table through the exactly-once
   file sink.
 * ``port_delay_windows``, ``shipment_latest_status`` and ``delay_alerts``
-  keep keyed state tables updated in ``foreachBatch`` with idempotent
-  merges (earliest image, latest image, logical or), so a micro-batch that
-  is replayed after a failure changes nothing, and the results do not depend
-  on how rows were split into micro-batches.
+  reduce each micro-batch by key in ``foreachBatch`` and write it to a
+  partition of its own, so its cost does not grow with what is stored. Readers
+  reduce all partitions once more (earliest image, latest image, logical or).
+  A micro-batch that is replayed after a failure replaces its own partition,
+  and the results do not depend on how rows were split into micro-batches.
 """
 
 from __future__ import annotations
@@ -20,16 +21,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.cleaning import utc_text_to_timestamp
 from quayside.functions.keys import content_hash
-from quayside.operators.joins import materialize
-from quayside.operators.merge import merge_latest, merge_reduce
+from quayside.operators.merge import earliest_per_key
 from quayside.plans import cleaners
 from quayside.session import new_run_dir
 from quayside.sources.landing import Landing
 from quayside.sources.schemas import SCHEMAS
-from quayside.sources.sinks import TableStore
+from quayside.sources.sinks import BATCH, TableStore
 
 BRONZE_COLUMNS = [*SCHEMAS["cargo_events"].fieldNames(), "_source_object", "_source_path",
                   "_bronze_ingested_at"]
@@ -76,6 +77,14 @@ def _run(stream_writer) -> None:
     query.awaitTermination()
 
 
+def _written(spark: SparkSession, folders: StreamFolders, layer: str, name: str, columns: str) -> DataFrame:
+    """What all micro-batches wrote to a table; no rows before the first one."""
+    schema = StructType.fromDDL(columns)
+    if not folders.store.exists(spark, layer, name):
+        return spark.createDataFrame([], schema)
+    return folders.store.read(spark, layer, name, schema)
+
+
 # --- Bronze ingest ----------------------------------------------------------------------
 
 def ingest_bronze_stream(spark: SparkSession, landing: Landing, folders: StreamFolders) -> DataFrame:
@@ -105,13 +114,13 @@ def cargo_events_stream_bronze(spark: SparkSession, root: str) -> DataFrame:
 # --- Hourly delay windows per port ----------------------------------------------------------
 
 FIRST_IMAGE_COLUMNS = ["event_id", "port_id", "event_timestamp", "delay_hours", "_extracted_at"]
+FIRST_IMAGES = "event_id string, port_id string, event_timestamp timestamp, delay_hours int, _extracted_at string"
 
 
 def _first_images(folders: StreamFolders):
     def update(batch: DataFrame, batch_id: int) -> None:
         clean = cleaners.clean_cargo_events(batch).select(*FIRST_IMAGE_COLUMNS)
-        merge_latest(folders.store, "state", "first_images", clean, "event_id", ["_extracted_at"],
-                     earliest=True)
+        folders.store.append(earliest_per_key(clean, "event_id", ["_extracted_at"]), "state", "first_images", batch_id)
     return update
 
 
@@ -133,8 +142,8 @@ def port_delay_windows(spark: SparkSession, landing: Landing, folders: StreamFol
     """Run the stream to the end of the available files; return the hourly port statistics."""
     _run(event_stream(spark, landing).writeStream.foreachBatch(_first_images(folders))
          .option("checkpointLocation", folders.checkpoint("first_images")))
-    state = folders.store.read(spark, "state", "first_images").select(*FIRST_IMAGE_COLUMNS)
-    return delay_windows_of(state)
+    images = _written(spark, folders, "state", "first_images", FIRST_IMAGES)
+    return delay_windows_of(earliest_per_key(images, "event_id", ["_extracted_at"]))
 
 
 def port_delay_windows_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +153,8 @@ def port_delay_windows_stream(spark: SparkSession, root: str) -> DataFrame:
 # --- Latest status per booking --------------------------------------------------------------
 
 STATUS_VALUES = ["event_type", "event_timestamp", "port_id", "_extracted_at"]
+EVENT_IMAGES = ("booking_id string, event_id string, event_type string, event_timestamp timestamp, port_id string, "
+                "_extracted_at string, any_delay boolean")
 
 
 def _reduce_event_images(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -161,8 +172,7 @@ def _event_images(folders: StreamFolders):
                  .where(F.col("booking_id").isNotNull() & F.col("event_timestamp").isNotNull())
                  .select("booking_id", "event_id", *STATUS_VALUES,
                          F.coalesce(F.col("delay_hours") > 0, F.lit(False)).alias("any_delay")))
-        merge_reduce(folders.store, "state", "event_images", clean, ["booking_id", "event_id"],
-                     _reduce_event_images)
+        folders.store.append(_reduce_event_images(clean, ["booking_id", "event_id"]), "state", "event_images", batch_id)
     return update
 
 
@@ -182,8 +192,8 @@ def latest_status_of(images: DataFrame) -> DataFrame:
 def shipment_latest_status(spark: SparkSession, landing: Landing, folders: StreamFolders) -> DataFrame:
     _run(event_stream(spark, landing).writeStream.foreachBatch(_event_images(folders))
          .option("checkpointLocation", folders.checkpoint("event_images")))
-    images = folders.store.read(spark, "state", "event_images")
-    return latest_status_of(images)
+    images = _written(spark, folders, "state", "event_images", EVENT_IMAGES)
+    return latest_status_of(_reduce_event_images(images, ["booking_id", "event_id"]))
 
 
 def shipment_latest_status_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -192,27 +202,20 @@ def shipment_latest_status_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Delay alerts -----------------------------------------------------------------------------
 
-ALERT_COLUMNS = ["event_id", "booking_id", "port_id", "event_type", "event_timestamp",
-                 "delay_hours", "alerted_at"]
+ALERTS = ("event_id string, booking_id string, port_id string, event_type string, event_timestamp timestamp, "
+          "delay_hours int, alerted_at timestamp")
+ALERT_COLUMNS = [column.split()[0] for column in ALERTS.split(", ")]
 
 
 def _alerts(folders: StreamFolders, threshold: int):
-    from quayside.operators.merge import earliest_per_key
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         clean = cleaners.clean_cargo_events(batch).where(F.col("delay_hours") >= threshold)
-        first = earliest_per_key(
-            clean.select("event_id", "booking_id", "port_id", "event_type", "event_timestamp",
-                         "delay_hours", "_extracted_at"), "event_id", ["_extracted_at"])
+        first = earliest_per_key(clean.select(*ALERT_COLUMNS[:-1], "_extracted_at"), "event_id", ["_extracted_at"])
         alerts = first.select(*ALERT_COLUMNS[:-1], utc_text_to_timestamp("_extracted_at").alias("alerted_at"))
-        store = folders.store
-        if store.exists(spark, "alerts", "delay_alerts"):
-            sent = store.read(spark, "alerts", "delay_alerts").select("event_id")
-            alerts = alerts.join(sent, "event_id", "left_anti")
-        alerts = materialize(alerts)
-        if not alerts.isEmpty():
-            store.append(alerts, "alerts", "delay_alerts")
+        # A replayed micro-batch must not take its own first alerts for earlier ones.
+        sent = _written(batch.sparkSession, folders, "alerts", "delay_alerts", f"event_id string, {BATCH} long")
+        alerts = alerts.join(sent.where(F.col(BATCH) < batch_id), "event_id", "left_anti")
+        folders.store.append(alerts.select(*ALERT_COLUMNS), "alerts", "delay_alerts", batch_id)
     return update
 
 
@@ -220,11 +223,7 @@ def delay_alerts(spark: SparkSession, landing: Landing, folders: StreamFolders,
                  threshold: int = ALERT_DELAY_HOURS) -> DataFrame:
     _run(event_stream(spark, landing).writeStream.foreachBatch(_alerts(folders, threshold))
          .option("checkpointLocation", folders.checkpoint("alerts")))
-    if not folders.store.exists(spark, "alerts", "delay_alerts"):
-        return spark.createDataFrame([], "event_id string, booking_id string, port_id string, "
-                                         "event_type string, event_timestamp timestamp, "
-                                         "delay_hours int, alerted_at timestamp")
-    return folders.store.read(spark, "alerts", "delay_alerts").select(*ALERT_COLUMNS)
+    return _written(spark, folders, "alerts", "delay_alerts", ALERTS)
 
 
 def delay_alerts_stream(spark: SparkSession, root: str) -> DataFrame:

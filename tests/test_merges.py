@@ -20,7 +20,7 @@ def rows(df):
 def test_upsert_is_idempotent_and_order_free(spark, data_dir):
     m = Shipping(spark, f"{data_dir}/odd")
     raw = m.raw("bookings")
-    files = merges.landing_files(raw)
+    files = [r[0] for r in raw.select("_source_file").distinct().orderBy("_source_file").collect()]
     extracts = [m.clean("bookings", raw.where(F.col("_source_file").eqNullSafe(f))) for f in files]
     forward, backward = (TableStore(new_run_dir(spark, "t-upsert")) for _ in range(2))
     for e in extracts:

@@ -8,7 +8,7 @@ from quayside.plans import models
 def test_delay_model_is_calibrated_and_no_worse_than_base_rate(spark, data_dir):
     r = models.delay_model_holdout(spark, f"{data_dir}/sf0.01").first()
     assert abs(r.train_mean_probability - r.train_delayed_share) <= 0.01
-    assert r.model_log_loss <= r.base_log_loss + 1e-3
+    assert r.model_log_loss <= r.base_log_loss + 1e-9  # rounding only
 
 
 def test_delay_scores_are_probabilities_and_repeatable(spark, data_dir):

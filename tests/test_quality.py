@@ -66,7 +66,23 @@ def test_suite_logs_before_gating_and_trend_counts_runs(spark, data_dir):
     with pytest.raises(q.QualityGateError):
         w.quality_suite()  # the test data plants duplicate booking rows
     assert w.quality_log().count() == 42
+    again = w.quality_suite(raise_on_fatal=False)  # the same run, as after a restart
+    assert again.count() == w.quality_log().count() == 42
     w.settings = Settings()
     w.quality_suite(raise_on_fatal=False)
     trend = w.quality_log().transform(q.trend).collect()
     assert [r.total_checks for r in trend] == [42, 42]
+
+
+def test_missing_lineage_column_of_stored_table_is_reported(spark, data_dir):
+    w = wh.Warehouse.create(spark, f"{data_dir}/odd")
+    w.store.overwrite(w.model.bronze("bookings").drop("_source_path"), "bronze", "bookings")
+
+    class Layers(Shipping):
+        def bronze_columns(self, entity):
+            return w.bronze_columns(entity)
+
+    found = run_checks(Layers(spark, f"{data_dir}/odd"), "bronze", "run-1", "2025-01-01T00:00:00Z")
+    lineage = {r.check_name: (r.status, r.actual_value) for r in found.where("check_name like 'metadata_col%'").collect()}
+    assert lineage.pop("metadata_col__source_path") == ("FATAL", "MISSING")
+    assert set(lineage.values()) == {("PASS", "present")} and len(lineage) == 2

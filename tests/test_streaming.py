@@ -58,6 +58,28 @@ def test_latest_status_matches_batch_definition(spark, data_dir):
     assert rows(got) == rows(exp)
 
 
+def test_results_do_not_depend_on_files_stops_or_replays(spark, data_dir):
+    events = Landing(f"{data_dir}/odd").read(spark, "cargo_events")
+    third = F.pmod(F.xxhash64("event_id", "_extracted_at"), F.lit(3))
+    folder = new_run_dir(spark, "t-files")
+    folders = cargo.StreamFolders(new_run_dir(spark, "t-parts"))
+    jobs = [cargo.port_delay_windows, cargo.shipment_latest_status, cargo.delay_alerts]
+    for i in range(3):  # each file arrives after the jobs have stopped
+        events.where(third == i).coalesce(1).write.mode("append").parquet(f"{folder}/cargo_events.parquet")
+        got = [job(spark, Landing(folder), folders) for job in jobs]
+    whole = [job(spark, Landing(f"{data_dir}/odd"), cargo.StreamFolders(new_run_dir(spark, "t-whole"))) for job in jobs]
+    assert [rows(g) for g in got[:2]] == [rows(w) for w in whole[:2]]
+    ids = [r.event_id for r in got[2].collect()]
+    assert sorted(ids, key=str) == sorted((r.event_id for r in whole[2].collect()), key=str)
+    last = events.where(third == 2)
+    before = [rows(g) for g in got]
+    cargo._first_images(folders)(last, 2)
+    cargo._event_images(folders)(last, 2)
+    cargo._alerts(folders, cargo.ALERT_DELAY_HOURS)(last, 2)
+    spark.catalog.clearCache()
+    assert [rows(job(spark, Landing(folder), folders)) for job in jobs] == before
+
+
 def test_delay_windows_count_first_images_only(spark, data_dir):
     root = f"{data_dir}/odd"
     got = cargo.port_delay_windows(spark, Landing(root),
