@@ -27,8 +27,10 @@ STEP, STEPS, PASSAGE = 32, 3, 64
 TOGETHER, EXTRA = 200, 48
 #: Shorter benchmark texts are too common to tell a leak.
 SHORTEST = 8
-#: Words in a larger share of passages carry no weight.
-COMMON = 0.05
+#: A leak has at least this share of the benchmark passage's words among the rarest ones that it is searched by.
+TELLING = 0.25
+#: How much more than the whole corpus the benchmark's passages shape the latent space, which so holds them nearly whole.
+OWN = 1e4
 #: Candidates: least cosine, and least share of the benchmark passage's weight that the window has.
 NEAR, COVERED = 0.3, 0.6
 
@@ -89,8 +91,26 @@ def _spread(terms: _Terms, weighted: np.ndarray, w: Words) -> np.ndarray:
     return _sums(passages, unit[order], term[order], len(weighted))
 
 
-def _latent(docs: DataFrame, items: Words, dimensions: int) -> tuple[_Terms, np.ndarray]:
-    """The vocabulary of the items, and for each word its weight times its place in the latent space."""
+def _telling(items: Words, vocabulary: np.ndarray, weight: np.ndarray, alike: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each item how often it has each word, its rarest words only, and the least product of a leak with it.
+
+    A leak may lack any of an item's words, but no more than ``alike`` allows. Of
+    so many words and a few more, it has these few at least, if only the most
+    frequent ones. So the other words aren't needed to find it.
+    """
+    own, least = np.zeros((len(items.first) - 1, len(vocabulary)), np.float32), []
+    for row, a, b in zip(own, items.first[:-1], items.first[1:], strict=True):
+        term = np.searchsorted(vocabulary, items.hashes[a:b])
+        few = max(1, int(TELLING * (b - a)))
+        term = term[np.argsort(-weight[term], kind="stable")][:int((1 - alike) * (b - a) + 1e-9) + few]
+        np.add.at(row, term, 1)
+        least.append((weight[term[-few:]]**2).sum())
+    return own, np.array(least)
+
+
+def _latent(docs: DataFrame, items: Words, dimensions: int, alike: float) -> tuple[_Terms, np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary of the items, for each word its weight times its place in the latent space, the items' places there,
+    and the least product of a leak with each item."""
     vocabulary = np.unique(items.hashes)
     terms = _Terms(vocabulary)
 
@@ -108,8 +128,10 @@ def _latent(docs: DataFrame, items: Words, dimensions: int) -> tuple[_Terms, np.
 
     counts, passages = summed(docs.select("text"), frequencies)
     total = max(int(passages[0]), 1)
-    weight = np.log((total + 1) / (counts + 0.5)).astype(np.float32)
-    weight[counts > COMMON * total] = 0
+    # Words that stand everywhere weigh little, but never nothing: a widespread leak makes all its words frequent.
+    weight = np.log1p(total / (counts + 0.5)).astype(np.float32)
+    own, least = _telling(items, vocabulary, weight, alike)
+    weight[~own.any(0)] = 0
     mixed = np.random.default_rng(0).standard_normal((len(vocabulary), dimensions)).astype(np.float32)
     weighted = mixed * weight[:, None]
 
@@ -121,15 +143,15 @@ def _latent(docs: DataFrame, items: Words, dimensions: int) -> tuple[_Terms, np.
         return [out.ravel()]
 
     product = summed(docs.select("text"), part_of_product)[0].reshape(-1, dimensions).astype(float)
-    # The benchmark's own passages weigh as much as the corpus, so that the space can tell them apart.
-    product += total * _spread(terms, weighted, items)
+    product += OWN * total * own.T.astype(float) @ (own @ weighted)
     product *= weight[:, None]
     # A low-rank form of the passages' products with one another, from their product with the random matrix.
     small = mixed.T.astype(float) @ product
     values, vectors = np.linalg.eigh((small + small.T) / 2)
     good = values > values.max() * 1e-9
     axes, size, _ = np.linalg.svd(product @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
-    return terms, (axes[:, size > size.max() * 1e-7] * weight[:, None]).astype(np.float32)
+    places = (axes[:, size > size.max() * 1e-7] * weight[:, None]).astype(np.float32)
+    return terms, places, own @ places, least
 
 
 def _passages(benchmark: DataFrame) -> list[tuple[object, list[int], str]]:
@@ -147,9 +169,7 @@ def _passages(benchmark: DataFrame) -> list[tuple[object, list[int], str]]:
 
 def _search(docs: DataFrame, items: list, alike: float, item_type: str) -> DataFrame:
     own = words(pa.array([text for _, _, text in items]))
-    terms, places = _latent(docs, own, len(items) + EXTRA)
-    at, term = terms.find(own)
-    queries = _sums(places, term, np.searchsorted(own.first, at, "right") - 1, len(items))
+    terms, places, queries, _ = _latent(docs, own, len(items) + EXTRA, alike)
     norms = np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
     weighty = places.any(1)
 

@@ -70,3 +70,19 @@ def test_edited_passages_and_odd_rows(spark, monkeypatch):
     assert sorted(set(got)) == [*((1000 + i, i) for i in range(5)), (2002, 1)]
     assert got.count((2002, 1)) == 2
     assert leaks(df, bench.limit(0)).count() == 0 and leaks(df.limit(0), bench).count() == 0
+
+
+def _some(rng, n):
+    """Made up for the tests: words of which a few are frequent and most are rare."""
+    return [f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(n)]
+
+
+def test_a_passage_that_a_third_of_the_documents_share(spark):
+    rng = random.Random(6)
+    item = _some(rng, 36)
+    copied = " ".join([*_some(rng, 120), *item, *_some(rng, 94)])
+    docs = [(i, copied if i % 3 == 0 else " ".join(_some(rng, 250))) for i in range(300)]
+    docs.append((300, " ".join([*_some(rng, 50), *item, *_some(rng, 50)])))
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(_some(rng, 36)))], "item_id long, text string")
+    got = leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 1) for i in range(0, 301, 3)]
