@@ -4,9 +4,10 @@ Texts are seen as passages weighted by term frequency and rarity, over the words
 that the benchmark uses. A randomised singular value decomposition over all
 passages of the corpus and the benchmark gives a small latent space; it is built
 from one sum over the corpus, which every task adds its part to. Windows of the
-documents that lie near a benchmark passage there are candidates. They count as
-leaks when most of the passage's words stand in them in the same order, the
-words at its end, where answers are, among them.
+documents that may hold enough of a benchmark passage by their places there are
+candidates. They count as leaks when most of the passage's words stand in them in
+the same order, the words at its end, where answers are, among them. Which words
+were replaced doesn't matter; if the rare ones were, the others must stand close.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ SHORTEST = 8
 TELLING = 0.25
 #: How much more than the whole corpus the benchmark's passages shape the latent space, which so holds them nearly whole.
 OWN = 1e4
-#: Candidates: least cosine, and least share of the benchmark passage's weight that the window has.
-NEAR, COVERED = 0.3, 0.6
+#: With this share of the weight of its rarest words, a passage may have any words between its own. Otherwise they must
+#: stand in a stretch of at most so many times its length, since frequent words alone are found in order by chance.
+COVERED, STRETCH = 0.6, 1.5
+#: What the latent space may take from a product, as a share of it.
+LOST = 0.02
 
 
 def common_words(a: list, b: list) -> int:
@@ -47,6 +51,12 @@ def common_words(a: list, b: list) -> int:
     return len(a) - rest.bit_count()
 
 
+def _together(wanted: list, here: list, alike: float) -> bool:
+    """Whether a stretch not much longer than ``wanted`` has that share of its words in order."""
+    size = int(STRETCH * len(wanted))
+    return any(common_words(wanted, here[i:i + size]) >= alike * len(wanted) - 1e-9 for i in range(max(len(here) - size, 0) + 1))
+
+
 class _Terms:
     """Finds the words of a vocabulary, given by sorted hashes, in texts."""
 
@@ -169,7 +179,8 @@ def _passages(benchmark: DataFrame) -> list[tuple[object, list[int], str]]:
 
 def _search(docs: DataFrame, items: list, alike: float, item_type: str) -> DataFrame:
     own = words(pa.array([text for _, _, text in items]))
-    terms, places, queries, _ = _latent(docs, own, len(items) + EXTRA, alike)
+    terms, places, queries, least = _latent(docs, own, len(items) + EXTRA, alike)
+    least = (1 - LOST) * least
     norms = np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
     weighty = places.any(1)
 
@@ -182,9 +193,9 @@ def _search(docs: DataFrame, items: list, alike: float, item_type: str) -> DataF
         # A window may run on into the next text of the batch; its words are cut at the text's end below.
         window = reduce(np.add, (steps[j:j + first[-1]] for j in range(STEPS)))
         length = np.linalg.norm(window, axis=1)
-        full = np.flatnonzero(length >= COVERED * norms.min())
+        full = np.flatnonzero(length >= (least / norms).min())
         product = window[full] @ queries.T
-        near = (product >= COVERED * norms**2) & (product >= NEAR * norms * length[full, None])
+        near, covered = product >= least, product >= COVERED * norms**2
         found: dict = {}
         for i, j in zip(*np.nonzero(near), strict=True):
             text = int(np.searchsorted(first, full[i], "right")) - 1
@@ -193,7 +204,8 @@ def _search(docs: DataFrame, items: list, alike: float, item_type: str) -> DataF
             item, wanted, _ = items[j]
             share = common_words(wanted, here) / len(wanted)
             end = wanted[-max(4, len(wanted) // 4):]
-            if share >= alike and 2 * common_words(end, here) >= len(end):
+            if (share >= alike and 2 * common_words(end, here) >= len(end)
+                    and (covered[i, j] or _together(wanted, here, alike))):
                 found[text, item] = max(found.get((text, item), (0.0, 0)), (share, -int(start - w.first[text])))
         return found
 

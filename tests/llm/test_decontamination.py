@@ -86,3 +86,19 @@ def test_a_passage_that_a_third_of_the_documents_share(spark):
     bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(_some(rng, 36)))], "item_id long, text string")
     got = leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 1) for i in range(0, 301, 3)]
+
+
+@pytest.mark.parametrize("share", [0.25, 0.3])
+def test_passages_whose_rarest_words_are_replaced(spark, share):
+    rng = random.Random(7)
+    # Made up for the test: every passage is a mix of a few frequent words and many of its own.
+    docs = [[f"w{int(rng.paretovariate(0.9)) % 5000}" for _ in range(250)] for _ in range(300)]
+    items = [[f"w{int(rng.paretovariate(0.3)) % 5000}" for _ in range(20 + i)] for i in range(40)]
+    for i, item in enumerate(items):
+        rare = sorted(range(len(item)), key=lambda j: -int(item[j][1:]))[:int(share * len(item) + 1e-9)]
+        # The last words tell the answer, of which half must stay.
+        rare = [j for j in rare if j < len(item) * 3 // 4 or j % 2]
+        docs.append([*docs[i][:101], *(f"new{j}" if j in rare else w for j, w in enumerate(item)), *docs[i][101:]])
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks(df, bench).collect()} == {(300 + i, i) for i in range(40)}
