@@ -27,9 +27,9 @@ from quayside.llm.words import slices, words
 
 #: Bytes of text in a block, on average.
 BLOCK = 12 << 20
-#: The attention weights are fitted on at most this many documents; its distributions come from all.
+#: The attention weights are fitted on at most this many documents; its distributions come from all texts as a whole.
 FITTED_ON = 1500
-#: To fit them, every text gives a stretch of so many characters for each so many that it has.
+#: To fit them, each of those gives a stretch of so many characters for each so many that it has.
 STRETCH, EVERY = 600, 12_000
 _SPACE = re.compile(r"[\t-\r]")
 
@@ -43,24 +43,24 @@ def _tokens(encoder, text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(text: str | None) -> list[str]:
-    """Parts of a text, spread evenly over it, without the words that their ends cut."""
+    """Parts of a text, spread evenly over it, without the words that their ends cut if there are others."""
     text = text or ""
     if len(text) <= STRETCH:
         return [text]
     n = -(-len(text) // EVERY)
     starts = np.linspace(0, len(text) - STRETCH, n + 2).astype(int)[1:-1]
-    return [text[s:s + STRETCH].partition(" ")[2].rpartition(" ")[0] for s in starts]
+    parts = [_SPACE.sub(" ", text[s:s + STRETCH]) for s in starts]
+    return [" ".join(p.split(" ")[1:-1]) or p for p in parts]
 
 
 def _statistics(texts: pa.Array, encoder, model: Attention | None) -> list[np.ndarray]:
-    """Sums over stretches: how often each id occurs, starts and ends a word, or what ``model`` expects of its parts."""
+    """Sums over texts: how often each id occurs, starts and ends a word, or what ``model`` expects of its parts."""
     ids, starts, ends = [], [], []
     for text in texts:
-        for part in _stretches(text.as_py()):
-            own, sizes = _tokens(encoder, part)
-            ids.append(own)
-            starts.append(own[(np.cumsum(sizes) - sizes)[sizes > 0]])
-            ends.append(own[(np.cumsum(sizes) - 1)[sizes > 0]])
+        own, sizes = _tokens(encoder, text.as_py())
+        ids.append(own)
+        starts.append(own[(np.cumsum(sizes) - sizes)[sizes > 0]])
+        ends.append(own[(np.cumsum(sizes) - 1)[sizes > 0]])
     if model:
         return [model.parts(ids).ravel()]
     return [np.bincount(np.concatenate(x or [[]]).astype(np.int64), minlength=encoder.vocabulary) for x in (ids, starts, ends)]
@@ -82,9 +82,15 @@ def fit(docs: DataFrame, tokenizer: str) -> tuple[Attention, np.ndarray, np.ndar
     counts, starts, ends = over_all(None, [(size, np.int64)] * 3)
     model = Attention.new(counts)
     some = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(FITTED_ON)
-    sample = docs.join(F.broadcast(some), "doc_id").select(F.substring("text", 1, 100 * STRETCH).alias("text")).toArrow()
+
+    def cut(batches):
+        for batch in batches:
+            for text in batch["text"]:
+                yield pa.RecordBatch.from_arrays([pa.array(_stretches(text.as_py()), pa.string())], ["text"])
+
+    sample = docs.join(F.broadcast(some), "doc_id").select("text").mapInArrow(cut, "text string").toArrow()
     encoder = subwords(tokenizer)
-    texts = [_tokens(encoder, s)[0] for t in sample["text"].to_pylist() for s in _stretches(t)]
+    texts = [_tokens(encoder, t)[0] for t in sample["text"].to_pylist()]
     if sum(map(len, texts)):
         model.train(texts)
         model.set_parts(over_all(model, [(model.chances.size, np.float32)])[0].reshape(model.chances.shape))

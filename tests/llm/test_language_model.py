@@ -12,7 +12,8 @@ import numpy as np
 
 from quayside.llm import jobs
 from quayside.llm.attention import Attention
-from quayside.llm.language_model import score
+from quayside.llm.language_model import _stretches, fit, score
+from quayside.llm.subwords import subwords
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -62,3 +63,16 @@ def test_odd_rows(spark):
     assert sorted(r.n_tokens for r in got) == [1, 1, 3, 4, 4, 30_001]
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
     assert score(df.limit(0), TOKENIZER).count() == 0
+
+
+def test_learns_from_whole_texts(spark):
+    # Made up for the test: a long text without spaces between its words, and one word far from its start.
+    text = "\t".join(["some", "words"] * 20_000 + ["harbour"] + ["other"] * 5000)
+    _, starts, ends = fit(spark.createDataFrame([(1, text)], "doc_id long, text string"), TOKENIZER)
+    encoder = subwords(TOKENIZER)
+    size, first = encoder.vocabulary, {w: np.frombuffer(encoder.encode_words([w])[0], encoder.type)[0]
+                                       for w in ("some", "words", "harbour", "other")}
+    assert len(set(first.values())) == 4
+    for word, n in (("some", 20_000), ("words", 20_000), ("harbour", 1), ("other", 5000)):
+        assert math.isclose(starts[first[word]], (n + 0.5) / (45_001 + 0.5 * size))
+    assert all(_stretches(t) and all(_stretches(t)) for t in (text, "x" * 5000, "two " + "x" * 5000))
