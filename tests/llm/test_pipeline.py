@@ -28,3 +28,11 @@ def test_odd_rows(spark, medium):
             stage(spark, some, medium).count()
     kept = corpus_pipeline.distinct_documents(spark, docs.where("doc_id is null or text is null or lang = 'en'"), medium)
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 0, 1, 2]
+
+
+def test_leaking_documents_without_a_doc_id_go(spark, medium):
+    passage = spark.read.parquet(f"{medium}/benchmark.parquet").first().text
+    # Made up for the test: a passage in documents with and without a doc_id.
+    rows = [(None, f"some words {passage} and more"), (None, "some other words"), (None, None), (1, passage), (2, "some words")]
+    kept = corpus_pipeline.clean_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), medium).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "some other words"), (2, "some words")]
