@@ -18,6 +18,7 @@ import json
 import re
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,12 +94,24 @@ def fold(stream: str) -> tuple[str, ...]:
     return tuple(stream.split())
 
 
+def _agreed(a: str | list | None, b: str | list | None) -> str | list | None:
+    """What two wrappers say of a text: the same, that different pages share it, or a slot."""
+    if a == b or a is None or b is None:
+        return a if a == b else None
+    a, b = (x if isinstance(x, str) else x[0] for x in (a, b))
+    return a if a == b else None
+
+
 def merge(a: list, b: list) -> list:
-    """Align two wrappers, lists of [token, optional, text]; text is null in a slot."""
+    """Align two wrappers, lists of [token, optional, text].
+
+    The text is null in a slot, and a pair of the text and its page's hash as long
+    as a single page, or copies of it, is all that has it.
+    """
     out = []
     for kind, i, j, k, n in SequenceMatcher(None, [x[0] for x in a], [x[0] for x in b], autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [[x[0], x[1] or y[1], x[2] if x[2] == y[2] else None] for x, y in zip(a[i:j], b[k:n], strict=True)]
+            out += [[x[0], x[1] or y[1], _agreed(x[2], y[2])] for x, y in zip(a[i:j], b[k:n], strict=True)]
         else:
             out += [[x[0], True, x[2]] for x in [*a[i:j], *b[k:n]]]
     return out
@@ -108,10 +121,11 @@ def wrapper(page: str) -> list:
     """The wrapper of a single page."""
     stream, texts = read(page)
     tokens = fold(" " + " ".join(stream)) if stream else ()
+    page_hash = blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).hexdigest()
     out, at, text = [], 0, 0
     for token, n in zip(tokens, _lengths(tokens, tuple(stream)), strict=True):
         own = stream[at:at + n].count("#")
-        out.append([token, False, texts[text] if own == 1 else None])
+        out.append([token, False, [texts[text], page_hash] if own == 1 else None])
         at, text = at + n, text + own
     return out
 
@@ -179,9 +193,9 @@ def roles(own: list) -> list[tuple[bool, ...]]:
         found.append([])
         walk(token, found[-1])
     main = any(inside and not around for texts in found for around, inside in texts)
-    # Without a marked article, texts that all pages share belong to the template.
-    varied = any(text is None for token, _, text in own if "#" in token)
-    return [tuple(not around and (inside if main else text is None or not varied) for around, inside in texts)
+    # Without a marked article, texts that different pages share belong to the template.
+    varied = any(not isinstance(text, str) for token, _, text in own if "#" in token)
+    return [tuple(not around and (inside if main else not isinstance(text, str) or not varied) for around, inside in texts)
             for texts, (_, _, text) in zip(found, own, strict=True)]
 
 
@@ -221,7 +235,7 @@ def infer(pages: DataFrame) -> DataFrame:
         yield rows(found)
 
     def merge_same(a, b):
-        return [[x[0], x[1], x[2] if x[2] == y[2] else None] for x, y in zip(a, b, strict=True)]
+        return [[x[0], x[1], _agreed(x[2], y[2])] for x, y in zip(a, b, strict=True)]
 
     def rows(found):
         return pa.RecordBatch.from_pydict(

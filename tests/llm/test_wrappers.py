@@ -46,6 +46,14 @@ def test_unmarked_articles_and_odd_pages(spark):
     assert main_texts(df.limit(0)).count() == 0
 
 
+def test_hosts_with_one_page_keep_all_its_main_text(spark):
+    # Made up for the test: a host with a single page, and one with copies of a single page.
+    page = "<nav>Home</nav><h1>Title</h1><p>a</p><p>b</p><h2>More</h2><div>alone</div><footer>Site</footer>"
+    rows = [(1, "https://one.example/a", page), (2, "https://two.example/a", page), (3, "https://two.example/b", page)]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [(i, "Title\na\nb\nMore\nalone") for i in (1, 2, 3)]
+
+
 def test_wrappers_have_slots_optional_parts_and_repeated_groups():
     a = wrapper("<div><h1>A</h1><p>same</p><ul><li>1</li><li>2</li></ul></div>")
     b = wrapper("<div><h1>B</h1><p>same</p><hr><ul><li>1</li></ul></div>")
