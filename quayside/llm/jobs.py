@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, embeddings, language_model, near_duplicates, packing, quality, token_files, wrappers
+from quayside.llm import (
+    clusters,
+    decontamination,
+    disclosure,
+    embeddings,
+    language_model,
+    near_duplicates,
+    packing,
+    periodic,
+    quality,
+    token_files,
+    wrappers,
+)
+from quayside.llm.tables import stored
 from quayside.session import new_run_dir
 
 
@@ -70,3 +83,52 @@ def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.main_texts(_table(spark, folder, "pages"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, or words that give it away: counts, all spans, and a digest.
+
+    Spans are ``kind:start:end`` in characters, by start and then by kind.
+    """
+    kinds = [*disclosure.PATTERNS, "term"]
+
+    def placed(kind: str):
+        return F.transform(kind, lambda m: F.struct(
+            m["start"].alias("start"), F.lit(kinds.index(kind)).alias("kind"),
+            F.concat_ws(":", F.lit(kind), m["start"], m["end"]).alias("span")))
+
+    def listed(some: list[str]):
+        spans = F.concat(*map(placed, some))
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: s["span"]), ",")
+
+    found = disclosure.sanitised(_table(spark, folder, "documents"))
+    return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in disclosure.PATTERNS),
+                        F.sha2(listed(kinds[:-1]), 256).alias("base_sha256"), listed(kinds).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings after five rounds, with each cluster's inertia and its centroid's digest."""
+    found = stored(clusters.clustered(_table(spark, folder, "embeddings"), clusters=40, rounds=5, size=64, seed=2), "clusters")
+    # A row for each cluster, so small enough to broadcast.
+    sums = found.groupBy(F.col("cluster").alias("of")).agg(
+        F.sum("distance").alias("cluster_inertia"), F.sha2(F.array_join(F.first("centroid"), ","), 256).alias("centroid_sha256"))
+    total = F.lit(sums.agg(F.sum("cluster_inertia")).first()[0]).cast("long")
+    return found.join(F.broadcast(sums), F.col("cluster") == F.col("of")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", total.alias("inertia"), "centroid_sha256")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Periodic stretches of words in documents: their number, the one with most periods, and digests of all results."""
+    found = periodic.collapsed(docs)
+
+    def more_periods(a, b):
+        by_exponent = b["length"] * a["period"] - a["length"] * b["period"]
+        first = F.when(by_exponent != 0, by_exponent).when(a["start"] != b["start"], a["start"] - b["start"])
+        return F.signum(first.otherwise(a["period"] - b["period"])).cast("int")
+
+    best = F.get(F.array_sort("runs", more_periods), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
