@@ -84,19 +84,31 @@ def key_ranges(dim: DataFrame, key: str, sk: str, payload: Sequence[str] = (),
                     *[F.col(p).alias(f"{prefix}_{p}") for p in payload]))
 
 
+def hot_keys(fact: DataFrame, columns: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """(key_column, key): values that more than ``hot_key_rows`` rows hold in a column, from one pass over the fact.
+
+    There are at most rows / ``hot_key_rows`` of them per column. They are computed at once, so
+    joins that use them don't read the fact again.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).alias("key")) for c in columns])
+    counted = (fact.select(F.inline(pairs)).where(F.col("key").isNotNull())
+               .groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("rows")))
+    return materialize(counted.where(F.col("rows") > hot_key_rows).drop("rows"))
+
+
 def point_in_time_join(fact: DataFrame, ranges: DataFrame, fact_key: str | Column,
                        at: str | Column, out: str, payload: Sequence[str] = (),
                        prefix: str = "_d", small: bool | None = None,
                        hot_key_rows: int = HOT_KEY_ROWS,
                        salt_buckets: int = SALT_BUCKETS,
-                       keys_from: DataFrame | None = None) -> DataFrame:
+                       hot: DataFrame | None = None) -> DataFrame:
     """Left as-of join: add ``out`` = the sk of the version valid at date ``at``.
 
     ``ranges`` comes from ``key_ranges``. The fact keeps its grain: NULL key,
     NULL date or no matching version give NULL. ``payload`` columns of the
-    matching version are added under their own names. Hot keys are counted in
-    ``keys_from``, the fact before any earlier lookup, so that a chain of
-    lookups does not repeat the joins before it.
+    matching version are added under their own names. A chain of lookups should
+    share one ``hot`` (see ``hot_keys``) of the fact before the first of them;
+    without it each lookup counts its own keys, and repeats the joins before it.
     """
     if small is None:
         ranges, small = measured(ranges)
@@ -109,9 +121,10 @@ def point_in_time_join(fact: DataFrame, ranges: DataFrame, fact_key: str | Colum
         return fact.join(F.broadcast(ranges), cond, "left").select(*keep)
     # Shuffle path with salting of hot fact keys.
     salt = f"{prefix}_salt"
-    hot = ((fact if keys_from is None else keys_from).where(fk.isNotNull()).groupBy(fk.alias(k)).count()
-           .where(F.col("count") > hot_key_rows).select(k, F.lit(True).alias(f"{prefix}_hot")))
-    # Hot keys are bounded by rows / hot_key_rows, so this side is small by construction.
+    column = fact_key if isinstance(fact_key, str) else "key"
+    if hot is None:
+        hot = hot_keys(fact.select(fk.alias(column)), [column], hot_key_rows)
+    hot = hot.where(F.col("key_column") == column).select(F.col("key").alias(k), F.lit(True).alias(f"{prefix}_hot"))
     fact_s = (fact.join(F.broadcast(hot), fk == F.col(k), "left")
               .withColumn(salt, F.when(F.col(f"{prefix}_hot") | fk.isNull(), F.pmod(
                   F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)).cast("int"))

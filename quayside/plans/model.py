@@ -25,7 +25,7 @@ from quayside.functions.derive import band, code_lookup, join_non_null
 from quayside.functions.keys import date_key, stable_key
 from quayside.operators.calendar import dim_date
 from quayside.operators.history import scd2
-from quayside.operators.joins import BROADCAST_MAX_ROWS, key_ranges, point_in_time_join
+from quayside.operators.joins import BROADCAST_MAX_ROWS, hot_keys, key_ranges, point_in_time_join
 from quayside.plans import cleaners
 from quayside.sources.landing import Landing
 
@@ -71,8 +71,10 @@ HISTORIES: dict[str, dict] = {
 }
 VERSION_COLUMNS = ["valid_from", "valid_to", "is_current", "row_hash", "version_number"]
 
-# The four point-in-time lookups of the booking fact.
-BOOKING_LOOKUPS = ("account", "vessel", "origin_port", "dest_port")
+# The four point-in-time lookups of the booking fact: key column and history.
+BOOKING_KEYS = {"account": ("account_id", "accounts"), "vessel": ("vessel_id", "vessels"),
+                "origin_port": ("origin_port_id", "ports"), "dest_port": ("destination_port_id", "ports")}
+BOOKING_LOOKUPS = tuple(BOOKING_KEYS)
 
 # Bands and codes of the Gold dimensions and facts.
 REVENUE_BANDS = [(100_000_000, "Enterprise"), (10_000_000, "Large"), (1_000_000, "Mid-Market")]
@@ -271,6 +273,12 @@ def dim_user(users: DataFrame) -> DataFrame:
 
 # Fact builders -------------------------------------------------------------
 
+def _hot(fact: DataFrame, keys: list[tuple[str, str]], bounds: dict[str, bool]) -> DataFrame | None:
+    """Hot values of the key columns whose histories are not proven small; None when all are."""
+    columns = [column for column, entity in keys if not bounds.get(entity)]
+    return hot_keys(fact, columns) if columns else None
+
+
 # Version attributes the in-memory model carries through its as-of lookups.
 BOOKING_PAYLOAD = ["account_tier", "capacity_teu", "origin_region"]
 
@@ -295,11 +303,12 @@ def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
     d = "_booking_day"
     pay = (lambda cols: cols if with_payload else [])
     null_long = F.lit(None).cast("long")
+    hot = _hot(bookings, [BOOKING_KEYS[x] for x in lookups], b)
     f = transit_measures(bookings).withColumn(d, utc_date("booking_date"))
     if "account" in lookups:
         f = point_in_time_join(f, key_ranges(accounts, "account_id", "account_sk",
                                              pay(["account_tier"])),
-                               "account_id", d, "account_sk", small=b.get("accounts"),
+                               "account_id", d, "account_sk", small=b.get("accounts"), hot=hot,
                                payload=pay(["account_tier"]))
     else:
         f = f.withColumns({"account_sk": null_long, **{c: F.lit(None).cast("string")
@@ -307,14 +316,14 @@ def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
     if "vessel" in lookups:
         f = point_in_time_join(f, key_ranges(vessels, "vessel_id", "vessel_sk",
                                              pay(["capacity_teu"])),
-                               "vessel_id", d, "vessel_sk", small=b.get("vessels"),
+                               "vessel_id", d, "vessel_sk", small=b.get("vessels"), hot=hot,
                                payload=pay(["capacity_teu"]))
     else:
         f = f.withColumns({"vessel_sk": null_long, **{c: F.lit(None).cast("int")
                                                       for c in pay(["capacity_teu"])}})
     if "origin_port" in lookups:
         f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk", pay(["region"])),
-                               "origin_port_id", d, "origin_port_sk", small=b.get("ports"),
+                               "origin_port_id", d, "origin_port_sk", small=b.get("ports"), hot=hot,
                                payload=pay(["region"]))
     else:
         f = f.withColumns({"origin_port_sk": null_long, **{c: F.lit(None).cast("string")
@@ -323,7 +332,7 @@ def fact_bookings(bookings: DataFrame, accounts: DataFrame, vessels: DataFrame,
         f = f.withColumnRenamed("region", "origin_region")
     if "dest_port" in lookups:
         f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk"), "destination_port_id",
-                               d, "dest_port_sk", small=b.get("ports"))
+                               d, "dest_port_sk", small=b.get("ports"), hot=hot)
     else:
         f = f.withColumn("dest_port_sk", null_long)
     f = f.withColumns({
@@ -340,10 +349,11 @@ def fact_cargo_events(events: DataFrame, vessels: DataFrame, ports: DataFrame,
                       bounds: dict[str, bool] | None = None) -> DataFrame:
     """One row per cleaned event row with point-in-time vessel and port keys."""
     b = bounds or {}
+    hot = _hot(events, [("vessel_id", "vessels"), ("port_id", "ports")], b)
     f = point_in_time_join(events, key_ranges(vessels, "vessel_id", "vessel_sk"), "vessel_id",
-                           "event_date", "vessel_sk", small=b.get("vessels"))
+                           "event_date", "vessel_sk", small=b.get("vessels"), hot=hot)
     f = point_in_time_join(f, key_ranges(ports, "port_id", "port_sk"), "port_id", "event_date",
-                           "port_sk", small=b.get("ports"))
+                           "port_sk", small=b.get("ports"), hot=hot)
     f = f.withColumns({
         "event_fact_sk": stable_key("event_id"),
         "date_sk": date_key("event_date"),

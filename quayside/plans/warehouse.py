@@ -16,6 +16,7 @@ Layout under the warehouse root::
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ from quayside.plans.quality_checks import run_checks
 from quayside.session import new_run_dir
 from quayside.sources.landing import Landing
 from quayside.sources.schemas import BRONZE_PARTITIONS, ENTITIES, SCHEMAS
-from quayside.sources.sinks import TableStore
+from quayside.sources.sinks import BATCH, TableStore
 
 SILVER_TABLES = {"users": "users", "ports": "ports_all_versions",
                  "vessels": "vessels_all_versions", "accounts": "accounts_all_versions",
@@ -233,10 +234,10 @@ class Warehouse:
         results = run_checks(self, "all", s.run_id, s.run_timestamp_text,
                              s.calendar_start_year, s.calendar_end_year)
         # One evaluation feeds both the log and the gate: the log is written
-        # first and the gate reads the logged rows of this run back. A run that
-        # is repeated, as after a restart, replaces its rows. There is one row per check.
-        self.store.append(results.coalesce(1), *QUALITY_LOG, batch=s.run_id)
-        logged = self.quality_log().where(F.col("run_id") == s.run_id)
+        # first and the gate reads this execution's rows back. There is one row per check.
+        execution = f"check-{uuid.uuid4().hex}"
+        self.store.append(results.coalesce(1), *QUALITY_LOG, batch=execution)
+        logged = self._logged().where(F.col(BATCH) == execution).select(*q.RESULT_COLUMNS)
         fatal = q.gate(logged).collect()  # at most one row per configured check
         if fatal and raise_on_fatal:
             details = "; ".join(f"{r.layer}.{r.table}.{r.check_name} expected {r.expected_value} "
@@ -244,8 +245,12 @@ class Warehouse:
             raise q.QualityGateError(details)
         return logged
 
+    def _logged(self) -> DataFrame:
+        return self.store.read(self.spark, *QUALITY_LOG, new_columns=True)
+
     def quality_log(self) -> DataFrame:
-        return self.store.read(self.spark, *QUALITY_LOG, new_columns=True).select(*q.RESULT_COLUMNS)
+        """The results of every execution of the quality step so far."""
+        return self._logged().select(*q.RESULT_COLUMNS)
 
     def refresh(self, start_at: int = 1) -> DataFrame:
         """Run the six steps in order from ``start_at``, stopping at the first failure."""

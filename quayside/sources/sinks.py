@@ -3,7 +3,9 @@
 Tables live under a warehouse root as ``<root>/<layer>/<name>`` in a
 configurable format (Parquet by default). Writes replace data and schema so a
 rerun never duplicates rows. Logs and stream state append batch by batch, and a
-batch that is written again replaces only its own rows. Row counts of written
+batch that is written again replaces only its own rows. A text column that partitions a table
+stays in its files as it is; the folders are named after a marked copy, since folder
+names can't tell blank text from NULL or ``007`` from 7. Row counts of written
 tables are read back from the stored files, which Parquet answers from footers.
 """
 
@@ -14,11 +16,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 from pyspark.sql.utils import AnalysisException
 
 #: Names the batch that a row of an appended table came in.
 BATCH = "_batch"
+#: Starts the names of the copies of text columns that partition a table.
+COPY = "_by_"
 
 
 @dataclass(frozen=True)
@@ -41,11 +45,11 @@ class TableStore:
             reader = reader.option("mergeSchema", "true")
         df = reader.load(self.path(layer, name))
         # Partition columns come back last; restore the declared column order.
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        return df.select(*(schema.fieldNames() if schema is not None else _own_columns(df)))
 
     def columns(self, spark: SparkSession, layer: str, name: str) -> list[str]:
         """The columns that a table has in storage, whatever its readers expect."""
-        return spark.read.format(self.fmt).load(self.path(layer, name)).columns
+        return _own_columns(spark.read.format(self.fmt).load(self.path(layer, name)))
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
         try:
@@ -65,7 +69,7 @@ class TableStore:
         clustered = cluster_for_write(df, partition_by) if partition_by else df
         writer = clustered.write.mode("overwrite").format(self.fmt)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*_folder_columns(df, partition_by))
         writer.save(self.path(layer, name))
         return self.count(df.sparkSession, layer, name)
 
@@ -86,20 +90,35 @@ class TableStore:
         """
         (cluster_for_write(df, partition_by)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .format(self.fmt).partitionBy(*partition_by).save(self.path(layer, name)))
+         .format(self.fmt).partitionBy(*_folder_columns(df, partition_by)).save(self.path(layer, name)))
+
+    def add(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table with ``partition_by`` as its folders; its files stay as they are."""
+        (cluster_for_write(df, partition_by).write.mode("append").format(self.fmt)
+         .partitionBy(*_folder_columns(df, partition_by)).save(self.path(layer, name)))
 
     def count(self, spark: SparkSession, layer: str, name: str) -> int:
         return self.read(spark, layer, name).count()
 
 
+def _own_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if not c.startswith(COPY)]
+
+
+def _folder_columns(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    return [COPY + c if isinstance(df.schema[c].dataType, StringType) else c for c in partition_by]
+
+
 def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Range-partition rows on the partition columns before a partitioned write.
 
     Each task then writes a contiguous run of partition values (few files per
     folder), while a row hash as the last range key lets one very large
     partition value spread over several tasks. The task count is explicit,
-    so adaptive execution does not fold the write into a single task.
+    so adaptive execution does not fold the write into a single task. Text
+    columns get the marked copies that name the folders.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread)
+    copies = {COPY + c: F.concat(F.lit("="), F.col(c)) for c in partition_by if isinstance(df.schema[c].dataType, StringType)}
+    return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread).withColumns(copies)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 import pytest
 
 from quayside.plans import reports
+from quayside.plans.model import BOOKING_LOOKUPS, Shipping, fact_bookings
 
 JOBS = ["revenue_by_tier_month", "fact_bookings", "fact_cargo_events", "fact_cases",
         "account_360", "lane_transit_performance", "vessel_voyage_sessions", "orphan_references",
@@ -45,3 +48,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("lookups", [("account",), BOOKING_LOOKUPS])
+def test_lookups_in_large_histories_read_the_fact_once(spark, small, lookups):
+    m = Shipping(spark, small)
+    histories = [m.history(e) for e in ("accounts", "vessels", "ports")]
+    build = functools.partial(fact_bookings, m.silver("bookings"), *histories, lookups=lookups)
+    large = build(bounds=dict.fromkeys(("accounts", "vessels", "ports"), False))
+    plan = plan_of(large)
+    assert sum("booking_reference" in line for line in plan.splitlines() if "FileScan" in line) == 1
+    assert sum("destination_port_id" in line for line in plan.splitlines() if "FileScan" in line) == 1
+    known = build(bounds=dict.fromkeys(("accounts", "vessels", "ports"), True))
+    assert sorted(map(str, large.collect())) == sorted(map(str, known.collect()))

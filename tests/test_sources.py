@@ -9,6 +9,7 @@ from quayside.plans.model import Shipping
 from quayside.session import new_run_dir
 from quayside.sources.landing import Landing
 from quayside.sources.schemas import BRONZE_PARTITIONS, ENTITIES, SCHEMAS
+from quayside.sources.sinks import TableStore
 
 
 def rows(df):
@@ -44,3 +45,18 @@ def test_bronze_round_trip_keeps_raw_values(spark, data_dir):
     assert set(BRONZE_PARTITIONS) <= set(ENTITIES)
     again = {r.entity: r.rows_written for r in w.bronze_ingest().collect()}
     assert again == {e: r.rows_written for e, r in report.items()}
+
+
+def test_partition_text_survives(spark):
+    # Made up for the test: text that folder names alone would turn into NULL or a number.
+    values = [None, "", " ", "007", "1e3", "=", "a/b=c", "__HIVE_DEFAULT_PARTITION__", "2024-01-01", "Ä "]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)] * 2, "kind string, n int")
+    store = TableStore(new_run_dir(spark, "t-partitions"))
+    assert store.overwrite(df, "bronze", "t", ["kind"]) == 20
+    back = store.read(spark, "bronze", "t")
+    assert back.columns == ["kind", "n"] == store.columns(spark, "bronze", "t") and rows(back) == rows(df)
+    changed = df.where("n in (0, 1, 3)").selectExpr("kind", "n + 100 n")
+    store.replace_partitions(changed, "bronze", "t", ["kind"])
+    store.add(df.where("n = 1"), "bronze", "t", ["kind"])
+    assert rows(store.read(spark, "bronze", "t", df.schema)) == rows(
+        df.where("n not in (0, 1, 3)").union(changed).union(df.where("n = 1")))
