@@ -5,8 +5,8 @@ window, so Spark combines images map-side: a key holding a third of all rows
 is reduced inside each task before the shuffle and never gathered in one task.
 
 Stored keyed tables are partitioned by a hash bucket of the key. A merge
-rewrites only the buckets a batch touches, from a checkpointed result, so the
-folders being replaced are never read by the job writing them.
+rewrites only the buckets a batch touches. The merged rows are written aside
+first, and a merge begins by finishing one that was stopped half-way.
 """
 
 from __future__ import annotations
@@ -40,6 +40,18 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
+def latest_merged(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: its image with the greatest ``order`` values.
+
+    Images that are still tied count as one, which holds each column's greatest
+    non-NULL value, so repeats and row order change nothing.
+    """
+    values = [c for c in df.columns if c not in (*keys, *order)]
+    images = df.groupBy(*keys, *order).agg(*[F.max(c).alias(c) for c in values])
+    best = F.max_by(F.struct(*order, *values), F.struct(*order)).alias("_best")
+    return images.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+
+
 def earliest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` values (ties by row hash)."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -80,21 +92,20 @@ def merge_reduce(store: TableStore, layer: str, name: str, batch: DataFrame, key
     batch touches are read and rewritten.
     """
     spark = batch.sparkSession
+    store.recover(spark, layer, name)
     keys = list(keys)
     incoming = reduce(batch, keys)
     incoming = incoming.withColumn(
         BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
     if not store.exists(spark, layer, name):
-        return store.overwrite(incoming, layer, name, partition_by=[BUCKET])
+        return store.swap(incoming, layer, name, [BUCKET])
     incoming = materialize(incoming)
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ints
     if not touched:
         return 0
     stored = store.read(spark, layer, name).where(F.col(BUCKET).isin(touched))
     merged = reduce(stored.select(*incoming.columns).unionByName(incoming), keys + [BUCKET])
-    merged = materialize(merged.select(*incoming.columns))
-    store.replace_partitions(merged, layer, name, [BUCKET])
-    return merged.count()
+    return store.swap(merged.select(*incoming.columns), layer, name, [BUCKET])
 
 
 def replace_partitions_with(store: TableStore, layer: str, name: str, rows: DataFrame,
@@ -107,6 +118,7 @@ def replace_partitions_with(store: TableStore, layer: str, name: str, rows: Data
     must be of a kind that has few values in a batch, such as months.
     """
     spark = rows.sparkSession
+    store.recover(spark, layer, name)
     rows = materialize(rows)
     if rows.isEmpty():
         return 0
@@ -117,10 +129,8 @@ def replace_partitions_with(store: TableStore, layer: str, name: str, rows: Data
         e = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         cond = e if cond is None else cond & e
     if not store.exists(spark, layer, name):
-        return store.overwrite(rows, layer, name, partition_by)
+        return store.swap(rows, layer, name, partition_by)
     stored = store.read(spark, layer, name, rows.schema).join(F.broadcast(parts), cond, "left_semi")
     sources = rows.select(F.col(source).alias("_replaced")).distinct()
     stored = stored.join(sources, F.col(source).eqNullSafe(F.col("_replaced")), "left_anti")
-    merged = materialize(stored.select(*rows.columns).unionByName(rows))
-    store.replace_partitions(merged, layer, name, partition_by)
-    return merged.count()
+    return store.swap(stored.select(*rows.columns).unionByName(rows), layer, name, partition_by)

@@ -22,7 +22,7 @@ from quayside.operators.history import merge_scd2
 from quayside.operators.joins import materialize
 from quayside.operators.merge import BUCKET, merge_latest, replace_partitions_with
 from quayside.plans import cleaners
-from quayside.plans.model import FACT_BOOKINGS_COLUMNS, HISTORIES, Settings, Shipping, fact_bookings, history_of
+from quayside.plans.model import FACT_BOOKINGS_COLUMNS, FACT_EVENTS_COLUMNS, HISTORIES, Settings, Shipping, fact_bookings, history_of
 from quayside.session import new_run_dir
 from quayside.sources.sinks import TableStore
 
@@ -111,6 +111,7 @@ def merge_account_history(store: TableStore, batch: DataFrame, buckets: int = 64
     """
     spec = HISTORIES["accounts"]
     spark = batch.sparkSession
+    store.recover(spark, "silver", "dim_accounts")
     history = store.read(spark, "silver", "dim_accounts")
     cols = [c for c in history.columns if c != BUCKET]
     affected, touched = merge_scd2(history.select(*cols), batch, spec["key"], spec["changed_at"],
@@ -122,9 +123,7 @@ def merge_account_history(store: TableStore, batch: DataFrame, buckets: int = 64
         return 0
     untouched = (history.where(F.col(BUCKET).isin(buckets_hit))
                  .join(materialize(touched), "account_id", "left_anti"))
-    merged = materialize(untouched.select(*affected.columns).unionByName(affected))
-    store.replace_partitions(merged, "silver", "dim_accounts", [BUCKET])
-    return merged.count()
+    return store.swap(untouched.select(*affected.columns).unionByName(affected), "silver", "dim_accounts", [BUCKET])
 
 
 def scd2_accounts_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +171,29 @@ def fact_bookings_partition_refresh(spark: SparkSession, root: str) -> DataFrame
     return store.read(spark, "gold", "fact_bookings").select(*REFRESH_COLUMNS)
 
 
+# --- Event fact: partition refresh --------------------------------------------------------
+
+def refresh_event_fact(store: TableStore, batch_fact: DataFrame) -> int:
+    """Add a batch's event fact rows, rewriting only the event dates it touches.
+
+    Rows of one extract run (``_extracted_at``) come in one batch; stored rows
+    of the batch's runs are replaced, so that a batch can be applied again.
+    """
+    return replace_partitions_with(store, "gold", "fact_cargo_events", batch_fact, ["event_date"], source="_extracted_at")
+
+
+def fact_cargo_events_partition_refresh(spark: SparkSession, root: str, cutoff: str = "2024-12-01T00:00:00Z") -> DataFrame:
+    """Store the fact of the events extracted before ``cutoff``, refresh it with the later ones, return it."""
+    m = Shipping(spark, root)
+    store = TableStore(new_run_dir(spark, "event-refresh"))
+    fact = m.fact_cargo_events().select(*FACT_EVENTS_COLUMNS, "_extracted_at")
+    before = F.coalesce(F.col("_extracted_at") < cutoff, F.lit(True))
+    store.overwrite(fact.where(before), "gold", "fact_cargo_events", ["event_date"])
+    refresh_event_fact(store, fact.where(~before))
+    return store.read(spark, "gold", "fact_cargo_events").select(*FACT_EVENTS_COLUMNS)
+
+
 __all__ = ["bookings_upsert", "cargo_events_dedup_merge", "current_bookings",
            "merge_account_history", "merge_cargo_events", "refresh_booking_fact",
            "scd2_accounts_incremental", "store_account_history", "store_booking_fact",
-           "upsert_bookings", "fact_bookings_partition_refresh", "cleaners", "Settings"]
+           "upsert_bookings", "fact_bookings_partition_refresh", "fact_cargo_events_partition_refresh", "refresh_event_fact", "cleaners", "Settings"]

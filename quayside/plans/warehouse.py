@@ -19,7 +19,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,10 @@ HISTORY_TABLES = {"accounts": "dim_accounts", "vessels": "dim_vessels", "ports":
 GOLD_DIMENSIONS = ["dim_account", "dim_vessel", "dim_port", "dim_contract", "dim_user", "dim_date"]
 FACT_PARTITIONS = {"fact_bookings": ["booking_year", "booking_month"],
                    "fact_cargo_events": ["event_date"], "fact_cases": ["status"]}
+# Per fact: its Silver entity, its columns, how it is built, and the histories that it looks keys up in.
+FACTS = {"fact_bookings": ("bookings", FACT_BOOKINGS_COLUMNS, fact_bookings, ("accounts", "vessels", "ports")),
+         "fact_cargo_events": ("cargo_events", FACT_EVENTS_COLUMNS, fact_cargo_events, ("vessels", "ports")),
+         "fact_cases": ("cases", FACT_CASES_COLUMNS, fact_cases, ("accounts",))}
 QUALITY_LOG = ("quality", "dq_results_log")
 STEPS = ["bronze_ingest", "silver_cleaning", "scd2_history_build", "gold_dimensions_build",
          "gold_facts_build", "quality_suite"]
@@ -164,15 +168,17 @@ class Warehouse:
             raise IngestError(report)
         return report
 
+    def cleaned(self, entity: str, bronze: DataFrame) -> DataFrame:
+        """Silver rows of Bronze rows."""
+        return (self.model.clean(entity, bronze)
+                .drop("_bronze_ingested_at", "_source_path", "_bronze_year", "_bronze_month")
+                .withColumn("_silver_cleaned_at", F.lit(self.settings.run_ts).cast("timestamp")))
+
     def silver_cleaning(self) -> DataFrame:
         """Clean every Bronze table into Silver; row counts are kept."""
         rows = []
-        ts = F.lit(self.settings.run_ts).cast("timestamp")
         for entity in ENTITIES:
-            cleaned = (self.model.clean(entity, self.bronze(entity))
-                       .drop("_bronze_ingested_at", "_source_path", "_bronze_year", "_bronze_month")
-                       .withColumn("_silver_cleaned_at", ts))
-            n = self.store.overwrite(cleaned, "silver", SILVER_TABLES[entity],
+            n = self.store.overwrite(self.cleaned(entity, self.bronze(entity)), "silver", SILVER_TABLES[entity],
                                      SILVER_PARTITIONS.get(entity, ()))
             rows.append((SILVER_TABLES[entity], n))
         return self._report(rows, "table_name string, row_count bigint")
@@ -206,25 +212,20 @@ class Warehouse:
             rows.append((name, "DIMENSION", self.store.overwrite(df, "gold", name)))
         return self._report(rows, "table_name string, table_type string, row_count bigint")
 
+    def fact(self, name: str, part: Column | None = None) -> DataFrame:
+        """A fact from its Silver table and the histories; ``part`` selects Silver rows."""
+        entity, columns, build, histories = FACTS[name]
+        silver = self.silver(entity) if part is None else self.silver(entity).where(part)
+        bounds = {e: self.small(e) for e in histories}
+        fact = build(silver, *(self.history(e) for e in histories), bounds).select(*columns, "_source_file")
+        return fact.withColumn("_gold_created_at", F.lit(self.settings.run_ts).cast("timestamp"))
+
     def gold_facts_build(self) -> DataFrame:
         """Build and store the three facts, partitioned for pruning by month, day and status."""
-        ts = F.lit(self.settings.run_ts).cast("timestamp")
-        bounds = self.bounds()
-        facts = {
-            "fact_bookings": fact_bookings(self.silver("bookings"), self.history("accounts"),
-                                           self.history("vessels"), self.history("ports"), bounds)
-            .select(*FACT_BOOKINGS_COLUMNS, "_source_file"),
-            "fact_cargo_events": fact_cargo_events(self.silver("cargo_events"),
-                                                   self.history("vessels"), self.history("ports"),
-                                                   bounds)
-            .select(*FACT_EVENTS_COLUMNS, "_source_file"),
-            "fact_cases": fact_cases(self.silver("cases"), self.history("accounts"), bounds)
-            .select(*FACT_CASES_COLUMNS, "_source_file"),
-        }
+        facts = {name: self.fact(name) for name in FACT_PARTITIONS}
         rows = []
         for name, df in facts.items():
-            n = self.store.overwrite(df.withColumn("_gold_created_at", ts), "gold", name,
-                                     FACT_PARTITIONS[name])
+            n = self.store.overwrite(df, "gold", name, FACT_PARTITIONS[name])
             rows.append((name, "FACT", n))
         return self._report(rows, "table_name string, table_type string, row_count bigint")
 

@@ -26,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quays
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )

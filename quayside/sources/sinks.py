@@ -97,6 +97,39 @@ class TableStore:
         (cluster_for_write(df, partition_by).write.mode("append").format(self.fmt)
          .partitionBy(*_folder_columns(df, partition_by)).save(self.path(layer, name)))
 
+    def swap(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> int:
+        """Replace the partitions in ``df``, or a whole table, by rows that may derive from it; returns their number.
+
+        The rows are written aside before any of the table is touched. When a
+        stop comes in between, ``recover`` finishes the swap, so no row is lost.
+        """
+        spark, aside = df.sparkSession, f"{layer}-{name}"
+        df.write.mode("overwrite").format(self.fmt).save(self.path("swaps", aside))
+        self._mark(spark, aside, list(partition_by), True)
+        return self._finish(spark, layer, name, partition_by)
+
+    def recover(self, spark: SparkSession, layer: str, name: str) -> None:
+        """Finish a swap of a table that a stop interrupted; does nothing when there is none."""
+        marks = f"{layer}-{name}-state"
+        state = self.read(spark, "swaps", marks).first() if self.exists(spark, "swaps", marks) else None
+        if state is not None and state.waiting:
+            self._finish(spark, layer, name, state.partition_by)
+
+    def _finish(self, spark: SparkSession, layer: str, name: str, partition_by: Sequence[str]) -> int:
+        rows = self.read(spark, "swaps", f"{layer}-{name}")
+        if partition_by:
+            self.replace_partitions(rows, layer, name, partition_by)
+        else:
+            self.overwrite(rows, layer, name)
+        count = rows.count()
+        self._mark(spark, f"{layer}-{name}", list(partition_by), False)
+        return count
+
+    def _mark(self, spark: SparkSession, aside: str, partition_by: list[str], waiting: bool) -> None:
+        # A stop here leaves no mark. That is right: the table is then either untouched or complete.
+        state = spark.createDataFrame([(partition_by, waiting)], "partition_by array<string>, waiting boolean")
+        state.coalesce(1).write.mode("overwrite").format(self.fmt).save(self.path("swaps", f"{aside}-state"))
+
     def count(self, spark: SparkSession, layer: str, name: str) -> int:
         return self.read(spark, layer, name).count()
 

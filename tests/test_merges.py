@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators.merge import latest_per_key
+from quayside.operators.merge import latest_per_key, merge_latest
 from quayside.plans import merges
-from quayside.plans.model import FACT_BOOKINGS_COLUMNS, Shipping, fact_bookings
+from quayside.plans.model import FACT_BOOKINGS_COLUMNS, FACT_EVENTS_COLUMNS, Shipping, fact_bookings
 from quayside.session import new_run_dir
 from quayside.sources.sinks import TableStore
 
@@ -85,3 +87,44 @@ def test_fact_refresh_rewrites_only_touched_months(spark, data_dir):
     assert rows(stored) == rows(expected)
     merges.refresh_booking_fact(store, fact_bookings(later_rows, *hist).select(*cols))
     assert rows(store.read(spark, "gold", "fact_bookings").select(*FACT_BOOKINGS_COLUMNS)) == rows(expected)
+
+
+def test_merge_that_is_stopped_while_it_replaces_rows_is_finished_by_the_next(spark):
+    class Stopping(TableStore):
+        def replace_partitions(self, df, layer, name, partition_by):
+            # The old rows of the touched partitions are gone, the new ones not yet there.
+            for (bucket,) in df.select(*partition_by).distinct().collect():
+                shutil.rmtree(f"{self.path(layer, name)}/{partition_by[0]}={bucket}")
+            raise RuntimeError("stopped")
+
+    def images(n, value):
+        return spark.range(n).selectExpr("cast(id as string) k", f"'{value}' v", f"{value} at")
+
+    root = new_run_dir(spark, "t-stopped")
+    store = TableStore(root)
+    merge_latest(store, "silver", "t", images(200, 1), "k", ["at"], buckets=8)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge_latest(Stopping(root), "silver", "t", images(3, 2), "k", ["at"], buckets=8)
+    assert store.read(spark, "silver", "t").count() < 200
+    merge_latest(store, "silver", "t", images(2, 3), "k", ["at"], buckets=8)
+    counts = dict(store.read(spark, "silver", "t").groupBy("v").count().collect())
+    assert counts == {"1": 197, "2": 1, "3": 2}
+
+
+def test_event_fact_refresh_equals_a_full_build(spark, data_dir):
+    m = Shipping(spark, f"{data_dir}/odd")
+    cutoff = "2024-01-01T00:00:00Z"
+    expected = m.fact_cargo_events().select(*FACT_EVENTS_COLUMNS)
+    assert rows(merges.fact_cargo_events_partition_refresh(spark, f"{data_dir}/odd", cutoff)) == rows(expected)
+    # Applied twice, a batch leaves the table as it is, and dates without its rows keep their files.
+    store = TableStore(new_run_dir(spark, "t-events"))
+    fact = m.fact_cargo_events().select(*FACT_EVENTS_COLUMNS, "_extracted_at")
+    batch = fact.where(F.col("_extracted_at") >= cutoff)
+    store.overwrite(fact.where(F.col("_extracted_at") < cutoff), "gold", "fact_cargo_events", ["event_date"])
+    before = _files(store.path("gold", "fact_cargo_events"))
+    for _ in range(2):
+        merges.refresh_event_fact(store, batch)
+    touched = {str(r[0]) if r[0] else "__HIVE" for r in batch.select("event_date").distinct().collect()}
+    kept = {p: t for p, t in before.items() if "event_date=" in p and not any(f"event_date={d}" in p for d in touched)}
+    assert kept and kept.items() <= _files(store.path("gold", "fact_cargo_events")).items()
+    assert rows(store.read(spark, "gold", "fact_cargo_events").select(*FACT_EVENTS_COLUMNS)) == rows(expected)
