@@ -36,6 +36,8 @@ BESIDE = 100
 SURROUNDINGS = 3
 #: Shares of an entity's information from which a word is generalised, and from which it is removed.
 GENERALISED, REMOVED = 0.9, 0.97
+#: Tasks over which copies of one text are dealt.
+PARTS = 16
 
 
 def _digits(value: Column) -> Column:
@@ -162,12 +164,14 @@ def sanitised(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = docs.select("text")
     terms = stored(revealing_terms(texts), "revealing_terms")
-    key = F.sha2("text", 256)
-    held = (texts.select(key.alias("key"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term")
-            .groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosed"))).alias("terms")))
-    # Written, so that Spark knows its size and broadcasts it only when it is small.
-    held = stored(held, "texts_with_revealing_terms").withColumnRenamed("key", "of_text")
-    out = docs.join(held, key == F.col("of_text"), "left").drop("of_text")
+    # Texts that share a hash share their revealing words, which does no harm: only words that a text has are replaced.
+    key = F.xxhash64("text")
+    held = (texts.select(key.alias("of_text"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term")
+            .groupBy("of_text").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosed"))).alias("terms"))
+            .withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    # Copies of a text can be a large share of all rows, so each text's rows are dealt over several tasks.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    out = docs.hint("merge").join(held, (key == F.col("of_text")) & (part == F.col("of_part")), "left").drop("of_text", "of_part")
     text = F.col("text")
     for kind, pattern in PATTERNS.items():
         out = _spans(out, text, pattern, VALID[kind], kind)
