@@ -13,6 +13,8 @@ from its last committed micro-batch.
   reduce all partitions once more (earliest image, latest image, logical or).
   A micro-batch that is replayed after a failure replaces its own partition,
   and the results do not depend on how rows were split into micro-batches.
+* ``maintain_port_delay_windows`` keeps the windows themselves current after
+  every micro-batch, by writing new versions of those that it changes.
 """
 
 from __future__ import annotations
@@ -124,18 +126,26 @@ def _first_images(folders: StreamFolders):
     return update
 
 
-def delay_windows_of(first_images: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Hourly statistics per port over each event's first image, late images dropped."""
+def counted_images(first_images: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """First images that were not late, with their hour (window_start)."""
     ts = F.col("event_timestamp")
     on_time = (ts.isNotNull()
                & (utc_text_to_timestamp("_extracted_at")
                   <= ts + F.expr(f"INTERVAL {late_after_hours} HOURS")))
-    counted = first_images.where(on_time).withColumn("w", F.window("event_timestamp", "1 hour"))
-    return (counted.groupBy("port_id", F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.coalesce(F.col("delay_hours") > 0, F.lit(False))).alias("delay_events"),
-                 F.sum("delay_hours").cast("long").alias("delay_hours")))
+    return first_images.where(on_time).withColumn("window_start", F.window("event_timestamp", "1 hour")["start"])
+
+
+def _delayed():
+    return F.coalesce(F.col("delay_hours") > 0, F.lit(False))
+
+
+def delay_windows_of(first_images: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Hourly statistics per port over each event's first image, late images dropped."""
+    return (counted_images(first_images, late_after_hours).groupBy("port_id", "window_start")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(_delayed()).alias("delay_events"),
+                 F.sum("delay_hours").cast("long").alias("delay_hours"))
+            .select("port_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "events", "delay_events", "delay_hours"))
 
 
 def port_delay_windows(spark: SparkSession, landing: Landing, folders: StreamFolders) -> DataFrame:
@@ -150,6 +160,74 @@ def port_delay_windows_stream(spark: SparkSession, root: str) -> DataFrame:
     return port_delay_windows(spark, Landing(root), StreamFolders(new_run_dir(spark, "delay-windows")))
 
 
+# --- Hourly delay windows per port, current after every micro-batch -----------------------------
+
+WINDOW_SUMS = ["events", "delay_events", "delay_hours", "delays_known"]
+WINDOW_VERSIONS = f"port_id string, window_start timestamp, {', '.join(f'{c} long' for c in WINDOW_SUMS)}, {BATCH} long"
+
+
+def _window_versions(spark: SparkSession, folders: StreamFolders, before: int | None = None) -> DataFrame:
+    """The latest version of every window; with ``before`` as it was before that micro-batch."""
+    rows = _written(spark, folders, "live", "port_delay_windows", WINDOW_VERSIONS)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
+    latest = F.max_by(F.struct(*WINDOW_SUMS), BATCH).alias("latest")
+    return rows.groupBy("port_id", "window_start").agg(latest).select("port_id", "window_start", "latest.*")
+
+
+def _signed_sums(images: DataFrame, sign: int) -> DataFrame:
+    """What images add to their windows, or with a negative sign take back."""
+    values = [F.lit(1), _delayed().cast("long"), F.coalesce("delay_hours", F.lit(0)), F.col("delay_hours").isNotNull().cast("long")]
+    return counted_images(images).select("port_id", "window_start", *(
+        (sign * v).cast("long").alias(c) for v, c in zip(values, WINDOW_SUMS, strict=True)))
+
+
+def _live_windows(folders: StreamFolders):
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = earliest_per_key(cleaners.clean_cargo_events(batch).select(*FIRST_IMAGE_COLUMNS), "event_id", ["_extracted_at"]).persist()
+        # Only earlier micro-batches count, so that one that is replayed comes to the same result.
+        stored = _written(spark, folders, "state", "window_images", f"{FIRST_IMAGES}, {BATCH} long").where(F.col(BATCH) < batch_id)
+        known = earliest_per_key(stored.drop(BATCH).join(new.select("event_id"), "event_id", "left_semi"), "event_id", ["_extracted_at"])
+        now = earliest_per_key(known.unionByName(new), "event_id", ["_extracted_at"])
+        # An event whose first image stays the same takes back just what it adds.
+        change = (_signed_sums(now, 1).union(_signed_sums(known, -1)).groupBy("port_id", "window_start")
+                  .agg(*(F.sum(c).alias(c) for c in WINDOW_SUMS)).where(" or ".join(f"{c} != 0" for c in WINDOW_SUMS)))
+        versions = change.withColumn("touched", F.lit(True)).union(
+            _window_versions(spark, folders, batch_id).withColumn("touched", F.lit(False)))
+        touched = (versions.groupBy("port_id", "window_start")
+                   .agg(*(F.sum(c).alias(c) for c in WINDOW_SUMS), F.max("touched").alias("touched")).where("touched").drop("touched"))
+        folders.store.append(touched, "live", "port_delay_windows", batch_id)
+        folders.store.append(new, "state", "window_images", batch_id)
+        new.unpersist()
+    return update
+
+
+def live_port_delay_windows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The hourly port statistics as of the last finished micro-batch."""
+    hours = F.when(F.col("delays_known") > 0, F.col("delay_hours"))
+    return _window_versions(spark, folders).where("events > 0").select(
+        "port_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "events", "delay_events", hours.alias("delay_hours"))
+
+
+def maintain_port_delay_windows(spark: SparkSession, landing: Landing, folders: StreamFolders) -> DataFrame:
+    """Update the stored windows with every micro-batch of the waiting files; return them.
+
+    A micro-batch writes a new version of the windows that it changes, and of
+    no others. When an image turns up that was extracted before the one an
+    event was counted by, the event moves to the window of the earlier image.
+    """
+    _run(event_stream(spark, landing).writeStream.foreachBatch(_live_windows(folders))
+         .option("checkpointLocation", folders.checkpoint("live_windows")))
+    return live_port_delay_windows(spark, folders)
+
+
+def port_delay_windows_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Keep hourly port delay statistics current through a stream of all cargo events."""
+    return maintain_port_delay_windows(spark, Landing(root), StreamFolders(new_run_dir(spark, "live-windows")))
+
+
 # --- Latest status per booking --------------------------------------------------------------
 
 STATUS_VALUES = ["event_type", "event_timestamp", "port_id", "_extracted_at"]

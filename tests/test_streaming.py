@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.functions.cleaning import utc_text_to_timestamp
 from quayside.operators.merge import earliest_per_key
+from quayside.plans import cleaners
 from quayside.plans.model import Shipping
 from quayside.session import new_run_dir
 from quayside.sources.landing import Landing
@@ -88,3 +90,23 @@ def test_delay_windows_count_first_images_only(spark, data_dir):
     expected = cargo.delay_windows_of(earliest_per_key(e, "event_id", ["_extracted_at"]))
     assert rows(got) == rows(expected)
     assert got.agg(F.sum("events")).first()[0] <= e.select("event_id").distinct().count()
+
+
+def test_live_windows_are_right_after_every_micro_batch(spark, data_dir):
+    raw = Landing(f"{data_dir}/odd").read(spark, "cargo_events")
+    # Later images first, so that events have to move to the windows of earlier ones.
+    late = F.row_number().over(Window.partitionBy("event_id").orderBy(F.desc("_extracted_at")))
+    parts = raw.withColumn("part", F.when(late > 1, 2).otherwise(F.pmod(F.hash("event_id"), F.lit(2))))
+    root = new_run_dir(spark, "t-live")
+    folders = cargo.StreamFolders(f"{root}/out")
+    for part in range(3):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{root}/cargo_events.parquet")
+        got = cargo.maintain_port_delay_windows(spark, Landing(root), folders)
+        images = cleaners.clean_cargo_events(parts.where(F.col("part") <= part)).select(*cargo.FIRST_IMAGE_COLUMNS)
+        expected = cargo.delay_windows_of(earliest_per_key(images, "event_id", ["_extracted_at"]))
+        assert got.columns == expected.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())), part
+    # A replayed micro-batch changes nothing.
+    again = parts.where(F.col("part") == 2).drop("part")
+    cargo._live_windows(folders)(again, 2)
+    assert sorted(map(str, cargo.live_port_delay_windows(spark, folders).collect())) == sorted(map(str, expected.collect()))
