@@ -11,6 +11,7 @@ Layout under the warehouse root::
     silver/<table>                     cleaned rows (+ the three histories dim_*)
     gold/<dim_* | fact_*>              dimensions, calendar and facts
     quality/dq_results_log             appended check results of every run
+    quality/refresh_log                appended steps of every refresh, with times and reasons
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,8 @@ FACTS = {"fact_bookings": ("bookings", FACT_BOOKINGS_COLUMNS, fact_bookings, ("a
          "fact_cargo_events": ("cargo_events", FACT_EVENTS_COLUMNS, fact_cargo_events, ("vessels", "ports")),
          "fact_cases": ("cases", FACT_CASES_COLUMNS, fact_cases, ("accounts",))}
 QUALITY_LOG = ("quality", "dq_results_log")
+RUN_LOG = ("quality", "refresh_log")
+RUN_COLUMNS = "step string, step_order int, status string, started_at timestamp, ended_at timestamp, reason string"
 STEPS = ["bronze_ingest", "silver_cleaning", "scd2_history_build", "gold_dimensions_build",
          "gold_facts_build", "quality_suite"]
 
@@ -74,8 +78,8 @@ LOG = logging.getLogger(__name__)
 class IngestError(RuntimeError):
     """Raised after all entities were attempted when any of them did not load cleanly."""
 
-    def __init__(self, report: DataFrame):
-        super().__init__("bronze ingest failed for some entities")
+    def __init__(self, report: DataFrame, reasons: dict[str, str]):
+        super().__init__("; ".join(f"{entity}: {reason}" for entity, reason in reasons.items()))
         self.report = report
 
 
@@ -153,19 +157,22 @@ class Warehouse:
     # Steps -----------------------------------------------------------------
     def bronze_ingest(self, fail_on_error: bool = True) -> DataFrame:
         """Load every raw extract untouched into Bronze with five lineage columns."""
-        rows = []
+        rows, reasons = [], {}
         for entity in ENTITIES:
             try:
                 read = self.model.raw(entity).count()
                 written = self.store.overwrite(self.model.bronze(entity), "bronze", entity,
                                                BRONZE_PARTITIONS.get(entity, ()))
                 rows.append((entity, read, written, "SUCCESS" if read == written else "MISMATCH"))
-            except Exception:  # every entity is attempted before failing
+                if read != written:
+                    reasons[entity] = f"{read} rows read, {written} stored"
+            except Exception as error:  # every entity is attempted before failing
                 LOG.exception("Loading %s failed", entity)
+                reasons[entity] = str(error)
                 rows.append((entity, None, None, "ERROR"))
         report = self._report(rows, "entity string, rows_read bigint, rows_written bigint, status string")
-        if fail_on_error and any(r[3] != "SUCCESS" for r in rows):
-            raise IngestError(report)
+        if fail_on_error and reasons:
+            raise IngestError(report, reasons)
         return report
 
     def cleaned(self, entity: str, bronze: DataFrame) -> DataFrame:
@@ -254,25 +261,40 @@ class Warehouse:
         return self._logged().select(*q.RESULT_COLUMNS)
 
     def refresh(self, start_at: int = 1) -> DataFrame:
-        """Run the six steps in order from ``start_at``, stopping at the first failure."""
-        status = {}
-        failed = False
+        """Run the six steps in order from ``start_at``, stopping at the first failure, and log the run."""
+        rows, failed = [], False
         for i, step in enumerate(STEPS, start=1):
-            if i < start_at:
-                continue
-            if failed:
-                status[step] = "NOT_RUN"
+            if i < start_at or failed:
+                rows.append((step, i, "NOT_RUN", None, None, None))
                 continue
+            started, reason = datetime.now(timezone.utc), None
             try:
                 getattr(self, step)()
-                status[step] = "SUCCESS"
-            except Exception:  # a failed step is reported, later steps are skipped
+            except Exception as error:  # a failed step is reported, later steps are skipped
                 LOG.exception("Step %s failed", step)
-                status[step] = "FAILED"
-                failed = True
-        rows = [(step, i, status.get(step, "NOT_RUN"))
-                for i, step in enumerate(STEPS, start=1)]
-        return self._report(rows, "step string, step_order int, status string")
+                reason, failed = str(error) or type(error).__name__, True
+            rows.append((step, i, "FAILED" if failed else "SUCCESS", started, datetime.now(timezone.utc), reason))
+        report = self._report(rows, RUN_COLUMNS)
+        number = (self.run_log().agg(F.max("run_number")).first()[0] or 0) + 1
+        self.store.append(report.withColumn("run_number", F.lit(number)).coalesce(1), *RUN_LOG, batch=f"run-{number}")
+        return report.select("step", "step_order", "status")
+
+    def run_log(self) -> DataFrame:
+        """Every step of every refresh so far: status, times and, where it failed, the reason."""
+        schema = StructType.fromDDL(f"run_number int, {RUN_COLUMNS}")
+        if not self.store.exists(self.spark, *RUN_LOG):
+            return self._empty(schema)
+        return self.store.read(self.spark, *RUN_LOG, schema)
+
+    def restart(self) -> DataFrame:
+        """Refresh from the step at which the last logged run failed; after a whole run, from the first one.
+
+        Every step replaces its own tables, so what the failed step had written is not doubled.
+        """
+        log = self.run_log()
+        last = log.groupBy("run_number").agg(F.min(F.when(F.col("status") == "FAILED", F.col("step_order"))).alias("step"))
+        failed = last.orderBy(F.desc("run_number")).first()
+        return self.refresh(failed.step if failed and failed.step else 1)
 
     def table_row_counts(self) -> DataFrame:
         """Rows per stored table across the layers; Gold tables tagged as dimension or fact."""

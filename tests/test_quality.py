@@ -10,6 +10,9 @@ from quayside.operators import quality as q
 from quayside.plans import warehouse as wh
 from quayside.plans.model import Settings, Shipping
 from quayside.plans.quality_checks import run_checks
+from quayside.session import new_run_dir
+from quayside.sources.landing import Landing
+from quayside.sources.schemas import ENTITIES
 
 
 def checks_over(spark, rows):
@@ -86,3 +89,35 @@ def test_missing_lineage_column_of_stored_table_is_reported(spark, data_dir):
     lineage = {r.check_name: (r.status, r.actual_value) for r in found.where("check_name like 'metadata_col%'").collect()}
     assert lineage.pop("metadata_col__source_path") == ("FATAL", "MISSING")
     assert set(lineage.values()) == {("PASS", "present")} and len(lineage) == 2
+
+
+def test_runs_are_logged_with_reasons_and_restart_where_they_failed(spark, data_dir, monkeypatch):
+    w = wh.Warehouse.create(spark, Landing(f"{data_dir}/sf0.001"))
+    calls, broken = [], {"silver_cleaning": RuntimeError("disk full")}
+
+    def step(name):
+        def run(self):
+            calls.append(name)
+            if name in broken:
+                raise broken.pop(name)
+        return run
+
+    for name in wh.STEPS:
+        monkeypatch.setattr(wh.Warehouse, name, step(name))
+    assert [r.status for r in w.refresh().collect()] == ["SUCCESS", "FAILED"] + ["NOT_RUN"] * 4
+    w.restart()
+    assert calls == wh.STEPS[:2] + wh.STEPS[1:]
+    log = {(r.run_number, r.step_order): r for r in w.run_log().collect()}
+    assert len(log) == 12 and log[1, 2].reason == "disk full" and log[1, 1].reason is None
+    assert log[1, 3].started_at is None and log[1, 2].started_at <= log[1, 2].ended_at <= log[2, 2].started_at
+    assert [log[2, i].status for i in range(1, 7)] == ["NOT_RUN"] + ["SUCCESS"] * 5
+    w.restart()  # after a whole run, all steps again
+    assert calls[-6:] == wh.STEPS
+
+
+def test_ingest_names_every_entity_that_is_missing(spark, data_dir):
+    root = new_run_dir(spark, "t-missing")
+    Landing(f"{data_dir}/sf0.001").read(spark, "ports").write.parquet(f"{root}/ports.parquet")
+    with pytest.raises(wh.IngestError) as error:
+        wh.Warehouse.create(spark, root).bronze_ingest()
+    assert all(f"{e}: " in str(error.value) for e in ENTITIES if e != "ports") and "ports: " not in str(error.value)
