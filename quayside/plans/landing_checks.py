@@ -17,7 +17,7 @@ def landing_manifest(spark: SparkSession, root: str, entities: Sequence[str] = t
     Absent entities still get a row (not present, zero rows, zero files).
     Each present table is scanned once with one aggregate.
     """
-    landing = Landing(root)
+    landing = Landing.of(root)
     parts = []
     for entity in entities:
         df = landing.read_as_found(spark, entity)
@@ -43,7 +43,7 @@ def source_file_count(spark: SparkSession, root: str) -> DataFrame:
     Each table is grouped by file (partial aggregation per task), then a
     window over the tiny per-file result gives the per-entity file count.
     """
-    landing = Landing(root)
+    landing = Landing.of(root)
     parts = []
     for entity in ENTITIES:
         df = landing.read(spark, entity)
@@ -68,7 +68,7 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
 
     Only file metadata is read; no rows are scanned.
     """
-    landing = Landing(root)
+    landing = Landing.of(root)
     rows = []
     for entity in ENTITIES:
         declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[entity].fields}

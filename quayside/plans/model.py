@@ -130,7 +130,7 @@ class Shipping:
 
     def __init__(self, spark: SparkSession, landing: Landing | str, settings: Settings | None = None):
         self.spark = spark
-        self.landing = landing if isinstance(landing, Landing) else Landing(landing)
+        self.landing = Landing.of(landing)
         self.settings = settings or Settings()
         self._memo: dict[str, DataFrame] = {}
 

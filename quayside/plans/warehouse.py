@@ -95,7 +95,7 @@ class Warehouse:
     @classmethod
     def create(cls, spark: SparkSession, landing: Landing | str, root: str | None = None,
                settings: Settings | None = None, fmt: str = "parquet") -> "Warehouse":
-        landing = landing if isinstance(landing, Landing) else Landing(landing)
+        landing = Landing.of(landing)
         root = root or new_run_dir(spark, "warehouse")
         return cls(spark, landing, TableStore(root, fmt), settings or Settings())
 
@@ -155,8 +155,8 @@ class Warehouse:
         return self.spark.createDataFrame(rows, schema)
 
     # Steps -----------------------------------------------------------------
-    def bronze_ingest(self, fail_on_error: bool = True) -> DataFrame:
-        """Load every raw extract untouched into Bronze with five lineage columns."""
+    def _load(self) -> tuple[list[tuple], dict[str, str]]:
+        """Write every Bronze table; (entity, rows read, rows written, status) of all, and reasons of failures."""
         rows, reasons = [], {}
         for entity in ENTITIES:
             try:
@@ -170,11 +170,24 @@ class Warehouse:
                 LOG.exception("Loading %s failed", entity)
                 reasons[entity] = str(error)
                 rows.append((entity, None, None, "ERROR"))
+        return rows, reasons
+
+    def bronze_ingest(self, fail_on_error: bool = True) -> DataFrame:
+        """Load every raw extract untouched into Bronze with five lineage columns."""
+        rows, reasons = self._load()
         report = self._report(rows, "entity string, rows_read bigint, rows_written bigint, status string")
         if fail_on_error and reasons:
             raise IngestError(report, reasons)
         return report
 
+    def landing_ingest(self) -> DataFrame:
+        """As ``bronze_ingest``, but never fails: the report has each entity's files and the reason of its failure."""
+        rows, reasons = self._load()
+        files = {r[0]: 0 if r[3] == "ERROR" else self.landing.files(self.spark, r[0]) for r in rows}
+        return self._report([(entity, files[entity], read or 0, written, status, reasons.get(entity))
+                             for entity, read, written, status in rows],
+                            "entity string, file_count bigint, rows_read bigint, rows_written bigint, status string, reason string")
+
     def cleaned(self, entity: str, bronze: DataFrame) -> DataFrame:
         """Silver rows of Bronze rows."""
         return (self.model.clean(entity, bronze)

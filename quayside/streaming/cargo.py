@@ -30,7 +30,7 @@ from quayside.functions.keys import content_hash
 from quayside.operators.merge import earliest_per_key
 from quayside.plans import cleaners
 from quayside.session import new_run_dir
-from quayside.sources.landing import Landing
+from quayside.sources.landing import CSV_OPTIONS, Landing
 from quayside.sources.schemas import SCHEMAS
 from quayside.sources.sinks import BATCH, TableStore
 
@@ -53,7 +53,7 @@ def event_stream(spark: SparkSession, landing: Landing, files_per_trigger: int =
     reader = (spark.readStream.schema(SCHEMAS["cargo_events"]).format(landing.fmt)
               .option("maxFilesPerTrigger", files_per_trigger))
     if landing.fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS)
     if _is_directory(spark, path):
         return reader.load(path)
     parent, name = path.rsplit("/", 1)
@@ -109,7 +109,7 @@ def ingest_bronze_stream(spark: SparkSession, landing: Landing, folders: StreamF
 
 def cargo_events_stream_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Stream the cargo events of a landing folder into a fresh Bronze table."""
-    return ingest_bronze_stream(spark, Landing(root),
+    return ingest_bronze_stream(spark, Landing.of(root),
                                 StreamFolders(new_run_dir(spark, "cargo-stream")))
 
 
@@ -157,7 +157,7 @@ def port_delay_windows(spark: SparkSession, landing: Landing, folders: StreamFol
 
 
 def port_delay_windows_stream(spark: SparkSession, root: str) -> DataFrame:
-    return port_delay_windows(spark, Landing(root), StreamFolders(new_run_dir(spark, "delay-windows")))
+    return port_delay_windows(spark, Landing.of(root), StreamFolders(new_run_dir(spark, "delay-windows")))
 
 
 # --- Hourly delay windows per port, current after every micro-batch -----------------------------
@@ -225,7 +225,7 @@ def maintain_port_delay_windows(spark: SparkSession, landing: Landing, folders:
 
 def port_delay_windows_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Keep hourly port delay statistics current through a stream of all cargo events."""
-    return maintain_port_delay_windows(spark, Landing(root), StreamFolders(new_run_dir(spark, "live-windows")))
+    return maintain_port_delay_windows(spark, Landing.of(root), StreamFolders(new_run_dir(spark, "live-windows")))
 
 
 # --- Latest status per booking --------------------------------------------------------------
@@ -275,7 +275,7 @@ def shipment_latest_status(spark: SparkSession, landing: Landing, folders: Strea
 
 
 def shipment_latest_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    return shipment_latest_status(spark, Landing(root), StreamFolders(new_run_dir(spark, "latest-status")))
+    return shipment_latest_status(spark, Landing.of(root), StreamFolders(new_run_dir(spark, "latest-status")))
 
 
 # --- Delay alerts -----------------------------------------------------------------------------
@@ -305,4 +305,4 @@ def delay_alerts(spark: SparkSession, landing: Landing, folders: StreamFolders,
 
 
 def delay_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
-    return delay_alerts(spark, Landing(root), StreamFolders(new_run_dir(spark, "delay-alerts")))
+    return delay_alerts(spark, Landing.of(root), StreamFolders(new_run_dir(spark, "delay-alerts")))

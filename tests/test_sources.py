@@ -21,7 +21,7 @@ def test_csv_landing_reads_like_parquet(spark, data_dir):
     folder = new_run_dir(spark, "t-csv")
     for entity in ("bookings", "ports"):
         # Spark's CSV writer trims spaces unless told not to; the landing files keep them.
-        (src.read(spark, entity).write.option("header", True).option("emptyValue", "\"\"")
+        (src.read(spark, entity).write.option("header", True).option("emptyValue", "\"\"").option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{folder}/{entity}"))
     csv = Landing(folder, "csv")
@@ -60,3 +60,23 @@ def test_partition_text_survives(spark):
     store.add(df.where("n = 1"), "bronze", "t", ["kind"])
     assert rows(store.read(spark, "bronze", "t", df.schema)) == rows(
         df.where("n not in (0, 1, 3)").union(changed).union(df.where("n = 1")))
+
+
+def test_csv_files_with_odd_text_reach_bronze(spark):
+    # Made up for the test: quotes, commas and line breaks in text, a number that is none, and missing entities.
+    names = ['plain', ' two  spaces ', 'a "quoted", word', 'line\nbreak\r\nand more', "back\\slash", "", None, "Ünï\u2028", 'x"']
+    text = spark.createDataFrame([(f"P{i}", n, "12" if i % 2 else "1x2", f"ports/f{i % 3}.csv") for i, n in enumerate(names * 2)],
+                                 "port_id string, port_name string, annual_capacity_teu string, _source_file string")
+    missing = [f.name for f in SCHEMAS["ports"] if f.name not in text.columns]
+    full = text.withColumns({c: F.lit(None).cast("string") for c in missing}).select(*SCHEMAS["ports"].fieldNames())
+    root = new_run_dir(spark, "t-csv-text")
+    (full.withColumn("file", F.col("_source_file")).repartition("file").write.partitionBy("file")
+     .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{root}/ports"))
+    w = wh.Warehouse.create(spark, Landing(root, "csv", blanks=False))
+    for _ in range(2):
+        report = {r.entity: r for r in w.landing_ingest().collect()}
+        assert tuple(report["ports"])[1:] == (3, 18, 18, "SUCCESS", None)
+        assert report["users"].status == "ERROR" and "users" in report["users"].reason
+    stored = w.bronze("ports").select("port_id", "port_name", "annual_capacity_teu", "_source_path")
+    assert rows(stored) == rows(text.selectExpr(
+        "port_id", "nullif(port_name, '')", "if(annual_capacity_teu = '12', 12L, null)", "_source_file"))
