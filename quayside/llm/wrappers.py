@@ -34,11 +34,14 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
            "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
            "tt", "u", "var", "wbr"}
-#: Elements, and words in classes, ids and roles, of what surrounds an article.
+#: Elements, and words in classes, ids and roles, of what surrounds an article. A page that has or lacks a sidebar
+#: (has-sidebar) is none, and search results are no search box.
 _AROUND = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select", "title"}
 _AROUND_WORDS = re.compile(
-    r"(?:^|[-_ .])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|discussion"
-    r"|disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search"
+    r"(?:^|[ .]|(?<!has)(?<!with)(?<!no)(?<!without)[-_])"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|discussion"
+    r"|disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies"
+    r"|search(?=$|[ .]|[-_](?:bar|box|field|form|input|widget))"
     r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_ .])", re.I)
 _MAIN_WORDS = re.compile(r"(?:^|[-_ .])(?:main|article|article-body|post-content|entry-content|post-body)(?:$|[-_ .])", re.I)
 _ODD = re.compile(r"[^A-Za-z0-9_-]+")
@@ -67,11 +70,9 @@ def read(page: str) -> tuple[list[str], list[str]]:
         name = (m[3] or "").lower()
         if name == "br":
             held.append(" ")
-        if not name or name in _VOID - {"hr"}:
+        if not name or name in _VOID - {"hr"} or name in _INLINE:
             continue
         names = "" if m[2] else ".".join(_ODD.sub(".", "".join(x)) for x in _NAMES.findall(m[4]))
-        if name in _INLINE and not _AROUND_WORDS.search(names):
-            continue
         flush()
         stream.append("/" + name if m[2] else f"{name}.{names}" if names else name)
     held.append(page[at:])

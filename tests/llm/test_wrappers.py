@@ -62,3 +62,15 @@ def test_wrappers_have_slots_optional_parts_and_repeated_groups():
     texts = {x[0]: x[2] for x in whole if "#" in x[0]}
     assert texts["(h1·#·/h1)+"] is None and texts["(p·#·/p)+"] == "same"
     assert fold(" li # /li li # /li") == fold(" li # /li") == ("(li·#·/li)+",)
+
+
+def test_class_names_that_only_mention_a_sidebar_or_a_search_lose_no_text(spark):
+    # Made up for the test: layouts, links and charts of an article whose classes hold words of menus and adverts.
+    pages = {
+        '<div class="layout has-sidebar"><article><p>Whole text</p></article><div class="sidebar">Menu</div></div>': "Whole text",
+        '<article><p>See <a class="related">this page</a> for the whole story.</p></article>': "See this page for the whole story.",
+        '<article><p>a</p><div class="search-results-chart">Numbers</div><div class="search-box">Find</div></article>': "a\nNumbers",
+    }
+    rows = [(i, f"http://h{i}.example/x", page) for i, page in enumerate(pages)]
+    got = main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict(enumerate(pages.values()))
