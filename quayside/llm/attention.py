@@ -1,8 +1,11 @@
 """A small causal self-attention model over subword ids, trained and run in numpy.
 
 From the ids before it, each id attends to up to 31, weighs a handful of word
-distributions by what it finds, and so predicts the next id. The distributions
-are learned by expectation and maximisation, everything else by gradient steps.
+distributions by what it finds, and so predicts the next id. What an id tells is
+how much likelier each distribution makes it, so the distributions serve as
+the ids' vectors, too. They are learned by expectation and maximisation, and
+the few dense weights between them by gradient steps. Both are sums over texts:
+tasks can learn from a part of the texts each and add up what they found.
 Texts are cut into steps of 16 ids; a window holds a step and the one before
 it, so that windows overlap, and each id is scored once, with 16 ids before it
 at least (but at a text's start).
@@ -10,123 +13,154 @@ at least (but at a text's start).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import copy
+import math
 
 import numpy as np
 
 STEP = 16
 WINDOW = 2 * STEP - 1
 #: Word distributions, and size of the vectors that attention compares.
-PARTS, COMPARED = 32, 4
+PARTS, COMPARED = 16, 4
+#: Shapes of the dense weights.
+SHAPES = {"query": (PARTS, COMPARED), "key": (PARTS, COMPARED), "value": (PARTS, PARTS),
+          "own": (PARTS, PARTS), "distance": (WINDOW,)}
 #: Keys that a query may see: none after itself.
 _SEEN = np.arange(WINDOW)[None, :] <= np.arange(STEP)[:, None] + STEP - 1
+_DISTANCE = np.maximum(np.arange(STEP)[:, None] + STEP - 1 - np.arange(WINDOW), 0)
 
 
-@dataclass
 class Attention:
-    query: np.ndarray
-    key: np.ndarray
-    value: np.ndarray
-    own: np.ndarray
-    distance: np.ndarray
-    #: By id, its chance in each of the distributions.
-    chances: np.ndarray
-
-    @classmethod
-    def new(cls, counts: np.ndarray, seed: int = 0) -> Attention:
-        """A model that knows only how often each id occurs. The last row of each table stands for a text's start."""
-        rng, n = np.random.default_rng(seed), len(counts)
-        chances = (counts + 0.01)[:, None] * np.exp(rng.normal(0, 0.5, (n, PARTS)))
-        small = [rng.normal(0, s, (n + 1, k)).astype(np.float32) for s, k in
-                 ((0.3, COMPARED), (0.3, COMPARED), (0.1, PARTS), (0.1, PARTS))]
-        return cls(*small, np.zeros(WINDOW, np.float32), (chances / chances.sum(0)).astype(np.float32))
-
-    def _forward(self, ids: np.ndarray, steps: np.ndarray):
-        """For each step (its number in ``ids``, cut into steps): inputs, attention, weights and chances."""
-        at = (steps[:, None] - 1) * STEP + np.arange(WINDOW)
-        seen = ids[at]
-        queries = seen[:, STEP - 1:]
-        score = self.query[queries] @ self.key[seen].transpose(0, 2, 1)
-        score += self.distance[np.maximum(np.arange(STEP)[:, None] + STEP - 1 - np.arange(WINDOW), 0)]
+    def __init__(self, counts: np.ndarray, seed: int = 0):
+        """A model that knows only how often each id occurs."""
+        rng = np.random.default_rng(seed)
+        self.weights = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
+        for k in ("query", "key"):
+            self.weights[k] += rng.normal(0, 0.1, SHAPES[k])
+        back = np.eye(PARTS, dtype=np.float32)
+        back[:, -1] = -1
+        back[-1] = 0
+        self.weights["value"] += 4 * back
+        self.weights["own"] += back / 2
+        self._steepness = {k: np.full(s, 1e-6, np.float32) for k, s in SHAPES.items()}
+        self._counts = (counts + 0.01)[:, None]
+        self._share(np.exp(rng.normal(0, 0.5, (len(counts), PARTS))))
+
+    def _share(self, shares: np.ndarray) -> None:
+        parts = self._counts * shares / shares.sum(1, keepdims=True)
+        #: By id, its chance in each of the distributions.
+        self.chances = (parts / parts.sum(0)).astype(np.float32)
+        told = np.log(self.chances)
+        told -= told.mean(1, keepdims=True)
+        told[:, -1] = 1
+        #: By id, its vector: what it tells of all distributions but the last, which follows, and a one.
+        #: The last vector, of zeros, stands for what comes before a text.
+        self.vectors = np.zeros((len(parts) + 1, PARTS), np.float32)
+        np.clip(told, -4, 4, out=self.vectors[:-1])
+
+    def copy(self) -> Attention:
+        """A model with weights of its own, which shares the distributions."""
+        other = copy.copy(self)
+        other.weights, other._steepness = ({k: x.copy() for k, x in d.items()} for d in (self.weights, self._steepness))
+        return other
+
+    @property
+    def learned(self) -> np.ndarray:
+        """All that gradient steps change, in one array. Means of such arrays make sense."""
+        return np.concatenate([x.ravel() for k in SHAPES for x in (self.weights[k], self._steepness[k])]).astype(float)
+
+    @learned.setter
+    def learned(self, values: np.ndarray) -> None:
+        for k, shape in SHAPES.items():
+            size = math.prod(shape)
+            self.weights[k], self._steepness[k] = values[:2 * size].astype(np.float32).reshape(2, *shape)
+            values = values[2 * size:]
+
+    def set_parts(self, parts: np.ndarray) -> None:
+        """Share each id's count out to the distributions as expected."""
+        self._share(parts + (parts.sum(1, keepdims=True) + 0.1) * 0.02)
+
+    def _forward(self, ids: np.ndarray):
+        """For each step of ``ids`` but the first: all that leads to the weights of the distributions."""
+        w = self.weights
+        vectors = self.vectors[ids]
+        seen, asking = _windows(vectors), vectors[STEP - 1:-1].reshape(-1, STEP, PARTS)
+        key = _windows((vectors.reshape(-1, STEP, PARTS) @ w["key"]).reshape(-1, COMPARED))
+        query = asking @ w["query"]
+        score = query @ key.transpose(0, 2, 1)
+        score += w["distance"][_DISTANCE]
         np.exp(np.minimum(score, 30, out=score), out=score)
         score *= _SEEN
         score /= score.sum(2, keepdims=True)
-        weights = score @ self.value[seen]
-        weights += self.own[queries]
-        np.exp(np.minimum(weights, 60, out=weights), out=weights)
-        weights /= weights.sum(2, keepdims=True)
-        target = ids[steps[:, None] * STEP + np.arange(STEP)]
-        return seen, queries, score, weights, target
+        found = score @ seen
+        mix = found @ w["value"]
+        mix += asking @ w["own"]
+        np.exp(np.clip(mix, -60, 60, out=mix), out=mix)
+        mix /= mix.sum(2, keepdims=True)
+        return asking, seen, key, query, score, found, mix
 
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural logarithm of the chance of each id of each text, one after another."""
-        ids, steps, place = lay_out(texts, len(self.chances))
-        out = np.empty(len(ids), np.float32)
-        by_step = out.reshape(-1, STEP)
-        for some in np.array_split(steps, len(steps) // 512 + 1):
-            _, _, _, weights, target = self._forward(ids, some)
-            by_step[some] = np.einsum("abc,abc->ab", weights, self.chances[np.minimum(target, len(self.chances) - 1)])
+        ids, place = lay_out(texts, len(self.chances))
+        out = np.ones(len(ids), np.float32)
+        for a, b in _batches(len(ids)):
+            mix = self._forward(ids[a - STEP:b])[-1]
+            target = self.chances[np.minimum(ids[a:b], len(self.chances) - 1)]
+            out[a:b] = np.einsum("ab,ab->a", mix.reshape(-1, PARTS), target)
         return np.log(np.maximum(out[place], 1e-30))
 
-    def parts(self, texts: list[np.ndarray]) -> np.ndarray:
-        """How often each id is expected to have come from each distribution."""
-        ids, steps, _ = lay_out(texts, len(self.chances))
-        out = np.zeros((len(self.chances) + 1, PARTS), np.float32)
-        for some in np.array_split(steps, len(steps) // 512 + 1):
-            _, _, _, weights, target = self._forward(ids, some)
-            _add(out, target, self._shares(weights, target)[0])
-        return out[:-1]
-
-    def _shares(self, weights: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        real = target < len(self.chances)
-        share = weights * self.chances[np.where(real, target, 0)]
-        return share / np.maximum(share.sum(2, keepdims=True), 1e-30) * real[..., None], real
-
-    def set_parts(self, parts: np.ndarray) -> None:
-        """Make the distributions from expected counts."""
-        smooth = parts + (parts.sum(1, keepdims=True) + 0.01) * 0.02
-        self.chances = (smooth / smooth.sum(0)).astype(np.float32)
-
-    def train(self, texts: list[np.ndarray], epochs: int = 8, rate: float = 0.15) -> None:
-        """Gradient steps with a step size for each weight, and new distributions after each pass."""
-        ids, steps, _ = lay_out(texts, len(self.chances))
-        tables = [self.query, self.key, self.value, self.own]
-        sizes = [np.full_like(t, 1e-3) for t in tables]
-        rng = np.random.default_rng(1)
-        for _ in range(epochs):
-            parts = np.zeros((len(self.chances) + 1, PARTS), np.float32)
-            for some in np.array_split(rng.permutation(steps), len(steps) // 256 + 1):
-                seen, queries, score, weights, target = self._forward(ids, some)
-                share, real = self._shares(weights, target)
-                _add(parts, target, share)
-                slope = share - weights * real[..., None]
-                to_score = slope @ self.value[seen].transpose(0, 2, 1)
-                to_score = score * (to_score - (score * to_score).sum(2, keepdims=True))
-                slopes = [(queries, to_score @ self.key[seen]), (seen, to_score.transpose(0, 2, 1) @ self.query[queries]),
-                          (seen, score.transpose(0, 2, 1) @ slope), (queries, slope)]
-                for table, size, (of, add) in zip(tables, sizes, slopes, strict=True):
-                    used, group = np.unique(of, return_inverse=True)
-                    total = np.zeros((len(used), add.shape[2]), np.float32)
-                    _add(total, group.reshape(of.shape), add)
-                    size[used] += total**2
-                    table[used] += rate * total / np.sqrt(size[used])
-                by_distance = np.zeros(WINDOW)
-                np.add.at(by_distance, np.arange(STEP)[:, None] + STEP - 1 - np.arange(WINDOW), to_score.sum(0) * _SEEN)
-                self.distance += (0.01 * np.clip(by_distance / 10, -1, 1)).astype(np.float32)
-            self.set_parts(parts[:-1])
+    def learn(self, texts: list[np.ndarray], parts: np.ndarray, rate: float = 0.3) -> None:
+        """Gradient steps over texts; adds to ``parts`` how often each id is expected from each distribution."""
+        ids, _ = lay_out(texts, len(self.chances))
+        w = self.weights
+        for a, b in _batches(len(ids)):
+            asking, seen, key, query, score, found, mix = self._forward(ids[a - STEP:b])
+            real = ids[a:b] < len(self.chances)
+            target = np.where(real, ids[a:b], 0)
+            share = mix.reshape(-1, PARTS) * self.chances[target]
+            share *= (real / np.maximum(share.sum(1), 1e-30)).astype(np.float32)[:, None]
+            _add(parts, target, share)
+            share = share.reshape(mix.shape) - mix * real.reshape(-1, STEP, 1)
+            to_score = (share @ w["value"].T) @ seen.transpose(0, 2, 1)
+            to_score -= np.einsum("abc,abc->ab", score, to_score)[..., None]
+            to_score *= score
+            slopes = {"query": _product(asking, to_score @ key), "key": _product(seen, to_score.transpose(0, 2, 1) @ query),
+                      "value": _product(found, share), "own": _product(asking, share),
+                      "distance": np.bincount(_DISTANCE.ravel(), (to_score.sum(0) * _SEEN).ravel(), WINDOW)}
+            for k, slope in slopes.items():
+                slope = slope / max(int(real.sum()), 1)
+                self._steepness[k] += slope**2
+                w[k] += (rate * slope / np.sqrt(self._steepness[k])).astype(np.float32)
+
+
+def _batches(size: int):
+    """Bounds of parts of 64 steps each, after the first step."""
+    return ((a, min(a + 64 * STEP, size)) for a in range(STEP, size, 64 * STEP))
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sum of products step by step: products so small that BLAS starts no threads for them."""
+    return (a.transpose(0, 2, 1) @ b).sum(0)
+
+
+def _windows(rows: np.ndarray) -> np.ndarray:
+    """For each step but the first, the rows from the start of the one before it on, without copying them."""
+    a, b = rows.strides
+    return np.lib.stride_tricks.as_strided(rows, (len(rows) // STEP - 1, WINDOW, rows.shape[1]), (STEP * a, a, b), writeable=False)
 
 
 def _add(table: np.ndarray, of: np.ndarray, rows: np.ndarray) -> None:
     """Add each row to the row of the table that ``of`` names."""
-    of, rows = of.ravel(), rows.reshape(-1, rows.shape[-1])
+    of = of.astype(np.uint16 if len(table) <= 1 << 16 else np.int32)
     order = np.argsort(of, kind="stable")
-    start = np.flatnonzero(np.concatenate([[True], np.diff(of[order]) != 0]))
+    of = of[order]
     if len(of):
-        table[of[order][start]] += np.add.reduceat(rows[order], start)
+        start = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
+        table[of[start]] += np.add.reduceat(rows[order], start)
 
 
-def lay_out(texts: list[np.ndarray], filler: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts in steps, each after a step of fillers: all ids, the steps that have some, and each id's place."""
+def lay_out(texts: list[np.ndarray], filler: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in whole steps, each after a step of fillers: all ids, and the place of each text's."""
     n = np.array([len(t) for t in texts], np.int64)
     size = (1 + -(-n // STEP)) * STEP
     first = np.concatenate([[0], np.cumsum(size)])
@@ -134,6 +168,4 @@ def lay_out(texts: list[np.ndarray], filler: int) -> tuple[np.ndarray, np.ndarra
     ids = np.full(first[-1], filler, np.int32)
     if len(place):
         ids[place] = np.concatenate(texts)
-    steps = np.ones(first[-1] // STEP, bool)
-    steps[first[:-1] // STEP] = False
-    return ids, np.flatnonzero(steps), place
+    return ids, place

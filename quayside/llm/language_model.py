@@ -1,135 +1,173 @@
 """Score texts by a language model: word counts over the whole corpus, and attention over subwords.
 
-The chance of a word is the mean of two. For one, the attention model predicts
+The chance of a word is a weighted mean of two. For one, the attention model predicts
 the word's first subword from the text so far, and the corpus counts tell how
 often words that start so are this one. For the other, the attention model
 spells the whole word. So known words keep their counts, but for the language
-and style that the text so far shows, while new and rare ones are spelled.
-
-Word counts never pass through one place. Documents are dealt into blocks; a
-block sends its distinct words, with their counts, to buckets of words, where
-they are added up, and gets the totals of its own words back.
+and style that the text so far shows, while new and rare ones are spelled. The
+second weighs as much as new words are likely: the share of training tokens
+that are words which occur once.
+
+Texts are read and encoded once. Texts that lie together form a block, in which
+each distinct word is encoded once and gets a number; what is stored of a text
+are the numbers of its words and its subword ids. Word counts never pass
+through one place: a block sends its distinct words, with their counts, to
+buckets of words, where they are added up, and gets the totals of its own back.
+
+The attention model learns from every training text once, in rounds. In each,
+all tasks go on from the same model with texts of their own, and what they
+learned is averaged, or added up, for the next round.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.attention import Attention
+from quayside.llm.attention import PARTS, Attention
 from quayside.llm.subwords import subwords
 from quayside.llm.tables import stored, summed
 from quayside.llm.words import slices, words
 
-#: Bytes of text in a block, on average.
-BLOCK = 12 << 20
-#: The attention weights are fitted on at most this many documents; its distributions come from all texts as a whole.
-FITTED_ON = 1500
-#: To fit them, each of those gives a stretch of so many characters for each so many that it has.
-STRETCH, EVERY = 600, 12_000
-_SPACE = re.compile(r"[\t-\r]")
-
-
-def _tokens(encoder, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of a text, and how many each of its words has."""
-    own = [w for w in _SPACE.sub(" ", text or "").split(" ") if w]
-    found = encoder.encode_words(own)
-    size = encoder.bytes_per_id
-    return np.frombuffer(b"".join(found), encoder.type), np.fromiter(map(len, found), np.int64, len(found)) // size
-
-
-def _stretches(text: str | None) -> list[str]:
-    """Parts of a text, spread evenly over it, without the words that their ends cut if there are others."""
-    text = text or ""
-    if len(text) <= STRETCH:
-        return [text]
-    n = -(-len(text) // EVERY)
-    starts = np.linspace(0, len(text) - STRETCH, n + 2).astype(int)[1:-1]
-    parts = [_SPACE.sub(" ", text[s:s + STRETCH]) for s in starts]
-    return [" ".join(p.split(" ")[1:-1]) or p for p in parts]
-
-
-def _statistics(texts: pa.Array, encoder, model: Attention | None) -> list[np.ndarray]:
-    """Sums over texts: how often each id occurs, starts and ends a word, or what ``model`` expects of its parts."""
-    ids, starts, ends = [], [], []
-    for text in texts:
-        own, sizes = _tokens(encoder, text.as_py())
-        ids.append(own)
-        starts.append(own[(np.cumsum(sizes) - sizes)[sizes > 0]])
-        ends.append(own[(np.cumsum(sizes) - 1)[sizes > 0]])
-    if model:
-        return [model.parts(ids).ravel()]
-    return [np.bincount(np.concatenate(x or [[]]).astype(np.int64), minlength=encoder.vocabulary) for x in (ids, starts, ends)]
-
-
-def fit(docs: DataFrame, tokenizer: str) -> tuple[Attention, np.ndarray, np.ndarray]:
-    """The attention model, and by id the share of words that start with it and the chance that it ends one."""
-    size = subwords(tokenizer).vocabulary
-
-    def over_all(model, shape):
-        def run(batches):
-            total = [np.zeros(s, t) for s, t in shape]
-            for batch in batches:
-                for part in slices(batch, "text"):
-                    total = [a + b for a, b in zip(total, _statistics(part["text"], subwords(tokenizer), model), strict=True)]
-            return total
-        return summed(docs.select("text"), run)
-
-    counts, starts, ends = over_all(None, [(size, np.int64)] * 3)
-    model = Attention.new(counts)
-    some = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(FITTED_ON)
-
-    def cut(batches):
-        for batch in batches:
-            for text in batch["text"]:
-                yield pa.RecordBatch.from_arrays([pa.array(_stretches(text.as_py()), pa.string())], ["text"])
-
-    sample = docs.join(F.broadcast(some), "doc_id").select("text").mapInArrow(cut, "text string").toArrow()
-    encoder = subwords(tokenizer)
-    texts = [_tokens(encoder, t)[0] for t in sample["text"].to_pylist()]
-    if sum(map(len, texts)):
-        model.train(texts)
-        model.set_parts(over_all(model, [(model.chances.size, np.float32)])[0].reshape(model.chances.shape))
-    return model, (starts + 0.5) / (starts.sum() + 0.5 * size), (ends + 0.5) / (counts + 1)
+#: Bytes of text in a block, at most, unless one text has more; and in all blocks for each bucket of words.
+BLOCK, BUCKET = 8 << 20, 64 << 20
+#: The training texts are dealt into rounds in these proportions.
+ROUNDS = (1, 1, 1, 1, 2, 2, 4, 4)
+#: Bytes of text from which one task learns in a round: at least, and at most unless there are too few processors.
+LEARNED = 4 << 20, 256 << 20
+#: What the rounds before count for when the distributions are made anew.
+KEPT = 0.5
 
 
 def _bucket(hashes: np.ndarray, n: int) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64) * n >> 24
 
 
-def word_totals(blocks: DataFrame, n: int) -> DataFrame:
-    """For each block's distinct words, how often the training texts of all blocks have them."""
-    def own(table: pa.Table) -> pa.Table:
-        found: dict[str, list] = {"block": [], "bucket": [], "hashes": [], "counts": []}
-        w = words(table["text"])
-        training = np.repeat(table["training"].to_numpy().astype(float), w.counts())
-        hashes, group = np.unique(w.hashes, return_inverse=True)
-        counts = np.bincount(group, training, len(hashes)).astype(np.uint32)
-        buckets, start = np.unique(_bucket(hashes, n), return_index=True)
-        for bucket, a, b in zip(buckets, start, np.append(start[1:], len(hashes)), strict=True):
-            row = (table["block"][0].as_py(), int(bucket), hashes[a:b].tobytes(), counts[a:b].tobytes())
-            for column, x in zip(found.values(), row, strict=True):
-                column.append(x)
-        return pa.table(found, pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("hashes", pa.binary()),
-                                          ("counts", pa.binary())]))
+def _rows(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Parts of an array as bytes; part i starts at first[i]."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+
+
+def coded(docs: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
+    """Encode (doc_id, text, training, round) in blocks.
+
+    Gives two kinds of rows. Those with a ``bucket`` hold distinct words of a
+    block, by hash and in order, and how often its training texts have them.
+    The others hold a text each: the numbers of its words in the block, its
+    subword ids, and a bit for each id that tells whether it ends a word. A
+    word that the tokenizer can't encode has one id, the vocabulary's size.
+    """
+    schema = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("hashes", pa.binary()), ("counts", pa.binary()),
+                        ("doc_id", pa.null()), ("training", pa.bool_()), ("round", pa.int32()), ("words", pa.binary()),
+                        ("ids", pa.binary()), ("ends", pa.binary())])
+
+    def run(batches):
+        encoder, task = subwords(tokenizer), TaskContext.get().partitionId()
+        none = np.array([encoder.vocabulary], np.min_scalar_type(encoder.vocabulary))
+        for number, part in enumerate(s for b in batches for s in slices(b, "text", BLOCK)):
+            block, w = task << 32 | number, words(part["text"])
+            hashes, first, numbers = np.unique(w.hashes, return_index=True, return_inverse=True)
+            spelled = [np.frombuffer(x, encoder.type).astype(none.dtype) if x else none
+                       for x in encoder.encode_words([w.text(i) for i in first])]
+            size = np.fromiter(map(len, spelled), np.int64, len(spelled))
+            own = size[numbers]
+            end = np.concatenate([[0], np.cumsum(own)])
+            at = np.repeat((np.cumsum(size) - size)[numbers] - end[:-1], own) + np.arange(end[-1])
+            ids, last = np.concatenate([*spelled, none])[at], np.zeros(end[-1], bool)
+            last[end[1:] - 1] = True
+            found = {"doc_id": part["doc_id"], "training": part["training"], "round": part["round"],
+                     "words": _rows(numbers.astype(np.int32), w.first), "ids": _rows(ids, end[w.first]),
+                     "ends": pa.array([np.packbits(last[a:b]).tobytes() for a, b in zip(end[w.first[:-1]], end[w.first[1:]], strict=True)],
+                                      pa.binary())}
+            yield _batch(schema, part.schema.field("doc_id").type, len(part), block, found)
+            training = np.repeat(part["training"].to_numpy(zero_copy_only=False).astype(float), w.counts())
+            counts = np.bincount(numbers, training, len(hashes)).astype(np.uint32)
+            bucket, start = np.unique(_bucket(hashes, buckets), return_index=True)
+            start = np.append(start, len(hashes))
+            yield _batch(schema, part.schema.field("doc_id").type, len(bucket), block,
+                         {"bucket": pa.array(bucket), "hashes": _rows(hashes, start), "counts": _rows(counts, start)})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", "training", "round").mapInArrow(
+        run, f"block long, bucket long, hashes binary, counts binary, doc_id {kind}, training boolean, round int, "
+             "words binary, ids binary, ends binary")
+
+
+def _batch(schema: pa.Schema, key: pa.DataType, rows: int, block: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """Rows of a block; columns that are not given are null."""
+    columns = {"block": pa.array(np.full(rows, block, np.int64))} | columns
+    types = {f.name: key if f.name == "doc_id" else f.type for f in schema}
+    return pa.RecordBatch.from_pydict({c: columns.get(c, pa.nulls(rows, t)) for c, t in types.items()},
+                                      pa.schema(list(types.items())))
 
+
+def word_totals(of_words: DataFrame) -> DataFrame:
+    """For each block's distinct words, how often the training texts of all blocks have them."""
     def total(table: pa.Table) -> pa.Table:
         hashes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t)
                           for c, t in (("hashes", np.uint64), ("counts", np.uint32)))
         distinct, group = np.unique(hashes, return_inverse=True)
         sums = np.bincount(group, counts, len(distinct)).astype(np.int64)
-        ends = np.cumsum([len(h) // 8 for h in table["hashes"].to_pylist()])
-        rows = [x.tobytes() for x in np.split(sums[group], ends[:-1])]
-        first = np.arange(len(rows)) == 0
-        return pa.table({"block": table["block"], "hashes": table["hashes"], "counts": pa.array(rows, pa.binary()),
-                         "known": pa.array(first * int((sums > 0).sum())), "tokens": pa.array(first * int(sums.sum()))})
+        ends = np.cumsum([0, *(len(h) // 8 for h in table["hashes"].to_pylist())])
+        first = np.arange(len(table)) == 0
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": _rows(sums[group], ends),
+                         "known": pa.array(first * int((sums > 0).sum())), "once": pa.array(first * int((sums == 1).sum())),
+                         "tokens": pa.array(first * int(sums.sum()))})
+
+    return (of_words.select("block", "bucket", "hashes", "counts").groupBy("bucket")
+            .applyInArrow(total, "block long, bucket long, counts binary, known long, once long, tokens long"))
+
+
+def _ids(part: pa.RecordBatch | pa.Table, vocabulary: int) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.min_scalar_type(vocabulary)) for x in part["ids"].to_pylist()]
 
-    return (blocks.groupBy("block").applyInArrow(own, "block int, bucket int, hashes binary, counts binary")
-            .groupBy("bucket").applyInArrow(total, "block int, hashes binary, counts binary, known long, tokens long"))
+
+def _last(part: pa.RecordBatch | pa.Table, ids: list[np.ndarray]) -> np.ndarray:
+    """Where words end, in the ids of all texts together."""
+    bits = [np.unpackbits(np.frombuffer(e, np.uint8), count=len(i)) for e, i in zip(part["ends"].to_pylist(), ids, strict=True)]
+    return np.flatnonzero(np.concatenate(bits or [[]]))
+
+
+def fit(texts: DataFrame, vocabulary: int, size: int) -> tuple[Attention, np.ndarray, np.ndarray]:
+    """The attention model, and by id the share of words that start with it and the chance that it ends one.
+
+    Takes coded training texts and about how many bytes of text they stand for.
+    """
+    def count(batches):
+        total = [np.zeros(vocabulary + 1, np.int64) for _ in range(3)]
+        for part in (s for b in batches for s in slices(b, "ids")):
+            own = _ids(part, vocabulary)
+            ids, last = np.concatenate(own), _last(part, own)
+            for sums, some in zip(total, (ids, ids[np.append(0, last + 1)[:-1]], ids[last]), strict=True):
+                sums += np.bincount(some, minlength=vocabulary + 1)
+        return total
+
+    counts, starts, ends = (x[:vocabulary] for x in summed(texts.select("ids", "ends"), count))
+    model, parts = Attention(counts), np.zeros((vocabulary, PARTS), np.float32)
+    context = texts.sparkSession.sparkContext
+    for number, share in enumerate(ROUNDS):
+        state = context.broadcast(model)  # of a fixed size
+
+        def learn(batches, state=state):
+            own, found, n = state.value.copy(), np.zeros((vocabulary, PARTS), np.float32), 0
+            for part in (s for b in batches for s in slices(b, "ids")):
+                ids = _ids(part, vocabulary)
+                own.learn(ids, found)
+                n += sum(map(len, ids))
+            return [own.learned * n, np.array([n]), found.ravel()]
+
+        few, many = (size * share // sum(ROUNDS) // n + 1 for n in reversed(LEARNED))
+        tasks = min(max(context.defaultParallelism, few), many)
+        learned, n, found = summed(texts.where(F.col("round") == number).select("ids").coalesce(tasks), learn)
+        state.destroy()
+        if n[0]:
+            model.learned = learned / n[0]
+            parts = parts * KEPT + found.reshape(parts.shape)
+            model.set_parts(parts)
+    return model, (starts + 0.5) / (starts.sum() + 0.5 * vocabulary), (ends + 0.5) / (counts + 1)
 
 
 def score(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -140,54 +178,56 @@ def score(docs: DataFrame, tokenizer: str) -> DataFrame:
     false). ``base_score`` and ``score`` are base-10 logarithms of the text's
     chance by word counts alone and by the whole model; a word without a letter
     or sign that the tokenizer knows goes by its count. A null text is empty.
+    Each row is scored, and learned from, by itself, whether its doc_id or text
+    repeats or is null. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
     size, texts = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("training")).first()
-    n = size // BLOCK + 1
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int"))
-    totals = stored(word_totals(blocks, n), "word_totals")
-    known, tokens = totals.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    turns = F.array(*[F.lit(i) for i, share in enumerate(ROUNDS) for _ in range(share)])
+    turn = F.get(turns, F.pmod(F.xxhash64("doc_id", "text"), F.lit(sum(ROUNDS))).cast("int"))
+    code = stored(coded(docs.withColumn("round", turn), tokenizer, size // BUCKET + 1), "coded_texts")
+    totals = stored(word_totals(code.where("bucket is not null")), "word_totals")
+    known, once, tokens = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("known", "once", "tokens"))).first()
     known, tokens = known + (texts > 0), tokens + texts
-    model, starts, ends = fit(docs.where("training"), tokenizer)
-    state = docs.sparkSession.sparkContext.broadcast((model, starts, np.log(ends), np.log1p(-ends)))  # of a fixed size
+    vocabulary, of_texts = subwords(tokenizer).vocabulary, code.where("bucket is null")
+    model, starts, ends = fit(of_texts.where("training"), vocabulary, size)
+    state = docs.sparkSession.sparkContext.broadcast(  # of a fixed size
+        (model, *(np.append(x, 0) for x in (starts, np.log(ends), np.log1p(-ends)))))
     below = tokens + 0.5 * (known + 1)
+    end, new = np.log10((texts + 0.5) / below), (once + 0.5) / (tokens + 1)
 
     def run(own: pa.Table, counted: pa.Table) -> pa.Table:
-        encoder, (model, start_share, log_end, log_inside) = subwords(tokenizer), state.value
-        hashes, counts = (np.frombuffer(b"".join(counted[c].to_pylist()), t)
-                          for c, t in (("hashes", np.uint64), ("counts", np.int64)))
-        order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order]
+        model, start_share, log_end, log_inside = state.value
+        by_bucket = counted.sort_by("bucket")["counts"].to_pylist()
+        counts = np.frombuffer(b"".join(by_bucket), np.int64)
         found = []
-        for part in (s for b in own.combine_chunks().to_batches() for s in slices(b, "text", 1 << 20)):
-            w = words(part["text"])
-            count = counts[np.searchsorted(hashes, w.hashes)] if len(w.hashes) else np.zeros(0, np.int64)
+        for part in (s for b in own.combine_chunks().to_batches() for s in slices(b, "ids", 1 << 20)):
+            numbers = [np.frombuffer(x, np.int32) for x in part["words"].to_pylist()]
+            first = np.cumsum([0, *map(len, numbers)])
+            count = counts[np.concatenate(numbers)]
             by_count = (count + 0.5) / below
-            coded = [_tokens(encoder, t) for t in part["text"].to_pylist()]
-            ids = np.concatenate([i for i, _ in coded])
-            sizes = np.concatenate([s for _, s in coded])
-            last = np.cumsum(sizes)
-            chance = model.log_chances([i for i, _ in coded]).astype(float)
-            coded_words = sizes > 0
-            start, ending = (last - sizes)[coded_words], last[coded_words] - 1
+            coded_texts = _ids(part, vocabulary)
+            ids, last = np.concatenate(coded_texts), _last(part, coded_texts)
             mean = by_count.copy()
             if len(ids):
-                share = np.minimum(by_count[coded_words] / start_share[ids[start]], 1)
+                start = np.append(0, last[:-1] + 1)
+                chance = model.log_chances(coded_texts).astype(float)
+                share = np.minimum(by_count / np.maximum(start_share[ids[start]], 1e-30), 1)
                 begun = share * np.exp(chance[start])
                 chance += log_inside[ids]
-                chance[ending] += log_end[ids[ending]] - log_inside[ids[ending]]
-                mean[coded_words] = (begun + np.exp(np.add.reduceat(chance, start))) / 2
-            end = np.log10((texts + 0.5) / below)
+                chance[last] += log_end[ids[last]] - log_inside[ids[last]]
+                mean = np.where(ids[start] < vocabulary, (1 - new) * begun + new * np.exp(np.add.reduceat(chance, start)), by_count)
             sums = [np.concatenate([[0], np.cumsum(x)]) for x in (count > 0, np.log10(by_count), np.log10(mean))]
-            n_known, base, whole = (s[w.first[1:]] - s[w.first[:-1]] for s in sums)
+            n_known, base, whole = (s[first[1:]] - s[first[:-1]] for s in sums)
             found.append(pa.table({
-                "doc_id": part["doc_id"], "n_tokens": w.counts() + 1, "n_known": n_known.astype(np.int64) + (texts > 0),
+                "doc_id": part["doc_id"], "n_tokens": np.diff(first) + 1, "n_known": n_known.astype(np.int64) + (texts > 0),
                 "train_tokens": np.full(len(part), tokens), "base_score": base + end, "score": whole + end}))
         return pa.concat_tables(found) if found else pa.schema(
             [("doc_id", own.schema.field("doc_id").type), *((c, pa.int64()) for c in ("n_tokens", "n_known", "train_tokens")),
              ("base_score", pa.float64()), ("score", pa.float64())]).empty_table()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (blocks.groupBy("block").cogroup(totals.select("block", "hashes", "counts").groupBy("block"))
+    return (of_texts.select("block", "doc_id", "words", "ids", "ends").groupBy("block")
+            .cogroup(totals.select("block", "bucket", "counts").groupBy("block"))
             .applyInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, "
                                "score double"))

@@ -11,8 +11,8 @@ from collections import Counter
 import numpy as np
 
 from quayside.llm import jobs
-from quayside.llm.attention import Attention
-from quayside.llm.language_model import _stretches, fit, score
+from quayside.llm.attention import PARTS, STEP, Attention
+from quayside.llm.language_model import coded, fit, score
 from quayside.llm.subwords import subwords
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -41,9 +41,13 @@ def test_attention_is_causal_normal_and_learns():
     rng = np.random.default_rng(0)
     # Made up for the test: two kinds of text, each with ids of its own.
     texts = [rng.integers(0, 20, 150) + 20 * (i % 2) for i in range(120)]
-    model = Attention.new(np.bincount(np.concatenate(texts), minlength=40))
+    model = Attention(np.bincount(np.concatenate(texts), minlength=40))
     before = model.log_chances(texts[:10]).mean()
-    model.train(texts)
+    for _ in range(8):
+        parts = np.zeros((40, PARTS), np.float32)
+        model.learn(texts, parts)
+        assert math.isclose(parts.sum(), sum(map(len, texts)), rel_tol=1e-3)
+        model.set_parts(parts)
     after = model.log_chances([t[40:] for t in texts[:10]]).mean()
     assert after > before + 0.4
     text = texts[0]
@@ -68,11 +72,52 @@ def test_odd_rows(spark):
 def test_learns_from_whole_texts(spark):
     # Made up for the test: a long text without spaces between its words, and one word far from its start.
     text = "\t".join(["some", "words"] * 20_000 + ["harbour"] + ["other"] * 5000)
-    _, starts, ends = fit(spark.createDataFrame([(1, text)], "doc_id long, text string"), TOKENIZER)
     encoder = subwords(TOKENIZER)
+    docs = spark.createDataFrame([(1, text, True, 0)], "doc_id long, text string, training boolean, round int")
+    _, starts, ends = fit(coded(docs, TOKENIZER, 3).where("bucket is null"), encoder.vocabulary, len(text))
     size, first = encoder.vocabulary, {w: np.frombuffer(encoder.encode_words([w])[0], encoder.type)[0]
                                        for w in ("some", "words", "harbour", "other")}
     assert len(set(first.values())) == 4
     for word, n in (("some", 20_000), ("words", 20_000), ("harbour", 1), ("other", 5000)):
         assert math.isclose(starts[first[word]], (n + 0.5) / (45_001 + 0.5 * size))
-    assert all(_stretches(t) and all(_stretches(t)) for t in (text, "x" * 5000, "two " + "x" * 5000))
+        assert math.isclose(ends[first[word]], (n + 0.5) / (n + 1))
+
+
+def _plain_chance(model, ids, at):
+    """The chance of ids[at], by loops over what the model may see."""
+    n, w = len(model.chances), model.weights
+    begin = at // STEP * STEP - STEP
+    before = [model.vectors[ids[i] if i >= 0 else n] for i in range(begin, at)]
+    query = before[-1] @ w["query"]
+    force = [math.exp(query @ (v @ w["key"]) + w["distance"][len(before) - 1 - i]) for i, v in enumerate(before)]
+    found = sum(f * v for f, v in zip(force, before, strict=True)) / sum(force)
+    mix = np.exp(found @ w["value"] + before[-1] @ w["own"])
+    return float(mix @ model.chances[ids[at]] / mix.sum())
+
+
+def test_scores_equal_plain_loops(spark, monkeypatch):
+    # Made up for the test; the last word but one of the second text has nothing that the tokenizer knows.
+    texts = {1: "The ship left the harbour early, and " * 9, 2: "Containers unloaded \u00a0 quickly", 3: "the the", 4: ""}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    fitted = []
+    monkeypatch.setattr("quayside.llm.language_model.fit", lambda *a: fitted.append(fit(*a)) or fitted[0])
+    state = {r.doc_id: r.score for r in score(df.selectExpr("*", "true as training"), TOKENIZER).collect()}
+    model, starts, ends = fitted[0]
+    encoder = subwords(TOKENIZER)
+    own = {i: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t)] for i, t in texts.items()}
+    counts = Counter(w for t in own.values() for w in t)
+    below = sum(counts.values()) + 4 + 0.5 * (len(counts) + 2)
+    new = (sum(c == 1 for c in counts.values()) + 0.5) / (sum(counts.values()) + 5)
+    for i, t in own.items():
+        spelled = [np.frombuffer(x, encoder.type).tolist() or [encoder.vocabulary] for x in encoder.encode_words(t)]
+        ids, at, total = sum(spelled, []), 0, math.log10(4.5 / below)
+        for word, part in zip(t, spelled, strict=True):
+            by_count = (counts[word] + 0.5) / below
+            if part != [encoder.vocabulary]:
+                chances = [_plain_chance(model, ids, at + k) for k in range(len(part))]
+                whole = math.prod(chances) * ends[part[-1]] * math.prod(1 - ends[k] for k in part[:-1])
+                total += math.log10((1 - new) * min(by_count / starts[part[0]], 1) * chances[0] + new * whole)
+            else:
+                total += math.log10(by_count)
+            at += len(part)
+        assert math.isclose(state[i], total, rel_tol=1e-4), i
