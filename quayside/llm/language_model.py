@@ -70,13 +70,15 @@ def coded(docs: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
         for number, part in enumerate(s for b in batches for s in slices(b, "text", BLOCK)):
             block, w = task << 32 | number, words(part["text"])
             hashes, first, numbers = np.unique(w.hashes, return_index=True, return_inverse=True)
-            spelled = [np.frombuffer(x, encoder.type).astype(none.dtype) if x else none
-                       for x in encoder.encode_words([w.text(i) for i in first])]
-            size = np.fromiter(map(len, spelled), np.int64, len(spelled))
+            data = w.data.tobytes().lower()
+            spelled = encoder.encode_words([data[a:b].decode("utf-8", "replace")
+                                            for a, b in zip(w.start[first].tolist(), w.end[first].tolist(), strict=True)])
+            spelled = [x or none.astype(encoder.type).tobytes() for x in spelled]
+            size = np.fromiter(map(len, spelled), np.int64, len(spelled)) // encoder.bytes_per_id
             own = size[numbers]
             end = np.concatenate([[0], np.cumsum(own)])
             at = np.repeat((np.cumsum(size) - size)[numbers] - end[:-1], own) + np.arange(end[-1])
-            ids, last = np.concatenate([*spelled, none])[at], np.zeros(end[-1], bool)
+            ids, last = np.frombuffer(b"".join(spelled), encoder.type).astype(none.dtype)[at], np.zeros(end[-1], bool)
             last[end[1:] - 1] = True
             found = {"doc_id": part["doc_id"], "training": part["training"], "round": part["round"],
                      "words": _rows(numbers.astype(np.int32), w.first), "ids": _rows(ids, end[w.first]),
