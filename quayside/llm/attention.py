@@ -88,9 +88,10 @@ class Attention:
         key = _windows((vectors.reshape(-1, STEP, PARTS) @ w["key"]).reshape(-1, COMPARED))
         query = asking @ w["query"]
         score = query @ key.transpose(0, 2, 1)
-        score += w["distance"][_DISTANCE]
-        np.exp(np.minimum(score, 30, out=score), out=score)
-        score *= _SEEN
+        score += np.where(_SEEN, w["distance"][_DISTANCE], -np.inf)
+        # The greatest becomes 0, so that not all shares can vanish, however strong the weights are.
+        score -= score.max(2, keepdims=True)
+        np.exp(score, out=score)
         score /= score.sum(2, keepdims=True)
         found = score @ seen
         mix = found @ w["value"]

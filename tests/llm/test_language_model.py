@@ -58,6 +58,19 @@ def test_attention_is_causal_normal_and_learns():
         assert math.isclose(np.exp(chances).sum(), 1, rel_tol=1e-3)
 
 
+def test_chances_are_finite_however_strong_the_weights():
+    # Made up for the test: weights with which every id repels what it may see.
+    text = np.random.default_rng(0).integers(0, 40, 200)
+    model = Attention(np.bincount(text, minlength=40))
+    model.weights["distance"] -= 200
+    model.weights["query"] *= 500
+    model.weights["key"] *= 500
+    assert np.isfinite(model.log_chances([text])).all()
+    model.learn([text], parts := np.zeros((40, PARTS), np.float32))
+    assert math.isclose(parts.sum(), 200, rel_tol=1e-3)
+    assert np.isfinite(model.learned).all()
+
+
 def test_odd_rows(spark):
     # Made up for the test: nulls, an empty text, repeats, a word of a no-break space, and a column that clashes.
     rows = [(1, None, True, "x"), (2, "", True, "x"), (3, "some words some", True, "x"), (3, "some words", None, "x"),
