@@ -1,7 +1,8 @@
 """Structured Streaming jobs over cargo events.
 
-Cargo events are read as a file stream from the landing folder (one file per
-micro-batch by default) and cleaned with the batch cleaner. Progress is kept
+Cargo events are read as a file stream from the landing folder (files of up to
+one GB per micro-batch by default, so that many small files don't make many
+micro-batches) and cleaned with the batch cleaner. Progress is kept
 in a checkpoint folder under the shared folder, so a stopped job restarts
 from its last committed micro-batch.
 
@@ -47,11 +48,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def event_stream(spark: SparkSession, landing: Landing, files_per_trigger: int = 1) -> DataFrame:
-    """Raw cargo events as a stream, with the declared schema."""
+def event_stream(spark: SparkSession, landing: Landing, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Raw cargo events as a stream, with the declared schema; a micro-batch has one file at least."""
     path = landing.path("cargo_events")
     reader = (spark.readStream.schema(SCHEMAS["cargo_events"]).format(landing.fmt)
-              .option("maxFilesPerTrigger", files_per_trigger))
+              .option("maxBytesPerTrigger", bytes_per_trigger))
     if landing.fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     if _is_directory(spark, path):

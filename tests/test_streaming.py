@@ -11,6 +11,7 @@ from quayside.plans import cleaners
 from quayside.plans.model import Shipping
 from quayside.session import new_run_dir
 from quayside.sources.landing import Landing
+from quayside.sources.sinks import BATCH
 from quayside.streaming import cargo
 
 
@@ -82,6 +83,18 @@ def test_results_do_not_depend_on_files_stops_or_replays(spark, data_dir):
     assert [rows(job(spark, Landing(folder), folders)) for job in jobs] == before
 
 
+def test_small_files_share_a_micro_batch(spark, data_dir):
+    events, root = Landing(f"{data_dir}/odd").read(spark, "cargo_events"), new_run_dir(spark, "t-small-files")
+    events.repartition(6).write.parquet(f"{root}/cargo_events.parquet")
+    folders = cargo.StreamFolders(f"{root}/out")
+    got = cargo.maintain_port_delay_windows(spark, Landing(root), folders)
+    images = spark.read.parquet(folders.store.path("state", "window_images"))
+    assert images.select(BATCH).distinct().count() == 1
+    expected = cargo.delay_windows_of(earliest_per_key(
+        cleaners.clean_cargo_events(events).select(*cargo.FIRST_IMAGE_COLUMNS), "event_id", ["_extracted_at"]))
+    assert rows(got) == rows(expected)
+
+
 def test_delay_windows_count_first_images_only(spark, data_dir):
     root = f"{data_dir}/odd"
     got = cargo.port_delay_windows(spark, Landing(root),
