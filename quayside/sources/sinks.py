@@ -62,11 +62,13 @@ class TableStore:
                   partition_by: Sequence[str] = ()) -> int:
         """Replace a table (data and schema); returns the rows found after the write.
 
-        Partitioned tables are first clustered on their partition columns, so
-        each task writes few partition folders instead of every task writing
-        a small file into every folder.
+        Tables partitioned by day or month are first clustered on these columns,
+        so each task writes few partition folders instead of every task writing
+        a small file into every folder. Text columns, such as a status or a
+        region, have a handful of values, so their rows are written where they are.
         """
-        clustered = cluster_for_write(df, partition_by) if partition_by else df
+        few = all(isinstance(df.schema[c].dataType, StringType) for c in partition_by)
+        clustered = (_with_copies if few else cluster_for_write)(df, partition_by)
         writer = clustered.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*_folder_columns(df, partition_by))
@@ -143,15 +145,15 @@ def _folder_columns(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
 
 
 def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Range-partition rows on the partition columns before a partitioned write.
+    """Bring rows of the same partition together before a partitioned write, in one pass over them.
 
-    Each task then writes a contiguous run of partition values (few files per
-    folder), while a row hash as the last range key lets one very large
-    partition value spread over several tasks. The task count is explicit,
-    so adaptive execution does not fold the write into a single task. Text
-    columns get the marked copies that name the folders.
+    Each task then writes few partition folders. Adaptive execution cuts a very
+    large partition into several tasks and joins small ones. Text columns get
+    the marked copies that name the folders.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    copies = {COPY + c: F.concat(F.lit("="), F.col(c)) for c in partition_by if isinstance(df.schema[c].dataType, StringType)}
-    return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread).withColumns(copies)
+    return _with_copies(df.hint("rebalance", *map(F.col, partition_by)), partition_by)
+
+
+def _with_copies(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return df.withColumns({COPY + c: F.concat(F.lit("="), F.col(c)) for c in partition_by
+                           if isinstance(df.schema[c].dataType, StringType)})

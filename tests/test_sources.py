@@ -80,3 +80,19 @@ def test_csv_files_with_odd_text_reach_bronze(spark):
     stored = w.bronze("ports").select("port_id", "port_name", "annual_capacity_teu", "_source_path")
     assert rows(stored) == rows(text.selectExpr(
         "port_id", "nullif(port_name, '')", "if(annual_capacity_teu = '12', 12L, null)", "_source_file"))
+
+
+def test_partitioned_tables_take_one_pass_over_their_rows(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        read.add(1)
+        return i, i % 3, f"status {i % 2}"
+
+    rows = spark.sparkContext.parallelize(range(600), 4).map(counted).toDF("id long, month long, status string")
+    store = TableStore(new_run_dir(spark, "t-one-pass"))
+    for i, by in enumerate((["month"], ["status"]), start=1):
+        assert store.overwrite(rows, "gold", by[0], by) == 600
+        assert read.value == i * 600
+        stored = store.read(spark, "gold", by[0]).select(*rows.columns)
+        assert sorted(map(tuple, stored.collect())) == [(i, i % 3, f"status {i % 2}") for i in range(600)]
