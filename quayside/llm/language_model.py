@@ -139,7 +139,6 @@ def fit(texts: DataFrame, vocabulary: int, size: int) -> tuple[Attention, np.nda
     Takes coded training texts and about how many bytes of text they stand for.
     """
     def count(batches):
-        subwords.cache_clear()  # Texts are encoded by now, and the words remembered for that take much memory.
         total = [np.zeros(vocabulary + 1, np.int64) for _ in range(3)]
         for part in (s for b in batches for s in slices(b, "ids")):
             own = _ids(part, vocabulary)
