@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import content_hash
-from quayside.operators.joins import materialize
+from quayside.operators.joins import materialize, measured
 from quayside.sources.sinks import TableStore
 
 BUCKET = "_key_bucket"
+#: The folder that a key's row stays in, in tables that ``merge_latest_at_home`` maintains.
+HOME = "_home"
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column],
@@ -81,6 +83,39 @@ def merge_latest(store: TableStore, layer: str, name: str, batch: DataFrame, key
     return merge_reduce(store, layer, name, batch, keys, reduce, buckets)
 
 
+def merge_latest_at_home(store: TableStore, layer: str, name: str, batch: DataFrame, key: str,
+                         order: Sequence[str], home: Column) -> int:
+    """As ``merge_latest``, for tables whose keys get later images soon after the first, if at all.
+
+    A new key's row goes to the folder that ``home`` names, say, a month, and
+    stays there whatever images follow. So a merge rewrites only the folders
+    that have keys of the batch, not the whole table. ``home`` is text with few
+    values. The batch is read several times, so it must come from storage.
+    """
+    spark, columns = batch.sparkSession, batch.columns
+    store.recover(spark, layer, name)
+    home = F.coalesce(home, F.lit(""))
+    by = [*order, content_hash(columns)]
+    incoming = latest_per_key(batch, key, by, tie_break_on_content=False)
+    if not store.exists(spark, layer, name):
+        return store.swap(incoming.withColumn(HOME, home), layer, name, [HOME])
+    stored = store.read(spark, layer, name)
+    keys = batch.select(F.col(key).alias("_key"))
+    known = stored.select(F.col(key).alias("_key"), F.col(HOME).alias("_kept"))
+    known, small = measured(known.join(keys.withColumnRenamed("_key", "_new"), F.expr("_key <=> _new"), "left_semi"))
+    homes = batch.select(home.alias(HOME)).union(known.select("_kept")).distinct()
+    touched = [r[0] for r in homes.collect()]  # names of folders
+    if not touched:
+        return 0
+    incoming = (incoming.join(F.broadcast(known) if small else known, F.col(key).eqNullSafe(F.col("_key")), "left")
+                .withColumn(HOME, F.coalesce("_kept", home)))
+    again = incoming.where(F.col("_kept").isNotNull()).select(*columns, HOME)
+    merged = latest_per_key(stored.where(F.col(HOME).isin(touched)).select(*columns, HOME).unionByName(again),
+                            [key, HOME], by, tie_break_on_content=False)
+    new = incoming.where(F.col("_kept").isNull()).select(*columns, HOME)
+    return store.swap(merged.select(*columns, HOME).unionByName(new), layer, name, [HOME])
+
+
 def merge_reduce(store: TableStore, layer: str, name: str, batch: DataFrame, keys: Sequence[str],
                  reduce, buckets: int = 64) -> int:
     """Merge ``batch`` into a keyed stored table with an idempotent per-key reduction.

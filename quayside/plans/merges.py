@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.history import merge_scd2
 from quayside.operators.joins import materialize
-from quayside.operators.merge import BUCKET, merge_latest, replace_partitions_with
+from quayside.operators.merge import BUCKET, merge_latest, merge_latest_at_home, replace_partitions_with
 from quayside.plans import cleaners
 from quayside.plans.model import FACT_BOOKINGS_COLUMNS, FACT_EVENTS_COLUMNS, HISTORIES, Settings, Shipping, fact_bookings, history_of
 from quayside.session import new_run_dir
@@ -78,8 +78,8 @@ def current_bookings(model: Shipping) -> DataFrame:
 
 def merge_cargo_events(store: TableStore, batch: DataFrame) -> int:
     """Merge a cleaned batch of cargo events; the image with the latest extract stamp wins."""
-    return merge_latest(store, "silver", "cargo_events_current", batch.select(*EVENT_COLUMNS),
-                        "event_id", ["_extracted_at"])
+    return merge_latest_at_home(store, "silver", "cargo_events_current", batch.select(*EVENT_COLUMNS),
+                                "event_id", ["_extracted_at"], F.substring("_extracted_at", 1, 7))
 
 
 def cargo_events_dedup_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -59,17 +59,17 @@ class TableStore:
             return False
 
     def overwrite(self, df: DataFrame, layer: str, name: str,
-                  partition_by: Sequence[str] = ()) -> int:
+                  partition_by: Sequence[str] = (), clustered: bool = False) -> int:
         """Replace a table (data and schema); returns the rows found after the write.
 
         Tables partitioned by day or month are first clustered on these columns,
         so each task writes few partition folders instead of every task writing
         a small file into every folder. Text columns, such as a status or a
         region, have a handful of values, so their rows are written where they are.
+        So are rows that come ``clustered``, read from a table with the same folders.
         """
-        few = all(isinstance(df.schema[c].dataType, StringType) for c in partition_by)
-        clustered = (_with_copies if few else cluster_for_write)(df, partition_by)
-        writer = clustered.write.mode("overwrite").format(self.fmt)
+        rows = _with_copies(df, partition_by) if clustered else cluster_for_write(df, partition_by)
+        writer = rows.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*_folder_columns(df, partition_by))
         writer.save(self.path(layer, name))
@@ -149,9 +149,12 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
     Each task then writes few partition folders. Adaptive execution cuts a very
     large partition into several tasks and joins small ones. Text columns get
-    the marked copies that name the folders.
+    the marked copies that name the folders. They have a handful of values, so
+    rows in folders by text alone stay where they are.
     """
-    return _with_copies(df.hint("rebalance", *map(F.col, partition_by)), partition_by)
+    if not all(isinstance(df.schema[c].dataType, StringType) for c in partition_by):
+        df = df.hint("rebalance", *map(F.col, partition_by))
+    return _with_copies(df, partition_by)
 
 
 def _with_copies(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -55,6 +55,24 @@ def test_event_merge_does_not_depend_on_batches(spark, data_dir):
     assert rows(one.read(spark, "silver", "cargo_events_current").select(*cols)) == rows(expected)
 
 
+def test_event_merge_rewrites_only_months_with_its_events(spark):
+    def events(*rows):
+        # Made up for the test: (event_id, delay_hours, _extracted_at).
+        found = spark.createDataFrame(rows, "event_id string, delay_hours int, _extracted_at string")
+        return found.withColumns({c: F.lit(None).cast("string") for c in merges.EVENT_COLUMNS if c not in found.columns})
+
+    store = TableStore(new_run_dir(spark, "t-months"))
+    merges.merge_cargo_events(store, events(("a", 1, "2023-01-05"), ("b", 1, "2023-02-05"), (None, 1, "2023-02-06"), ("c", 1, None)))
+    before = {p: t for p, t in _files(store.path("silver", "cargo_events_current")).items() if "2023-01" in p}
+    later = events(("b", 2, "2023-03-01"), ("b", 0, "2023-01-01"), ("d", 2, "2023-03-02"), (None, 2, "2023-03-03"))
+    for _ in range(2):
+        merges.merge_cargo_events(store, later.where("_extracted_at > '2023-02'"))
+    assert before and before.items() <= _files(store.path("silver", "cargo_events_current")).items()
+    merges.merge_cargo_events(store, later)
+    stored = store.read(spark, "silver", "cargo_events_current").select("event_id", "delay_hours")
+    assert rows(stored) == [("a", 1), ("b", 2), ("c", 1), ("d", 2), (None, 2)]
+
+
 def _files(folder):
     out = {}
     for dirpath, _, names in os.walk(folder):
