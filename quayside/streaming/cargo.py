@@ -286,6 +286,11 @@ ALERTS = ("event_id string, booking_id string, port_id string, event_type string
 ALERT_COLUMNS = [column.split()[0] for column in ALERTS.split(", ")]
 
 
+def unsent(alerts: DataFrame, sent: DataFrame) -> DataFrame:
+    """Alerts for events without an earlier one. Those sent grow with the table, so they are never broadcast."""
+    return alerts.join(sent.hint("merge"), "event_id", "left_anti")
+
+
 def _alerts(folders: StreamFolders, threshold: int):
     def update(batch: DataFrame, batch_id: int) -> None:
         clean = cleaners.clean_cargo_events(batch).where(F.col("delay_hours") >= threshold)
@@ -293,7 +298,7 @@ def _alerts(folders: StreamFolders, threshold: int):
         alerts = first.select(*ALERT_COLUMNS[:-1], utc_text_to_timestamp("_extracted_at").alias("alerted_at"))
         # A replayed micro-batch must not take its own first alerts for earlier ones.
         sent = _written(batch.sparkSession, folders, "alerts", "delay_alerts", f"event_id string, {BATCH} long")
-        alerts = alerts.join(sent.where(F.col(BATCH) < batch_id), "event_id", "left_anti")
+        alerts = unsent(alerts, sent.where(F.col(BATCH) < batch_id))
         folders.store.append(alerts.select(*ALERT_COLUMNS), "alerts", "delay_alerts", batch_id)
     return update
 

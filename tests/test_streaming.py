@@ -123,3 +123,9 @@ def test_live_windows_are_right_after_every_micro_batch(spark, data_dir):
     again = parts.where(F.col("part") == 2).drop("part")
     cargo._live_windows(folders)(again, 2)
     assert sorted(map(str, cargo.live_port_delay_windows(spark, folders).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_sent_alerts_are_never_broadcast(spark):
+    found = cargo.unsent(*(spark.range(n).selectExpr("cast(id as string) event_id") for n in (9, 4)))
+    assert found.count() == 5
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
