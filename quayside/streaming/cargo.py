@@ -122,8 +122,9 @@ FIRST_IMAGES = "event_id string, port_id string, event_timestamp timestamp, dela
 
 def _first_images(folders: StreamFolders):
     def update(batch: DataFrame, batch_id: int) -> None:
+        # Few events are sent again, so to reduce a micro-batch by itself would cost a shuffle and save no space.
         clean = cleaners.clean_cargo_events(batch).select(*FIRST_IMAGE_COLUMNS)
-        folders.store.append(earliest_per_key(clean, "event_id", ["_extracted_at"]), "state", "first_images", batch_id)
+        folders.store.append(clean, "state", "first_images", batch_id)
     return update
 
 

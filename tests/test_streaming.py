@@ -125,6 +125,16 @@ def test_live_windows_are_right_after_every_micro_batch(spark, data_dir):
     assert sorted(map(str, cargo.live_port_delay_windows(spark, folders).collect())) == sorted(map(str, expected.collect()))
 
 
+def test_micro_batches_are_stored_without_a_reduction_of_their_own(spark, data_dir):
+    root, events = new_run_dir(spark, "t-images"), Landing(f"{data_dir}/sf0.001").read(spark, "cargo_events")
+    events.union(events).write.parquet(f"{root}/cargo_events.parquet")  # every event is sent twice
+    landing, folders = Landing(root), cargo.StreamFolders(f"{root}/out")
+    clean = cleaners.clean_cargo_events(landing.read(spark, "cargo_events"))
+    assert clean.count() > clean.select("event_id").distinct().count()
+    cargo.port_delay_windows(spark, landing, folders)
+    assert folders.store.count(spark, "state", "first_images") == clean.count()
+
+
 def test_sent_alerts_are_never_broadcast(spark):
     found = cargo.unsent(*(spark.range(n).selectExpr("cast(id as string) event_id") for n in (9, 4)))
     assert found.count() == 5
