@@ -9,9 +9,9 @@ from its last committed micro-batch.
 * ``ingest_bronze_stream``: append-only Bronze table through the exactly-once
   file sink.
 * ``port_delay_windows``, ``shipment_latest_status`` and ``delay_alerts``
-  reduce each micro-batch by key in ``foreachBatch`` and write it to a
-  partition of its own, so its cost does not grow with what is stored. Readers
-  reduce all partitions once more (earliest image, latest image, logical or).
+  write what they need of each micro-batch to a partition of its own in
+  ``foreachBatch``, so its cost does not grow with what is stored. Readers
+  reduce all partitions by key once (earliest image, latest image, logical or).
   A micro-batch that is replayed after a failure replaces its own partition,
   and the results do not depend on how rows were split into micro-batches.
 * ``maintain_port_delay_windows`` keeps the windows themselves current after
@@ -252,7 +252,7 @@ def _event_images(folders: StreamFolders):
                  .where(F.col("booking_id").isNotNull() & F.col("event_timestamp").isNotNull())
                  .select("booking_id", "event_id", *STATUS_VALUES,
                          F.coalesce(F.col("delay_hours") > 0, F.lit(False)).alias("any_delay")))
-        folders.store.append(_reduce_event_images(clean, ["booking_id", "event_id"]), "state", "event_images", batch_id)
+        folders.store.append(clean, "state", "event_images", batch_id)
     return update
 
 

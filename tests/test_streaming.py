@@ -133,6 +133,9 @@ def test_micro_batches_are_stored_without_a_reduction_of_their_own(spark, data_d
     assert clean.count() > clean.select("event_id").distinct().count()
     cargo.port_delay_windows(spark, landing, folders)
     assert folders.store.count(spark, "state", "first_images") == clean.count()
+    cargo.shipment_latest_status(spark, landing, folders)
+    known = clean.where("booking_id is not null and event_timestamp is not null")
+    assert folders.store.count(spark, "state", "event_images") == known.count()
 
 
 def test_sent_alerts_are_never_broadcast(spark):
