@@ -245,7 +245,10 @@ class Warehouse:
         facts = {name: self.fact(name) for name in FACT_PARTITIONS}
         rows = []
         for name, df in facts.items():
-            n = self.store.overwrite(df, "gold", name, FACT_PARTITIONS[name])
+            entity, _, _, histories = FACTS[name]
+            # Lookups in small histories leave the rows in the order of the Silver table's folders.
+            clustered = FACT_PARTITIONS[name] == SILVER_PARTITIONS[entity] and all(map(self.small, histories))
+            n = self.store.overwrite(df, "gold", name, FACT_PARTITIONS[name], clustered)
             rows.append((name, "FACT", n))
         return self._report(rows, "table_name string, table_type string, row_count bigint")
 

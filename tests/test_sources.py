@@ -96,3 +96,24 @@ def test_partitioned_tables_take_one_pass_over_their_rows(spark):
         assert read.value == i * 600
         stored = store.read(spark, "gold", by[0]).select(*rows.columns)
         assert sorted(map(tuple, stored.collect())) == [(i, i % 3, f"status {i % 2}") for i in range(600)]
+
+
+def test_clustered_rows_are_written_where_they_are(spark):
+    store, rows_of_a_day = TableStore(new_run_dir(spark, "t-clustered")), spark.range(0, 8, 1, 4).selectExpr("id", "1 day")
+    for clustered, files in ((False, 1), (True, 4)):
+        assert store.overwrite(rows_of_a_day, "gold", "t", ["day"], clustered) == 8
+        assert len(store.read(spark, "gold", "t").inputFiles()) == files
+
+
+def test_facts_keep_the_order_of_silver_folders_unless_a_history_is_large(spark):
+    told = {}
+
+    class Recording(TableStore):
+        def overwrite(self, df, layer, name, partition_by=(), clustered=False):
+            told[name] = clustered
+            return 0
+
+    w = wh.Warehouse.create(spark, "unused")
+    w.store, w.fact, w.small = Recording("unused"), lambda name: None, lambda entity: entity != "accounts"
+    w.gold_facts_build()
+    assert told == {"fact_bookings": False, "fact_cargo_events": True, "fact_cases": False}
