@@ -17,6 +17,10 @@ _SPACES = re.compile(r" (?=\s)| $")
 _CUT = re.compile(r" (?=\S)")
 #: Latin letters, then an ASCII character that is no letter: the two parts never share a token.
 _LETTERS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([\t-\r -@\[-`{-~].*)", re.S)
+#: A word that begins a piece, with the space before it.
+_WORD = re.compile(r" [A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\t-\r -@\[-`{-~]|$)")
+#: So many new words are encoded in one call, which takes half as long as a call for each.
+TOGETHER = 256
 
 
 class Subwords:
@@ -49,6 +53,20 @@ class Subwords:
             self._known[piece] = found
         return found
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode the first words of new pieces, many of them as one text, and remember their ids."""
+        found = (_WORD.match(p) for p in pieces)
+        new = [w for w in dict.fromkeys(m[0] for m in found if m) if w not in self._known and len(w) <= 64]
+        for i in range(0, len(new), TOGETHER):
+            words = new[i:i + TOGETHER]
+            coded = self._tokenizer.encode("".join(words), add_special_tokens=False)
+            ids, word = np.array(coded.ids, self.type), np.array(coded.word_ids, np.int64)
+            first = np.flatnonzero(np.diff(word, prepend=-1)).tolist()
+            if len(first) == len(words):  # else each is encoded by itself when it is looked up
+                data, size = ids.tobytes(), self.bytes_per_id
+                self._known.update((w, data[a * size:b * size])
+                                   for w, a, b in zip(words, first, [*first[1:], len(ids)], strict=True))
+
     def pieces(self, text: str) -> list[str]:
         """Cut a text where no token can cross."""
         parts = _CUT.split(text) if _SPACES.search(text) else text.split(" ")
@@ -63,7 +81,10 @@ class Subwords:
         if len(self._known) > self._remembered:
             self._known.clear()
         found = list(map(self._known.get, pieces))
-        return [self._piece(p) if f is None else f for p, f in zip(pieces, found, strict=True)] if None in found else found
+        if None not in found:
+            return found
+        self._learn([p for p, f in zip(pieces, found, strict=True) if f is None])
+        return [self._piece(p) if f is None else f for p, f in zip(pieces, found, strict=True)]
 
 
 @lru_cache(maxsize=2)

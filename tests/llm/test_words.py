@@ -66,3 +66,23 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, medium, spark):
               "<|endoftext|> x", "日本語 text　wide", "don't\tstop\r\nnow²x½ naïve9", "x\n \n y", "\n \n"]
     for text in texts:
         assert own.encode(text).tolist() == own._tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_new_words_are_encoded_together():
+    class Counting:
+        calls = 0
+
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode(self, *args, **options):
+            self.calls += 1
+            return self.tokenizer.encode(*args, **options)
+
+    text = "new" + "".join(f" w{a}{b}é" for a in "abcdefghij" for b in "abcdefghij") + " end."
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        own = Subwords(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        expected = own._tokenizer.encode(text, add_special_tokens=False).ids
+        own._tokenizer = Counting(own._tokenizer)
+        assert own.encode(text).tolist() == expected
+        assert own._tokenizer.calls < 10
