@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.attention import PARTS, Attention
-from quayside.llm.subwords import subwords
+from quayside.llm.subwords import spread, subwords
 from quayside.llm.tables import stored, summed
 from quayside.llm.words import slices, words
 
@@ -74,11 +74,8 @@ def coded(docs: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
             spelled = encoder.encode_words([data[a:b].decode("utf-8", "replace")
                                             for a, b in zip(w.start[first].tolist(), w.end[first].tolist(), strict=True)])
             spelled = [x or none.astype(encoder.type).tobytes() for x in spelled]
-            size = np.fromiter(map(len, spelled), np.int64, len(spelled)) // encoder.bytes_per_id
-            own = size[numbers]
-            end = np.concatenate([[0], np.cumsum(own)])
-            at = np.repeat((np.cumsum(size) - size)[numbers] - end[:-1], own) + np.arange(end[-1])
-            ids, last = np.frombuffer(b"".join(spelled), encoder.type).astype(none.dtype)[at], np.zeros(end[-1], bool)
+            ids, end = spread(spelled, numbers, encoder.type)
+            ids, last = ids.astype(none.dtype), np.zeros(end[-1], bool)
             last[end[1:] - 1] = True
             found = {"doc_id": part["doc_id"], "training": part["training"], "round": part["round"],
                      "words": _rows(numbers.astype(np.int32), w.first), "ids": _rows(ids, end[w.first]),

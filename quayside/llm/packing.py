@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.subwords import subwords
 from quayside.llm.tables import stored
+from quayside.llm.words import slices
 
 #: Pieces of one length that are ranked in one task; more are spread over several.
 RANKED_TOGETHER = 100_000
@@ -104,10 +105,10 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids
     """
     def cut(batches):
         encoder = subwords(tokenizer)
-        for batch in batches:
+        for batch in (part for b in batches for part in slices(b, "text")):
             index, rows = [], []
-            for i, text in enumerate(batch["text"]):
-                ids = np.append(encoder.encode(text.as_py()).astype("<u4"), np.uint32(end_id))
+            for i, own in enumerate(encoder.encode_all(batch["text"])):
+                ids = np.append(own.astype("<u4"), np.uint32(end_id))
                 start = 0
                 for piece, stop in enumerate(range(len(ids) % capacity or capacity, len(ids) + 1, capacity)):
                     data = ids[start:stop].tobytes()

@@ -3,7 +3,8 @@
 Both kinds of tokenizer used here cut a text before a space that is followed by
 another character than white space, and after a newline that is. What stands
 between two such cuts is encoded by itself once and then looked up, which gives
-the same ids as encoding the text as a whole.
+the same ids as encoding the text as a whole. Where many texts are encoded, numpy
+finds the distinct parts of all of them, so that only these are looked up.
 """
 
 from __future__ import annotations
@@ -12,17 +13,57 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+
+from quayside.llm.words import SEGMENT, hashed, utf8
 
 _SPACES = re.compile(r" (?=\s)| $")
 _CUT = re.compile(r" (?=\S)")
-#: Latin letters, then an ASCII character that is no letter: the two parts never share a token.
-_LETTERS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([\t-\r -@\[-`{-~].*)", re.S)
-#: A word that begins a piece, with the space before it.
-_WORD = re.compile(r" [A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\t-\r -@\[-`{-~]|$)")
+#: Latin letters (but İ, whose lower case ends with a mark), then an ASCII character that is no letter: these never share a token.
+_LETTERS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([\t-\r -@\[-`{-~].*)", re.S)
+#: A word that begins a piece, with a space before it or not.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[\t-\r -@\[-`{-~]|\Z)")
 #: So many new words are encoded in one call, which takes half as long as a call for each.
 TOGETHER = 256
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to the letters of ``_LETTERS``."""
+    after = np.append(data[1:], np.uint8(0))
+    wide = (data >= 0xC3) & (data <= 0xC9)
+    wide &= ~((data == 0xC3) & ((after == 0x97) | (after == 0xB7)) | (data == 0xC4) & (after == 0xB0) | (data == 0xC9) & (after >= 0x90))
+    small = data | np.uint8(32)
+    found = (small >= 97) & (small <= 122) | wide
+    found[1:] |= wide[:-1]
+    return found
+
+
+def parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where to cut the bytes of texts that begin at ``offsets``, so that no token can cross: the start of each part.
+
+    Texts are cut after letters, before a space and after a newline, as above.
+    Where telling white space takes more than a byte or two, they are not.
+    """
+    letter, plain = _letters(data), (data > 32) & (data < 127)
+    solid = plain | (data >= 0xC3) & ((data < 0xE1) | (data > 0xE3))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    cut[:-2] |= (data[:-1] == 32) & solid[1:]
+    cut[2:-1] |= (plain | letter)[:-2] & (data[1:-1] == 10) & solid[2:]
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
+
+
+def spread(found: list[bytes], numbers: np.ndarray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a sequence of words or parts, given by their numbers in ``found``, and where each one's begin and end."""
+    size = np.fromiter(map(len, found), np.int64, len(found)) // kind.itemsize
+    own = size[numbers]
+    ends = np.concatenate([[0], np.cumsum(own)])
+    at = np.repeat((np.cumsum(size) - size)[numbers] - ends[:-1], own)
+    at += np.arange(ends[-1])
+    return np.frombuffer(b"".join(found), kind)[at], ends
+
+
 class Subwords:
     """Encodes texts; ``remembered`` bounds how many pieces of text are kept with their ids."""
 
@@ -55,17 +96,22 @@ class Subwords:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode the first words of new pieces, many of them as one text, and remember their ids."""
-        found = (_WORD.match(p) for p in pieces)
-        new = [w for w in dict.fromkeys(m[0] for m in found if m) if w not in self._known and len(w) <= 64]
-        for i in range(0, len(new), TOGETHER):
-            words = new[i:i + TOGETHER]
-            coded = self._tokenizer.encode("".join(words), add_special_tokens=False)
-            ids, word = np.array(coded.ids, self.type), np.array(coded.word_ids, np.int64)
-            first = np.flatnonzero(np.diff(word, prepend=-1)).tolist()
-            if len(first) == len(words):  # else each is encoded by itself when it is looked up
-                data, size = ids.tobytes(), self.bytes_per_id
-                self._known.update((w, data[a * size:b * size])
-                                   for w, a, b in zip(words, first, [*first[1:], len(ids)], strict=True))
+        found = {m[0] for m in map(_WORD.match, pieces) if m}
+        new = [w for w in found if len(w) <= 64 and w not in self._known]
+        # Words without a space before them are kept apart by newlines, which may have ids of their own.
+        for words, between in (([w for w in new if w[0] == " "], ""), ([w for w in new if w[0] != " "], "\n")):
+            for i in range(0, len(words), TOGETHER):
+                self._learn_together(words[i:i + TOGETHER], between)
+
+    def _learn_together(self, words: list[str], between: str) -> None:
+        coded = self._tokenizer.encode(between.join(words), add_special_tokens=False)
+        ids, word = np.array(coded.ids, self.type), np.array(coded.word_ids, np.int64)
+        edges = np.append(np.flatnonzero(np.diff(word, prepend=-1)), len(ids))
+        step = 2 if between and len(edges) == 2 * len(words) else 1
+        start, end = edges[:-1:step].tolist(), edges[1::step].tolist()
+        if len(start) == len(words):  # else each is encoded by itself when it is looked up
+            data, size = ids.tobytes(), self.bytes_per_id
+            self._known.update((w, data[a * size:b * size]) for w, a, b in zip(words, start, end, strict=True))
 
     def pieces(self, text: str) -> list[str]:
         """Cut a text where no token can cross."""
@@ -76,6 +122,27 @@ class Subwords:
         """All ids of a text, as unsigned integers; none for null or an empty text."""
         return np.frombuffer(b"".join(self.encode_words(self.pieces(text or ""))), self.type)
 
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """All ids of each of many texts, as ``encode`` gives them."""
+        data, offsets = utf8(texts)
+        if not len(data):
+            return [np.zeros(0, self.type)] * len(texts)
+        start = parts(data, offsets)
+        end, hashes, at = np.append(start[1:], len(data)), [], 0
+        while at < len(start):
+            to = max(at + 1, int(np.searchsorted(end, start[at] + SEGMENT, "right")))
+            low = start[at]
+            hashes.append(hashed(data[low:end[to - 1]], start[at:to] - low, end[at:to] - low))
+            at = to
+        distinct, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        one = np.zeros(len(distinct), np.int64)
+        one[numbers] = np.arange(len(start))  # any place of each
+        whole = data.tobytes()
+        found = self.encode_words([whole[a:b].decode() for a, b in zip(start[one].tolist(), end[one].tolist(), strict=True)])
+        ids, ends = spread(found, numbers, self.type)
+        first = ends[np.searchsorted(start, offsets)]
+        return [ids[a:b] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+
     def encode_words(self, pieces: list[str]) -> list[bytes]:
         """The ids of each of several words or pieces, as the bytes of unsigned integers."""
         if len(self._known) > self._remembered:

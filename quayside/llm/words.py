@@ -17,7 +17,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Texts are hashed in segments of about this many bytes, which fit the processor's cache.
-_SEGMENT = 1 << 18
+SEGMENT = 1 << 18
 _POWERS: list[np.ndarray] = []
 
 
@@ -30,12 +30,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _POWERS or len(_POWERS[0]) < n:
-        size = max(n, _SEGMENT + 1)
+        size = max(n, SEGMENT + 1)
         _POWERS[:] = [np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, b, np.uint64)]))
                       for b in (_BASE, _INVERSE)]
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
+def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of some bytes; equal stretches have equal ones."""
+    power, inverse = _powers(len(data) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1])])
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 @dataclass
 class Words:
     """The words of several texts in order: text i has words first[i] to first[i + 1]."""
@@ -77,7 +84,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray):
     """Cut the bytes between texts or, in texts longer than a segment, at white space."""
     at, total = 0, len(data)
     while at < total:
-        to = at + _SEGMENT
+        to = at + SEGMENT
         if to >= total:
             to = total
         else:
@@ -110,9 +117,7 @@ def words(texts: pa.Array) -> Words:
         after = np.concatenate([word[1:], [False]])
         after[cuts - 1] = False
         start, end = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
-        power, inverse = _powers(hi - lo + 1)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((b.astype(np.uint64) + np.uint64(1)) * power[:-1])])
-        hashes.append(mix((total[end] - total[start]) * inverse[start]))
+        hashes.append(hashed(b, start, end))
         starts.append(start + lo)
         ends.append(end + lo)
     if not hashes:

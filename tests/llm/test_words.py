@@ -66,6 +66,23 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, medium, spark):
               "<|endoftext|> x", "日本語 text　wide", "don't\tstop\r\nnow²x½ naïve9", "x\n \n y", "\n \n"]
     for text in texts:
         assert own.encode(text).tolist() == own._tokenizer.encode(text or "", add_special_tokens=False).ids
+    for text, ids in zip(texts, own.encode_all(pa.array(texts)), strict=True):
+        assert ids.tolist() == own.encode(text).tolist()
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_are_encoded_by_their_distinct_parts(name):
+    own = Subwords(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    # Made up for the test: words of letters with and without marks, beside digits, signs and all kinds of white space.
+    texts = [f"{a}{b}{c} {a}\n{c}{b} x" for a in ("the", "É", "aİ", "don't", "7") for b in (",", "\n", "  ", "_", "\u0301", "\u3000")
+             for c in ("Fox", "ж", "½", "'s", "\u2028", "日本")]
+    looked_up = []
+    encode_words = own.encode_words
+    own.encode_words = lambda pieces: looked_up.extend(pieces) or encode_words(pieces)
+    found = own.encode_all(pa.array([*texts, None, "", *texts]))
+    assert len(looked_up) == len(set(looked_up))
+    expected = [own._tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in found] == [*expected, [], [], *expected]
 
 
 def test_new_words_are_encoded_together():
