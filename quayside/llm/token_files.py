@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.subwords import subwords
+from quayside.llm.words import slices
 
 #: (ids in a word, bits of each) by selector; selector 0 says that the next word is one id.
 SELECTORS = [(1, 64), (120, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6),
@@ -101,10 +102,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
                    "n_tokens": [len(x) for x in ids], "words": data.astype("<u8").tobytes()}
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        for batch in (part for b in batches for part in slices(b, "text")):
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"]), strict=True):
                 names.append(doc_id)
-                ids.append(np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
+                ids.append(np.append(own, np.uint32(end_id)))
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield close()
