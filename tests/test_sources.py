@@ -117,3 +117,19 @@ def test_facts_keep_the_order_of_silver_folders_unless_a_history_is_large(spark)
     w.store, w.fact, w.small = Recording("unused"), lambda name: None, lambda entity: entity != "accounts"
     w.gold_facts_build()
     assert told == {"fact_bookings": False, "fact_cargo_events": True, "fact_cases": False}
+
+
+def test_stored_tables_are_smaller_than_by_default(spark, small, tmp_path):
+    bookings = Landing(small).read(spark, "bookings").coalesce(1)
+    bookings.write.option("compression", "snappy").parquet(f"{tmp_path}/default")
+    store = TableStore(str(tmp_path / "tables"))
+    store.overwrite(bookings, "bronze", "bookings")
+    store.add(bookings, "bronze", "added")
+    store.append(bookings, "bronze", "appended", 1)
+
+    def size(folder):
+        return sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+
+    for name in ("bookings", "added", "appended"):
+        assert size(tmp_path / "tables/bronze" / name) < 0.85 * size(tmp_path / "default")
+        assert store.read(spark, "bronze", name).count() == bookings.count()
