@@ -37,6 +37,8 @@ LEADERS = 3
 UNLIKELY = 16.0
 #: Documents in a block.
 BLOCK = 128
+#: Bytes of text whose shingles are made at once. Their arrays take many times as much memory.
+TEXT = 1 << 20
 #: Shingles that are counted in one task, about.
 COUNTED = 4_000_000
 
@@ -86,7 +88,7 @@ def worth_confirming(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndar
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT):
                 found, first = _sets(part["text"], size)
                 registers = sketch(found, first)
                 n = np.diff(first)
@@ -132,7 +134,7 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     """The distinct shingles of each document, as the bytes of their sorted hashes."""
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT):
                 found, first = _sets(part["text"], size)
                 data = [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(data, pa.binary())], ["doc_id", "shingles"])
