@@ -85,19 +85,21 @@ class Attention:
         w = self.weights
         vectors = self.vectors[ids]
         seen, asking = _windows(vectors), vectors[STEP - 1:-1].reshape(-1, STEP, PARTS)
-        key = _windows((vectors.reshape(-1, STEP, PARTS) @ w["key"]).reshape(-1, COMPARED))
-        query = asking @ w["query"]
+        key = _windows(vectors @ w["key"])
+        query = _times(asking, w["query"])
         score = query @ key.transpose(0, 2, 1)
+        highest = max(score.max(), -score.min()) + np.abs(w["distance"]).max()
         score += np.where(_SEEN, w["distance"][_DISTANCE], -np.inf)
-        # The greatest becomes 0, so that not all shares can vanish, however strong the weights are.
-        score -= score.max(2, keepdims=True)
+        if not highest < 60:
+            # The greatest becomes 0, so that not all shares can vanish, however strong the weights are.
+            score -= score.max(2, keepdims=True)
         np.exp(score, out=score)
-        score /= score.sum(2, keepdims=True)
+        score /= _total(score)
         found = score @ seen
-        mix = found @ w["value"]
-        mix += asking @ w["own"]
+        mix = _times(found, w["value"])
+        mix += _times(asking, w["own"])
         np.exp(np.clip(mix, -60, 60, out=mix), out=mix)
-        mix /= mix.sum(2, keepdims=True)
+        mix /= _total(mix)
         return asking, seen, key, query, score, found, mix
 
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -122,7 +124,7 @@ class Attention:
             share *= (real / np.maximum(share.sum(1), 1e-30)).astype(np.float32)[:, None]
             _add(parts, target, share)
             share = share.reshape(mix.shape) - mix * real.reshape(-1, STEP, 1)
-            to_score = (share @ w["value"].T) @ seen.transpose(0, 2, 1)
+            to_score = _times(share, w["value"].T) @ seen.transpose(0, 2, 1)
             to_score -= np.einsum("abc,abc->ab", score, to_score)[..., None]
             to_score *= score
             slopes = {"query": _product(asking, to_score @ key), "key": _product(seen, to_score.transpose(0, 2, 1) @ query),
@@ -144,6 +146,16 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.transpose(0, 2, 1) @ b).sum(0)
 
 
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows of all steps times the same weights, in one product."""
+    return (rows.reshape(-1, rows.shape[2]) @ weights).reshape(*rows.shape[:2], -1)
+
+
+def _total(rows: np.ndarray) -> np.ndarray:
+    """The sum of each short row, which is faster as a product."""
+    return rows @ np.ones((rows.shape[2], 1), rows.dtype)
+
+
 def _windows(rows: np.ndarray) -> np.ndarray:
     """For each step but the first, the rows from the start of the one before it on, without copying them."""
     a, b = rows.strides

@@ -51,6 +51,17 @@ def _rows(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
 
 
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """As ``_rows``, but each part has the lowest bytes of all numbers first, and so on: the highest, mostly zeros, take no space."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize)
+    return pa.array([data[a:b].T.tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+
+
+def _unpacked(part: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(part, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def coded(docs: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
     """Encode (doc_id, text, training, round) in blocks.
 
@@ -78,7 +89,7 @@ def coded(docs: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
             ids, last = ids.astype(none.dtype), np.zeros(end[-1], bool)
             last[end[1:] - 1] = True
             found = {"doc_id": part["doc_id"], "training": part["training"], "round": part["round"],
-                     "words": _rows(numbers.astype(np.int32), w.first), "ids": _rows(ids, end[w.first]),
+                     "words": _packed(numbers.astype(np.int32), w.first), "ids": _rows(ids, end[w.first]),
                      "ends": pa.array([np.packbits(last[a:b]).tobytes() for a, b in zip(end[w.first[:-1]], end[w.first[1:]], strict=True)],
                                       pa.binary())}
             yield _batch(schema, part.schema.field("doc_id").type, len(part), block, found)
@@ -87,7 +98,7 @@ def coded(docs: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
             bucket, start = np.unique(_bucket(hashes, buckets), return_index=True)
             start = np.append(start, len(hashes))
             yield _batch(schema, part.schema.field("doc_id").type, len(bucket), block,
-                         {"bucket": pa.array(bucket), "hashes": _rows(hashes, start), "counts": _rows(counts, start)})
+                         {"bucket": pa.array(bucket), "hashes": _rows(hashes, start), "counts": _packed(counts, start)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", "training", "round").mapInArrow(
@@ -106,13 +117,13 @@ def _batch(schema: pa.Schema, key: pa.DataType, rows: int, block: int, columns:
 def word_totals(of_words: DataFrame) -> DataFrame:
     """For each block's distinct words, how often the training texts of all blocks have them."""
     def total(table: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t)
-                          for c, t in (("hashes", np.uint64), ("counts", np.uint32)))
+        hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
+        counts = np.concatenate([_unpacked(x, np.uint32) for x in table["counts"].to_pylist()])
         distinct, group = np.unique(hashes, return_inverse=True)
         sums = np.bincount(group, counts, len(distinct)).astype(np.int64)
         ends = np.cumsum([0, *(len(h) // 8 for h in table["hashes"].to_pylist())])
         first = np.arange(len(table)) == 0
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": _rows(sums[group], ends),
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": _packed(sums[group], ends),
                          "known": pa.array(first * int((sums > 0).sum())), "once": pa.array(first * int((sums == 1).sum())),
                          "tokens": pa.array(first * int(sums.sum()))})
 
@@ -198,10 +209,10 @@ def score(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(own: pa.Table, counted: pa.Table) -> pa.Table:
         model, start_share, log_end, log_inside = state.value
         by_bucket = counted.sort_by("bucket")["counts"].to_pylist()
-        counts = np.frombuffer(b"".join(by_bucket), np.int64)
+        counts = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x, np.int64) for x in by_bucket)])
         found = []
         for part in (s for b in own.combine_chunks().to_batches() for s in slices(b, "ids", 1 << 20)):
-            numbers = [np.frombuffer(x, np.int32) for x in part["words"].to_pylist()]
+            numbers = [_unpacked(x, np.int32) for x in part["words"].to_pylist()]
             first = np.cumsum([0, *map(len, numbers)])
             count = counts[np.concatenate(numbers)]
             by_count = (count + 0.5) / below

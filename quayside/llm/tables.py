@@ -14,7 +14,7 @@ from quayside.session import new_run_dir
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame once and read it back: later steps neither repeat its work nor keep its lineage."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,10 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from quayside.llm import jobs
 from quayside.llm.attention import PARTS, STEP, Attention
-from quayside.llm.language_model import coded, fit, score
+from quayside.llm.language_model import _packed, _unpacked, coded, fit, score
 from quayside.llm.subwords import subwords
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -37,6 +38,15 @@ def test_counts_and_held_out_scores(spark, medium, monkeypatch):
     assert sum(r.score for r in held_out) > 0.98 * sum(r.base_score for r in held_out)
 
 
+def test_word_numbers_take_little_space_and_come_back():
+    numbers = np.random.default_rng(0).integers(0, 300_000, 50_000).astype(np.int32)
+    packed = _packed(numbers, np.array([0, 20_000, 20_000, 50_000])).to_pylist()
+    assert [len(x) for x in packed] == [80_000, 0, 120_000]
+    assert np.array_equal(np.concatenate([_unpacked(x, np.int32) for x in packed]), numbers)
+    assert len(pa.compress(b"".join(packed), "lz4_raw", asbytes=True)) < 0.8 * numbers.nbytes
+    assert len(pa.compress(numbers.tobytes(), "lz4_raw", asbytes=True)) > 0.9 * numbers.nbytes
+
+
 def test_attention_is_causal_normal_and_learns():
     rng = np.random.default_rng(0)
     # Made up for the test: two kinds of text, each with ids of its own.
