@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact text shapes accepted by the date and timestamp parsers.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def col(c: str | Column) -> Column:
@@ -45,17 +45,18 @@ def lower(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """A date when the text is exactly ``yyyy-MM-dd`` naming a real day, else NULL."""
     c = col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
 
 
 def parse_timestamp(c: str | Column) -> Column:
     """A timestamp when the text is exactly ``yyyy-MM-dd'T'HH:mm:ss'Z'``, read as UTC, else NULL.
 
     The trailing ``Z`` is parsed as a zero offset, so the instant is right
-    whatever the session time zone is.
+    whatever the session time zone is. A cast reads text of this shape like a
+    parser with a pattern does, several times faster.
     """
     c = col(c)
-    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp"))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -38,6 +38,15 @@ def test_dates_must_be_exact_real_days(spark):
                    dt.date(2024, 2, 29), None]
 
 
+def test_dates_hold_in_zones_that_left_them_out(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")  # went from 29 to 31 December 2011
+    try:
+        got = one(spark, c.parse_date("v").cast("string"), ["2011-12-30", "2011-12-31", "2011-12-30\n"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2011-12-30", "2011-12-31", None]
+
+
 def test_timestamps_exact_text_read_as_utc(spark):
     got = one(spark, F.date_format(c.parse_timestamp("v"), "yyyy-MM-dd HH:mm:ss"),
               ["2023-02-03T10:11:12Z", "2023-02-03 10:11:12Z", "2023-02-03T10:11:12",
